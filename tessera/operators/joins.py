@@ -1,0 +1,22 @@
+"""Joins against dimension tables whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension with at most this many rows is shipped to every task; beyond it
+# the join is left to a shuffle join (with adaptive skew splitting).
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def size_checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``dim`` for broadcast only if it has at most ``max_rows`` rows.
+
+    The count is one cheap scan of the dimension (a Parquet footer-level scan for
+    a stored table). Above the bound the DataFrame is returned unchanged, so the
+    planner falls back to a shuffle join and adaptive execution may still
+    broadcast it at run time from measured sizes.
+    """
+    bounded = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if bounded <= max_rows else dim
