@@ -2,8 +2,9 @@
 
 A result value is a JSON list of ``[word, count]`` pairs written with ``", "``
 separators, e.g. ``[["error", 2], ["caf\\u00e9", 1]]``; words are JSON strings
-with every non-ASCII character escaped as ``\\uXXXX`` (lowercase hex, UTF-16
-surrogate pairs above U+FFFF). Both directions are built-in expressions.
+with control characters, DEL and every non-ASCII character escaped as
+``\\uXXXX`` (lowercase hex, UTF-16 surrogate pairs above U+FFFF), byte for byte
+what Python's ``json.dumps`` writes. Both directions are built-in expressions.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ def _escape_unit(unit: Column) -> Column:
                 else expr.when(unit == code, F.lit(text)))
     return (expr
             .when(unit < F.lit("0020"), F.concat(F.lit("\\u"), unit))
-            .when(unit < F.lit("0080"), F.decode(F.unhex(unit), "UTF-16BE"))
+            .when((unit < F.lit("007f")), F.decode(F.unhex(unit), "UTF-16BE"))
             .otherwise(F.concat(F.lit("\\u"), unit)))
 
 

@@ -47,27 +47,45 @@ def utf8_text(col: Column) -> Column:
     return F.when(F.is_valid_utf8(col), col.cast("string"))
 
 
+_STARTS_TYPE = "array<struct<w:string,p:int,i:int,b:boolean>>"
+_RUNS_TYPE = "array<struct<neg_count:bigint,first:int,word:string>>"
+
+
 def with_word_runs(df: DataFrame, tokens: str, out: str) -> DataFrame:
     """Add ``out``: array<struct<neg_count, first, word>> with one entry per distinct token.
 
     ``neg_count`` is minus the number of occurrences and ``first`` the 0-based
     position of the first occurrence, so sorting the array ascending orders words
     by count descending, then first appearance.
+
+    Every lambda reads only its own element: neighbours are lined up by shifting
+    whole arrays (``slice``/``concat``) and pairing them with ``zip_with``. So
+    even where the optimizer inlines an intermediate array into a later
+    expression, the work per message stays O(n log n).
     """
-    tagged, starts = f"_{out}_tagged", f"_{out}_starts"
-    df = df.withColumn(tagged, F.array_sort(F.transform(
+    sorted_col, starts_col = f"_{out}_sorted", f"_{out}_starts"
+    df = df.withColumn(sorted_col, F.array_sort(F.transform(
         F.col(tokens), lambda w, i: F.struct(w.alias("w"), i.alias("p")))))
-    s = F.col(tagged)
-    df = df.withColumn(starts, F.filter(
-        F.transform(s, lambda x, i: i),
-        lambda i: (i == 0) | (F.get(s, i)["w"] != F.get(s, i - 1)["w"])))
-    st = F.col(starts)
+    s = F.col(sorted_col)
     n = F.size(s)
-    df = df.withColumn(out, F.transform(st, lambda b, j: F.struct(
-        (b - F.coalesce(F.get(st, j + 1), n)).cast("bigint").alias("neg_count"),
-        F.get(s, b)["p"].alias("first"),
-        F.get(s, b)["w"].alias("word"))))
-    return df.drop(tagged, starts)
+    indexed = F.transform(s, lambda x, i: F.struct(x["w"].alias("w"), x["p"].alias("p"),
+                                                   i.alias("i")))
+    previous = F.concat(F.array(F.lit(None).cast("string")),
+                        F.slice(F.transform(s, lambda x: x["w"]), 1, F.greatest(n - 1, F.lit(0))))
+    starts = F.filter(F.zip_with(indexed, previous, lambda x, pw: F.struct(
+        x["w"].alias("w"), x["p"].alias("p"), x["i"].alias("i"),
+        (pw.isNull() | (x["w"] != pw)).alias("b"))), lambda e: e["b"])
+    df = df.withColumn(starts_col, F.when(n > 0, starts).otherwise(
+        F.array().cast(_STARTS_TYPE)))
+    st = F.col(starts_col)
+    m = F.size(st)
+    following = F.concat(F.transform(F.slice(st, 2, F.greatest(m - 1, F.lit(0))),
+                                     lambda e: e["i"]), F.array(n))
+    runs = F.zip_with(st, following, lambda e, nxt: F.struct(
+        (e["i"] - nxt).cast("bigint").alias("neg_count"), e["p"].alias("first"),
+        e["w"].alias("word")))
+    df = df.withColumn(out, F.when(m > 0, runs).otherwise(F.array().cast(_RUNS_TYPE)))
+    return df.drop(sorted_col, starts_col)
 
 
 def runs_to_top_words(runs: Column, k: int) -> Column:

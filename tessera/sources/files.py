@@ -16,28 +16,64 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_COMMIT_SCHEMA = "version string, committed_at bigint, kind string"
+_COMMIT_SCHEMA = "version string, committed_at bigint, kind string, batch string, meta string"
 
 
 def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def _commit(spark: SparkSession, target: str, version: str, kind: str) -> None:
-    record = spark.createDataFrame([(version, time.time_ns(), kind)], _COMMIT_SCHEMA)
+def _commit(spark: SparkSession, target: str, version: str, kind: str,
+            batch: str | None = None, meta: str | None = None) -> None:
+    record = spark.createDataFrame([(version, time.time_ns(), kind, batch, meta)],
+                                   _COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").json(posixpath.join(target, "_commits"))
 
 
-def current_version(spark: SparkSession, target: str) -> str | None:
-    """The newest committed version of ``target``; None if nothing was committed."""
+def commits(spark: SparkSession, target: str) -> list:
+    """All commit records of ``target`` (one small row per write), oldest first."""
     try:
-        commits = spark.read.schema(_COMMIT_SCHEMA).json(posixpath.join(target, "_commits"))
-        row = commits.agg(F.max("version").alias("v")).first()
+        rows = (spark.read.schema(_COMMIT_SCHEMA).json(posixpath.join(target, "_commits"))
+                .orderBy("version").collect())
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
+            return []
         raise
-    return row["v"] if row else None
+    return rows
+
+
+def current_version(spark: SparkSession, target: str) -> str | None:
+    """The newest committed version of ``target``; None if nothing was committed."""
+    rows = commits(spark, target)
+    return rows[-1]["version"] if rows else None
+
+
+def append_batch(df: DataFrame, target: str, batch: str, fmt: str = "parquet",
+                 meta: str | None = None) -> bool:
+    """Add ``df`` to ``target`` as batch ``batch``, at most once.
+
+    A batch that is already committed is skipped (returns False), so replaying
+    a micro-batch after a failure never adds its rows twice.
+    """
+    spark = df.sparkSession
+    if any(r["batch"] == batch for r in commits(spark, target)):
+        return False
+    version = _new_version()
+    df.write.format(fmt).save(_version_path(target, version))
+    _commit(spark, target, version, fmt, batch, meta)
+    return True
+
+
+def read_batches(spark: SparkSession, target: str, schema, fmt: str = "parquet") -> DataFrame:
+    """Union of all committed batches of ``target`` (the first commit of each batch)."""
+    first: dict[str, str] = {}
+    for r in commits(spark, target):
+        if r["batch"] is not None and r["batch"] not in first:
+            first[r["batch"]] = r["version"]
+    paths = [_version_path(target, v) for v in first.values()]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).format(fmt).load(paths)
 
 
 def _version_path(target: str, version: str) -> str:
