@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 # U+2029, U+202F, U+205F and U+3000 (the set Python's str.split() uses).
 WS_CLASS = r"[\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 WS_RUN = WS_CLASS + "+"
-_STRIP_PATTERN = "^" + WS_RUN + "|" + WS_RUN + "$"
+_STRIP_PATTERN = "^" + WS_RUN + "|" + WS_RUN + r"\z"
 
+# Patterns end in \z, not $: in Java regexes $ also matches before a final line feed.
 # Integer text: optional sign and ASCII digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Number text: optional sign, digits with an optional fraction or a fraction
 # alone, optional exponent; or inf / infinity in any case with an optional
 # sign; or nan in any case without a sign.
 NUMBER_PATTERN = (
     r"^(?:[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-    r"|(?i:inf|infinity))|(?i:nan))$"
+    r"|(?i:inf|infinity))|(?i:nan))\z"
 )
 
 

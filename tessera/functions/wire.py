@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Printable ASCII except the quote and the backslash: such text needs no escaping.
-_PLAIN_JSON_TEXT = r"^[\x20\x21\x23-\x5b\x5d-\x7e]*$"
+_PLAIN_JSON_TEXT = r"^[\x20\x21\x23-\x5b\x5d-\x7e]*\z"
 
 # Two-character JSON escapes, keyed by the UTF-16 code unit in lowercase hex.
 _SHORT_ESCAPES = {

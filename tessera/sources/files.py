@@ -64,16 +64,22 @@ def append_batch(df: DataFrame, target: str, batch: str, fmt: str = "parquet",
     return True
 
 
-def read_batches(spark: SparkSession, target: str, schema, fmt: str = "parquet") -> DataFrame:
-    """Union of all committed batches of ``target`` (the first commit of each batch)."""
+def read_batches(spark: SparkSession, target: str, schema=None,
+                 fmt: str = "parquet") -> DataFrame | None:
+    """Union of all committed batches of ``target`` (the first commit of each batch).
+
+    With no committed batch, returns an empty DataFrame of ``schema``, or None
+    when no schema is given.
+    """
     first: dict[str, str] = {}
     for r in commits(spark, target):
         if r["batch"] is not None and r["batch"] not in first:
             first[r["batch"]] = r["version"]
     paths = [_version_path(target, v) for v in first.values()]
     if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).format(fmt).load(paths)
+        return spark.createDataFrame([], schema) if schema is not None else None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.format(fmt).load(paths)
 
 
 def _version_path(target: str, version: str) -> str:

@@ -71,7 +71,7 @@ def test_json_escapes(spark):
     from tessera.functions.wire import top_words_from_json, top_words_to_json
     # Made-up words covering quotes, controls, non-ASCII and astral characters.
     words = ['plain', 'q"uote', "back\\slash", "tab\tnl\ncr\r", "\x01\x1f\x7f", "café",
-             "東京", "emoji😀", "\b\f", ""]
+             "東京", "emoji😀", "\b\f", "", "ends\n"]
     df = spark.createDataFrame([([(w, i + 1) for i, w in enumerate(words)],)],
                                "t array<struct<word:string,count:bigint>>")
     row = df.select(top_words_to_json(F.col("t")).alias("j")).first()
