@@ -222,3 +222,8 @@ def replay_results(spark: SparkSession, data_dir: str, target: str | None = None
     out = mlog.MessageLog(topic=RESULTS_TOPIC, path=target or scratch_path(spark, "results-log"))
     mlog.publish(results_json(spark, data_dir), out)
     return decode_results(mlog.read(spark, out))
+
+
+DEDUP_REDELIVERED_SQL = """
+SELECT DISTINCT topic, partition, "offset", timestamp, key, value FROM inbound_messages
+"""

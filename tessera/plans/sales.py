@@ -203,10 +203,13 @@ def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAILY_REVENUE_SQL = """
-SELECT s.date, count(*) AS orders, CAST(sum(s.num_pieces_sold) AS BIGINT) AS units,
-       sum(p.price * s.num_pieces_sold) AS revenue
-FROM product_sales s LEFT JOIN products p ON s.product_id = p.product_id
-GROUP BY s.date
+WITH d AS (
+  SELECT date, product_id, count(*) AS orders, sum(num_pieces_sold) AS units
+  FROM product_sales GROUP BY date, product_id)
+SELECT d.date, CAST(sum(d.orders) AS BIGINT) AS orders, CAST(sum(d.units) AS BIGINT) AS units,
+       sum(p.price * d.units) AS revenue
+FROM d LEFT JOIN products p ON d.product_id = p.product_id
+GROUP BY d.date
 """
 
 
@@ -329,12 +332,12 @@ def top_products_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 
 TOP_PRODUCTS_BY_REVENUE_SQL = """
-WITH r AS (
-  SELECT s.product_id, sum(p.price * s.num_pieces_sold) AS revenue,
-         CAST(sum(s.num_pieces_sold) AS BIGINT) AS units
-  FROM product_sales s JOIN products p ON s.product_id = p.product_id
-  WHERE p.price IS NOT NULL AND s.num_pieces_sold IS NOT NULL
-  GROUP BY s.product_id)
+WITH u AS (
+  SELECT product_id, sum(num_pieces_sold) AS units FROM product_sales
+  WHERE product_id IS NOT NULL AND num_pieces_sold IS NOT NULL GROUP BY product_id),
+r AS (
+  SELECT u.product_id, p.price * u.units AS revenue, CAST(u.units AS BIGINT) AS units
+  FROM u JOIN products p ON u.product_id = p.product_id WHERE p.price IS NOT NULL)
 SELECT CAST(row_number() OVER (ORDER BY revenue DESC, product_id) AS INTEGER) AS rank,
        product_id, revenue, units
 FROM r QUALIFY rank <= 10
@@ -456,12 +459,14 @@ def seller_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SELLER_SUMMARY_SQL = """
-WITH a AS (
-  SELECT s.seller_id, count(*) AS orders, sum(s.num_pieces_sold) AS units,
-         count(DISTINCT s.product_id) AS products, sum(p.price * s.num_pieces_sold) AS revenue
-  FROM product_sales s LEFT JOIN products p ON s.product_id = p.product_id
-  WHERE s.seller_id IS NOT NULL GROUP BY s.seller_id)
-SELECT e.seller_id, e.seller_name, coalesce(a.orders, 0) AS orders,
+WITH sp AS (
+  SELECT seller_id, product_id, count(*) AS orders, sum(num_pieces_sold) AS units
+  FROM product_sales WHERE seller_id IS NOT NULL GROUP BY seller_id, product_id),
+a AS (
+  SELECT sp.seller_id, sum(sp.orders) AS orders, sum(sp.units) AS units,
+         count(sp.product_id) AS products, sum(p.price * sp.units) AS revenue
+  FROM sp LEFT JOIN products p ON sp.product_id = p.product_id GROUP BY sp.seller_id)
+SELECT e.seller_id, e.seller_name, CAST(coalesce(a.orders, 0) AS BIGINT) AS orders,
        CAST(coalesce(a.units, 0) AS BIGINT) AS units, coalesce(a.products, 0) AS products,
        coalesce(a.revenue, 0.0) AS revenue
 FROM sellers e LEFT JOIN a ON e.seller_id = a.seller_id

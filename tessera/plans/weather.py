@@ -543,3 +543,11 @@ SELECT city, count(*) AS points,
        CASE WHEN min(year) < max(year) THEN regr_intercept(temperature, year) END AS intercept
 FROM parsed WHERE {_CITY} AND isfinite(temperature) GROUP BY city
 """)
+
+INGEST_LINES_SQL = "SELECT value FROM weather_lines"
+
+MAX_TEMP_TSV_SQL = _with_parsed(f"""
+, y AS (SELECT year, {_NAN_MAX} AS m FROM parsed WHERE lenient_ok GROUP BY year)
+SELECT year, m AS max_temperature, CAST(year AS VARCHAR) || chr(9) || CAST(m AS VARCHAR) AS line
+FROM y
+""")
