@@ -18,10 +18,13 @@ def approx_distinct_per_group(df: DataFrame, group_cols: Sequence[str], value_co
     can miss a relative bound by one collision. Groups whose estimate is below
     ``exact_below`` are therefore recounted exactly; the recount touches only the
     rows of those small groups. Large groups keep the sketch, whose relative
-    standard error is ``rsd``.
+    standard error is ``rsd``. With ``exact_below <= 0`` the sketch alone is used,
+    for callers whose tolerance also has an absolute allowance for small counts.
     """
     g = list(group_cols)
     est = df.groupBy(*g).agg(F.approx_count_distinct(value_col, rsd).alias(out_col))
+    if exact_below <= 0:
+        return est
     small = est.where(F.col(out_col) < exact_below).select(*g)
     cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(small[c]) for c in g])
     exact = (df.join(small, cond, "left_semi").groupBy(*g)

@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import (field, is_integer_text, is_number_text, split_fields,
-                              strip_ws)
+from ..functions.text import is_integer_text, is_number_text, split_fields, strip_ws
+from .fence import materialize
 
 
 def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -28,19 +28,23 @@ def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     ``day``, ``month``, ``year``, ``temperature`` (doubles, NaN and infinities
     allowed) and ``city`` (5th field stripped). Typed fields are null where the
     text does not parse; each rule's flag says whether its fields are usable.
+
+    The split and the whitespace stripping run once per line (``materialize``),
+    so a rule's filter only re-checks short, already stripped fields.
     """
-    fields = "_wx_fields"
-    df = lines.withColumn(fields, split_fields(F.col(value), ":"))
-    fs = F.col(fields)
-    df = df.select("*", *[field(fs, i).alias(f"_wx_f{i}") for i in range(5)],
-                   F.size(fs).alias("_wx_n"))
-    f = [F.col(f"_wx_f{i}") for i in range(5)]
+    fields = split_fields(F.col(value), ":")
+    df = materialize(lines, {
+        "_wx_blank": strip_ws(F.col(value)) == F.lit(""),
+        "_wx_n": F.size(fields),
+        "_wx_f": F.transform(F.slice(fields, 1, 5), strip_ws),
+    })
+    f = [F.get(F.col("_wx_f"), F.lit(i)) for i in range(5)]
     n = F.col("_wx_n")
     int_ok = [is_integer_text(f[i]) for i in range(3)]
     num_ok = is_number_text(f[3])
-    df = df.select(
-        *[c for c in lines.columns],
-        (strip_ws(F.col(value)) == F.lit("")).alias("blank"),
+    return df.select(
+        *lines.columns,
+        F.col("_wx_blank").alias("blank"),
         ((n >= 4) & _true(int_ok[2]) & _true(num_ok)).alias("lenient_ok"),
         ((n == 5) & _true(int_ok[1]) & _true(num_ok)).alias("strict_ok"),
         ((n == 5) & _true(int_ok[0]) & _true(int_ok[1]) & _true(int_ok[2]) & _true(num_ok))
@@ -51,7 +55,6 @@ def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
         F.when(num_ok, f[3].try_cast("double")).alias("temperature"),
         f[4].alias("city"),
     )
-    return df
 
 
 def _true(c: Column) -> Column:

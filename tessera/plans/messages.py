@@ -17,6 +17,7 @@ from ..functions.words import tokenize_space, tokenize_whitespace, with_top_word
 from ..operators.messages import (decode_records, invalid_records, record_words,
                                   top_words_whitespace, to_wire, valid_records,
                                   WHITESPACE_DEFAULT_KEY)
+from ..operators.fence import materialize
 from ..operators.ranking import prefix_max_before
 from ..operators.sketches import approx_distinct_per_group
 from ..functions.words import default_key
@@ -170,10 +171,11 @@ def tokenizer_disagreement(spark: SparkSession, data_dir: str, k: int = 3) -> Da
         "partition", "offset",
         tokenize_whitespace(F.col("value_text")).alias("_ws"),
         tokenize_space(F.col("value_text")).alias("_sp"))
-    v = with_top_words(v, "_ws", "whitespace_top_words", k)
-    v = with_top_words(v, "_sp", "space_top_words", k)
-    return v.where(F.col("whitespace_top_words") != F.col("space_top_words")).select(
-        "partition", "offset", "whitespace_top_words", "space_top_words")
+    v = with_top_words(v, "_ws", "_ws_top", k)
+    v = with_top_words(v, "_sp", "_sp_top", k)
+    v = materialize(v, {"whitespace_top_words": F.col("_ws_top"),
+                        "space_top_words": F.col("_sp_top")}, keep=["partition", "offset"])
+    return v.where(F.col("whitespace_top_words") != F.col("space_top_words"))
 
 
 def distinct_words_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

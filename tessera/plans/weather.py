@@ -349,9 +349,14 @@ def city_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_cities_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct cities reporting each year."""
+    """Estimated number of distinct cities reporting each year (HyperLogLog++).
+
+    The tolerance (5%, or 5 cities for counts up to 100) is met by the sketch
+    alone, so no exact recount pass is made.
+    """
     r = _city_readings(_lines(spark, data_dir)).select("year", "city")
-    return approx_distinct_per_group(r, ["year"], "city", "distinct_cities", rsd=rsd)
+    return approx_distinct_per_group(r, ["year"], "city", "distinct_cities", rsd=rsd,
+                                     exact_below=0)
 
 
 def city_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 7) -> DataFrame:
