@@ -366,25 +366,32 @@ def city_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 7)
     monthly means, centred on its own annual mean and scaled by its own spread,
     so cities group by the shape of the seasonal cycle rather than by how warm
     they are. Returns (city, cluster, annual_mean, seasonal_range).
+
+    The profile table (one row per city) is checkpointed to the shared
+    checkpoint folder before fitting, so the k-means passes read it instead of
+    re-parsing the lines.
     """
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import array_to_vector
 
     stats = city_monthly_stats(_lines(spark, data_dir))
-    months = list(range(1, 13))
-    wide = (stats.groupBy("city").pivot("month", months).agg(F.first("mean_temperature"))
-            .dropna())
-    cols = [F.col(str(m)) for m in months]
-    mean = sum(cols) / F.lit(12.0)
-    var = sum((c - mean) * (c - mean) for c in cols) / F.lit(12.0)
-    sd = F.sqrt(var)
-    shaped = wide.select(
-        "city", mean.alias("annual_mean"),
-        (F.greatest(*cols) - F.least(*cols)).alias("seasonal_range"),
-        *[F.when(sd > 0, (c - mean) / sd).otherwise(F.lit(0.0)).alias(f"m{i}")
-          for i, c in zip(months, cols)])
-    features = VectorAssembler(inputCols=[f"m{i}" for i in months],
-                               outputCol="features").transform(shaped)
+    # At most 12 (month, mean) pairs per city: a bounded list.
+    profiles = (stats.groupBy("city")
+                .agg(F.array_sort(F.collect_list(F.struct("month", "mean_temperature")))
+                     .alias("p"))
+                .where(F.size("p") == 12)
+                .select("city", F.transform("p", lambda e: e["mean_temperature"]).alias("m")))
+    mean = F.aggregate("m", F.lit(0.0), lambda acc, x: acc + x) / F.lit(12.0)
+    shaped = profiles.select("city", "m", mean.alias("annual_mean"))
+    var = F.aggregate("m", F.lit(0.0), lambda acc, x: acc + (x - F.col("annual_mean"))
+                      * (x - F.col("annual_mean"))) / F.lit(12.0)
+    shaped = shaped.select("*", F.sqrt(var).alias("sd"),
+                           (F.array_max("m") - F.array_min("m")).alias("seasonal_range"))
+    features = shaped.select(
+        "city", "annual_mean", "seasonal_range",
+        array_to_vector(F.transform("m", lambda x: F.when(
+            F.col("sd") > 0, (x - F.col("annual_mean")) / F.col("sd")).otherwise(F.lit(0.0))))
+        .alias("features")).checkpoint()
     n_cities = features.count()
     if n_cities == 0:
         return spark.createDataFrame(

@@ -23,23 +23,36 @@ def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def _commit_path(target: str, version: str, batch: str | None) -> str:
+    name = f"b-{batch}" if batch is not None else f"v-{version}"
+    return posixpath.join(target, "_commits", name)
+
+
 def _commit(spark: SparkSession, target: str, version: str, kind: str,
             batch: str | None = None, meta: str | None = None) -> None:
     record = spark.createDataFrame([(version, time.time_ns(), kind, batch, meta)],
                                    _COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("append").json(posixpath.join(target, "_commits"))
+    record.coalesce(1).write.mode("append").json(_commit_path(target, version, batch))
 
 
-def commits(spark: SparkSession, target: str) -> list:
-    """All commit records of ``target`` (one small row per write), oldest first."""
+def _read_commits(spark: SparkSession, path: str) -> list:
     try:
-        rows = (spark.read.schema(_COMMIT_SCHEMA).json(posixpath.join(target, "_commits"))
-                .orderBy("version").collect())
+        return (spark.read.option("recursiveFileLookup", "true").schema(_COMMIT_SCHEMA)
+                .json(path).orderBy("version").collect())
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return []
         raise
-    return rows
+
+
+def commits(spark: SparkSession, target: str) -> list:
+    """All commit records of ``target`` (one small row per write), oldest first."""
+    return _read_commits(spark, posixpath.join(target, "_commits"))
+
+
+def is_committed(spark: SparkSession, target: str, batch: str) -> bool:
+    """Whether batch ``batch`` of ``target`` is committed (reads that batch's record only)."""
+    return bool(_read_commits(spark, _commit_path(target, "", batch)))
 
 
 def current_version(spark: SparkSession, target: str) -> str | None:
@@ -56,7 +69,7 @@ def append_batch(df: DataFrame, target: str, batch: str, fmt: str = "parquet",
     a micro-batch after a failure never adds its rows twice.
     """
     spark = df.sparkSession
-    if any(r["batch"] == batch for r in commits(spark, target)):
+    if is_committed(spark, target, batch):
         return False
     version = _new_version()
     df.write.format(fmt).save(_version_path(target, version))

@@ -55,7 +55,16 @@ def stream_glob(path: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
+# End offsets per partition of the file logs this process writes to. A log has a
+# single writer, so after its first publish the ends are known without reading
+# every commit record again.
+_KNOWN_ENDS: dict[str, dict[int, int]] = {}
+
+
 def _ends(spark: SparkSession, log: MessageLog) -> dict[int, int]:
+    known = _KNOWN_ENDS.get(log._root())
+    if known is not None:
+        return dict(known)
     rows = files.commits(spark, log._root())
     ends = {}
     for r in rows:
@@ -119,7 +128,7 @@ def publish(messages: DataFrame, log: MessageLog, batch: str | None = None) -> N
     spark = messages.sparkSession
     root = log._root()
     batch = batch or f"publish-{uuid.uuid4().hex}"
-    if any(r["batch"] == batch for r in files.commits(spark, root)):
+    if files.is_committed(spark, root, batch):
         return
     base = _ends(spark, log)
     tagged = tag_positions(kv, log.partitions).persist()
@@ -132,8 +141,9 @@ def publish(messages: DataFrame, log: MessageLog, batch: str | None = None) -> N
         ends = dict(base)
         for p, n in per_partition.items():
             ends[p] = ends.get(p, 0) + n
-        files.append_batch(records, root, batch,
-                           meta=json.dumps({str(p): e for p, e in ends.items()}))
+        if files.append_batch(records, root, batch,
+                              meta=json.dumps({str(p): e for p, e in ends.items()})):
+            _KNOWN_ENDS[root] = ends
     finally:
         tagged.unpersist()
 
