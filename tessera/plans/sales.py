@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import size_checked_broadcast
 from ..operators.sketches import approx_distinct_per_group
+from ..sources import files
 from ..sources.tables import SALES_SCHEMAS, describe_schemas, load, load_sales
 
 SALES_COLUMNS = [f.name for f in SALES_SCHEMAS["product_sales"].fields]
@@ -115,6 +116,11 @@ def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def write_distinct_rows(spark: SparkSession, data_dir: str, target: str) -> str:
+    """Write the deduplicated sales rows (with their copy counts) as a table."""
+    return files.write_table(distinct_rows(spark, data_dir), target)
+
+
 DISTINCT_ROWS_SQL = """
 SELECT order_id, product_id, seller_id, date, num_pieces_sold, bill_raw_text, count(*) AS copies
 FROM product_sales GROUP BY ALL
@@ -154,6 +160,11 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.where(F.col("unknown_product") | F.col("unknown_seller"))
 
 
+def write_orphan_rows(spark: SparkSession, data_dir: str, target: str) -> str:
+    """Set the unmatched sales rows aside in a quarantine folder."""
+    return files.write_table(orphan_rows(spark, data_dir), target)
+
+
 ORPHAN_ROWS_SQL = """
 SELECT s.order_id, s.product_id, s.seller_id, s.date, s.num_pieces_sold,
        p.product_id IS NULL AS unknown_product, e.seller_id IS NULL AS unknown_seller

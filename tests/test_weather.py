@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tessera.plans import weather as W
+from tessera.sources.tables import load
 
 from .conftest import assert_same_rows, data_dir, duck_for, rows_of_duck, rows_of_spark
 
@@ -200,3 +201,29 @@ def test_city_clusters_separate_seasonal_shapes(spark, tmp_dir):
     assert len({got["City0"], got["City1"], got["City2"]}) == 1
     assert len({got["City3"], got["City4"], got["City5"]}) == 1
     assert got["City0"] != got["City3"]
+
+
+def test_write_steps(spark, tmp_dir):
+    from tessera.plans import messages as M
+    from tessera.plans import sales as S
+    from tessera.sources import files
+    d = data_dir("odd")
+    lines = load(spark, d, "weather_lines")
+    W.write_clean_readings(lines, f"{tmp_dir}/readings", f"{tmp_dir}/rejected")
+    good = files.read_table(spark, f"{tmp_dir}/readings")
+    bad = files.read_table(spark, f"{tmp_dir}/rejected")
+    assert good.count() == W.clean_readings_table(spark, d).count()
+    assert good.count() + bad.count() == lines.count()
+    assert good.schema.simpleString().startswith("struct<line_id:bigint,day:bigint,month:bigint")
+    n = W.write_quarantine(W.quarantine_malformed(spark, d), f"{tmp_dir}/malformed")
+    assert n == W.quarantine_malformed(spark, d).count()
+    W.write_months_report(W.months_above_threshold(spark, d, 30), f"{tmp_dir}/report")
+    line = files.read_text(spark, f"{tmp_dir}/report").first().value
+    assert line.startswith(W.MONTHS_REPORT_LABEL + ": ")
+    S.write_orphan_rows(spark, d, f"{tmp_dir}/orphans")
+    assert files.read_table(spark, f"{tmp_dir}/orphans").count() == S.orphan_rows(spark, d).count()
+    S.write_distinct_rows(spark, d, f"{tmp_dir}/distinct")
+    copies = files.read_table(spark, f"{tmp_dir}/distinct").agg({"copies": "sum"}).first()[0]
+    assert copies == S.table_counts(spark, d).first().num_orders
+    M.write_invalid_quarantine(spark, d, f"{tmp_dir}/bad-utf8")
+    assert files.read_table(spark, f"{tmp_dir}/bad-utf8").count() == M.invalid_utf8(spark, d).count()
