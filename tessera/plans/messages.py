@@ -8,7 +8,7 @@ a time band per identical (key, value) for resends.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import strip_ws
@@ -126,17 +126,40 @@ def resent_records(spark: SparkSession, data_dir: str, within_minutes: int = 10)
     offset of the same partition, stamped within ``within_minutes``.
 
     The lowest offset inside the time band around a record is its original
-    exactly when it is lower than the record's own offset, so one range window
-    per identical (partition, key, value) answers it without pairing records.
+    exactly when it is lower than the record's own offset, so a range window
+    answers it without pairing records. To keep every window bounded even when
+    one message is repeated very often, windows are also cut by time: two grids
+    of buckets four bands wide, the second shifted by two bands. A record's band
+    always lies inside its bucket in one of the grids; every record is copied
+    into both grids and answered in that one.
     """
-    r = _records(spark, data_dir).where(
-        F.col("value").isNotNull() & (F.octet_length("value") > 0))
     band = within_minutes * 60 * 1_000_000
-    w = (Window.partitionBy("partition", "key", "value")
-         .orderBy(F.unix_micros("timestamp")).rangeBetween(-band, band))
-    lowest = r.select("partition", "offset", F.min("offset").over(w).alias("original_offset"))
-    return lowest.where(F.col("original_offset") < F.col("offset")).dropDuplicates(
-        ["partition", "offset"])
+    width = 4 * band
+    t = F.col("t")
+
+    def bucket(grid: int) -> Column:
+        return F.floor((t + F.lit(grid * 2 * band)) / F.lit(width))
+
+    def fits(grid: int) -> Column:
+        start = bucket(grid) * F.lit(width) - F.lit(grid * 2 * band)
+        return (t - F.lit(band) >= start) & (t + F.lit(band) < start + F.lit(width))
+
+    r = (_records(spark, data_dir)
+         .where(F.col("value").isNotNull() & (F.octet_length("value") > 0))
+         .select("partition", "key", "value", "offset", F.unix_micros("timestamp").alias("t")))
+    r = r.withColumn("_answer", F.when(fits(0), 0).otherwise(1))
+    cells = r.select("*", F.explode(F.array(
+        *[F.struct(F.lit(g).alias("grid"), bucket(g).alias("bucket")) for g in (0, 1)]
+    )).alias("c")).select("partition", "key", "value", "offset", "t", "_answer",
+                          "c.grid", "c.bucket")
+    w = (Window.partitionBy("partition", "key", "value", "grid", "bucket")
+         .orderBy("t").rangeBetween(-band, band))
+    lowest = cells.select("partition", "offset", "grid", "_answer",
+                          F.min("offset").over(w).alias("original_offset"))
+    return (lowest.where((F.col("grid") == F.col("_answer"))
+                         & (F.col("original_offset") < F.col("offset")))
+            .select("partition", "offset", "original_offset")
+            .dropDuplicates(["partition", "offset"]))
 
 
 RESENT_RECORDS_SQL = """

@@ -194,3 +194,37 @@ def test_replay_equals_top_words(spark, tmp_dir):
                   for r in M.replay_results(spark, d, target=f"{tmp_dir}/res").collect())
     want = Counter((k, tuple(t)) for _, _, k, t in _expected_top_words("odd", "whitespace"))
     assert got == want
+
+
+def test_resent_records_across_time_buckets(spark, tmp_dir):
+    import datetime as dt
+    import random
+    rng = random.Random(7)
+    base = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    # Made-up records: a few keys and values repeated many times, stamped at
+    # random seconds over three hours, with offsets unrelated to time order, and
+    # some positions delivered twice.
+    offsets = list(range(400))
+    rng.shuffle(offsets)
+    for off in offsets:
+        key = rng.choice([b"k1", b"k2", None])
+        value = rng.choice([b"same", b"other", b""])
+        ts = base + dt.timedelta(seconds=rng.randrange(0, 3 * 3600))
+        rows.append(("input-event", off % 2, off, ts, key, value))
+    rows += rows[:20]
+    spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp, "
+                          "key binary, value binary").write.parquet(
+        f"{tmp_dir}/inbound_messages.parquet")
+    got = {(r.partition, r.offset): r.original_offset
+           for r in M.resent_records(spark, tmp_dir).collect()}
+    want = {}
+    for (_, p, o, ts, k, v) in rows:
+        if not v:
+            continue
+        cands = [o2 for (_, p2, o2, ts2, k2, v2) in rows
+                 if p2 == p and k2 == k and v2 == v and o2 < o
+                 and abs((ts2 - ts).total_seconds()) <= 600]
+        if cands:
+            want[(p, o)] = min(cands)
+    assert got == want
