@@ -89,27 +89,31 @@ def tag_positions(records: DataFrame, partitions: int) -> DataFrame:
         F.monotonically_increasing_id().alias("_seq"))
 
 
-def number_positions(tagged: DataFrame, base: dict[int, int]) -> DataFrame:
+def number_positions(tagged: DataFrame, base: dict[int, int]) -> tuple[DataFrame, dict[int, int]]:
     """Give each tagged row the next contiguous offset of its partition.
 
     Offsets are numbered per (partition, writing task) and shifted by a running
-    total over tasks, a table of (partitions x tasks) rows, so no log partition is
-    ever funnelled through one task.
+    total over tasks. The totals table has one row per (partition, task), a size
+    bounded by the job's layout rather than its data, so it is computed once,
+    turned into start offsets on the driver and broadcast. Returns the numbered
+    rows and the new end offset of every partition.
     """
-    counts = tagged.groupBy("partition", "_task").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("partition").orderBy("_task").rowsBetween(
-        Window.unboundedPreceding, -1)
-    base_map = F.create_map(*[x for p, e in sorted(base.items()) for x in (F.lit(p), F.lit(e))]) \
-        if base else None
-    base_of = F.coalesce(F.element_at(base_map, F.col("partition")), F.lit(0)) \
-        if base_map is not None else F.lit(0)
-    starts = counts.select("partition", "_task",
-                           (F.coalesce(F.sum("_n").over(before), F.lit(0)) + base_of)
-                           .cast("bigint").alias("_start"))
+    counts = sorted((r["partition"], r["_task"], r["_n"]) for r in
+                    tagged.groupBy("partition", "_task").agg(F.count(F.lit(1)).alias("_n"))
+                    .collect())
+    ends = dict(base)
+    starts = []
+    for partition, task, n in counts:
+        begin = ends.get(partition, 0)
+        starts.append((partition, task, begin))
+        ends[partition] = begin + n
+    start_df = tagged.sparkSession.createDataFrame(
+        starts, "partition int, _task int, _start bigint")
     in_task = Window.partitionBy("partition", "_task").orderBy("_seq")
     numbered = tagged.withColumn("_rn", F.row_number().over(in_task) - 1)
-    return numbered.join(F.broadcast(starts), ["partition", "_task"]).select(
+    placed = numbered.join(F.broadcast(start_df), ["partition", "_task"]).select(
         "key", "value", "partition", (F.col("_start") + F.col("_rn")).alias("offset"))
+    return placed, ends
 
 
 def publish(messages: DataFrame, log: MessageLog, batch: str | None = None) -> None:
@@ -133,14 +137,9 @@ def publish(messages: DataFrame, log: MessageLog, batch: str | None = None) -> N
     base = _ends(spark, log)
     tagged = tag_positions(kv, log.partitions).persist()
     try:
-        placed = number_positions(tagged, base)
+        placed, ends = number_positions(tagged, base)
         records = placed.select(F.lit(log.topic).alias("topic"), "partition", "offset",
                                 F.current_timestamp().alias("timestamp"), "key", "value")
-        per_partition = {r["partition"]: r["n"] for r in
-                         tagged.groupBy("partition").agg(F.count(F.lit(1)).alias("n")).collect()}
-        ends = dict(base)
-        for p, n in per_partition.items():
-            ends[p] = ends.get(p, 0) + n
         if files.append_batch(records, root, batch,
                               meta=json.dumps({str(p): e for p, e in ends.items()})):
             _KNOWN_ENDS[root] = ends
