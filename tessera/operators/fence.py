@@ -20,3 +20,17 @@ def materialize(df: DataFrame, columns: dict[str, Column], keep: list[str] | Non
     carried = df.columns if keep is None else keep
     packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
     return df.select(*carried, F.inline_outer(F.array(packed)))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the session's cores when it has fewer input splits.
+
+    CPU-heavy per-row work (regex parsing, per-message word sorting) on an input
+    stored as a few large row groups would otherwise run in a few tasks. A large
+    input already has at least as many splits as cores and is returned unchanged,
+    so this never adds a shuffle at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -17,7 +17,7 @@ from ..functions.words import tokenize_space, tokenize_whitespace, with_top_word
 from ..operators.messages import (decode_records, invalid_records, record_words,
                                   top_words_whitespace, to_wire, valid_records,
                                   WHITESPACE_DEFAULT_KEY)
-from ..operators.fence import materialize
+from ..operators.fence import materialize, spread
 from ..operators.ranking import prefix_max_before
 from ..operators.sketches import approx_distinct_per_group
 from ..functions.words import default_key
@@ -33,6 +33,12 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "inbound_messages")
 
 
+def _records_for_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records spread over the cores when stored in fewer splits: tokenizing and
+    sorting words is the CPU-heavy part of the word reports."""
+    return spread(_records(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Log health
 
@@ -180,17 +186,17 @@ def top_words_batch(spark: SparkSession, data_dir: str, variant: str = "whitespa
                     k: int = 3) -> DataFrame:
     """The streaming top-words transform applied to the whole log at once."""
     from ..operators.messages import TOP_WORDS
-    return TOP_WORDS[variant](_records(spark, data_dir), k)
+    return TOP_WORDS[variant](_records_for_words(spark, data_dir), k)
 
 
 def results_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whitespace top words of every valid record in the published wire form (key, value)."""
-    return to_wire(top_words_whitespace(_records(spark, data_dir)))
+    return to_wire(top_words_whitespace(_records_for_words(spark, data_dir)))
 
 
 def tokenizer_disagreement(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Records whose top words differ between the whitespace and single-space splits."""
-    v = valid_records(_records(spark, data_dir)).select(
+    v = valid_records(_records_for_words(spark, data_dir)).select(
         "partition", "offset",
         tokenize_whitespace(F.col("value_text")).alias("_ws"),
         tokenize_space(F.col("value_text")).alias("_sp"))
@@ -203,7 +209,7 @@ def tokenizer_disagreement(spark: SparkSession, data_dir: str, k: int = 3) -> Da
 
 def distinct_words_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct words per (defaulted) key over all valid records."""
-    v = valid_records(_records(spark, data_dir)).select(
+    v = valid_records(_records_for_words(spark, data_dir)).select(
         default_key(F.col("key_text"), WHITESPACE_DEFAULT_KEY).alias("key"),
         F.explode_outer(F.array_distinct(tokenize_whitespace(F.col("value_text")))).alias("word"))
     return approx_distinct_per_group(v, ["key"], "word", "distinct_words", rsd=rsd)
@@ -215,7 +221,7 @@ def heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.01) -> Da
     Counting is a partial aggregate per word, so frequent words collapse on the
     map side; the total is one scalar.
     """
-    words = record_words(_records(spark, data_dir))
+    words = record_words(_records_for_words(spark, data_dir))
     counts = words.groupBy("word").agg(F.sum("count").alias("occurrences"))
     total = words.agg(F.sum("count").alias("n")).first()["n"] or 0
     return counts.where(F.col("occurrences") >= F.lit(share * total))

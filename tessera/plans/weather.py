@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import NUMBER_PATTERN, double_to_text, is_integer_text
+from ..operators.fence import spread
 from ..operators.ranking import prefix_max_before, previous_row
 from ..operators.sketches import approx_distinct_per_group
 from ..operators.weather_parse import (clean_readings, is_finite, lenient_readings,
@@ -35,6 +36,12 @@ SWEEP_THRESHOLDS = [float(t) for t in range(-50, 51, 5)]
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored lines, spread over the cores when stored in fewer splits (parsing is
+    the CPU-heavy part of every weather report)."""
+    return spread(_stored_lines(spark, data_dir))
+
+
+def _stored_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "weather_lines")
 
 
@@ -258,7 +265,7 @@ def line_validity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte-identical line values stored in two or more rows."""
-    return (_lines(spark, data_dir).groupBy("value")
+    return (_stored_lines(spark, data_dir).groupBy("value")
             .agg(F.count(F.lit(1)).alias("copies"), F.min("line_id").alias("first_line_id"))
             .where(F.col("copies") >= 2))
 
@@ -272,7 +279,7 @@ FROM weather_lines GROUP BY value HAVING count(*) >= 2
 def ingest_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Land every line unchanged as UTF-8 text files, then read the landed files back."""
     target = target or scratch_path(spark, "weather-ingest")
-    files.write_text(_lines(spark, data_dir), target)
+    files.write_text(_stored_lines(spark, data_dir), target)
     return files.read_text(spark, target)
 
 
