@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.words import WORD_COUNT_TYPE, default_key, tokenize_whitespace, with_word_runs
 from ..operators.messages import (TOP_WORDS, WHITESPACE_DEFAULT_KEY, invalid_records, to_wire,
                                   valid_records)
+from ..operators.fence import spread
 from ..operators.ranking import top_k_per_group
 from ..operators.weather_parse import lenient_readings, nan_aware_max
 from ..sources import files
@@ -60,7 +61,9 @@ def start_top_words(spark: SparkSession, source, output: mlog.MessageLog, checkp
     transform = TOP_WORDS[variant]
 
     def process(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
+        # A micro-batch has one task per source partition (three for a
+        # three-partition topic); spread it before the per-message word work.
+        batch = spread(batch).persist()
         try:
             results = transform(batch, k)
             mlog.publish(to_wire(results), output, batch=f"epoch-{epoch:012d}")
