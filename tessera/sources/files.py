@@ -9,6 +9,7 @@ readable until the new one is complete, and nothing is ever deleted.
 
 from __future__ import annotations
 
+import json
 import posixpath
 import time
 import uuid
@@ -77,18 +78,32 @@ def append_batch(df: DataFrame, target: str, batch: str, fmt: str = "parquet",
     return True
 
 
+def write_compaction(df: DataFrame, target: str, through: str) -> str:
+    """Commit ``df`` as a base replacing every batch up to and including ``through``."""
+    version = _new_version()
+    df.write.parquet(_version_path(target, version))
+    _commit(df.sparkSession, target, version, "compact", None, json.dumps({"through": through}))
+    return version
+
+
 def read_batches(spark: SparkSession, target: str, schema=None,
                  fmt: str = "parquet") -> DataFrame | None:
-    """Union of all committed batches of ``target`` (the first commit of each batch).
+    """Union of the committed batches of ``target`` (the first commit of each batch).
 
-    With no committed batch, returns an empty DataFrame of ``schema``, or None
-    when no schema is given.
+    If the batches were compacted, the newest base replaces every batch it
+    covers. With nothing committed, returns an empty DataFrame of ``schema``, or
+    None when no schema is given.
     """
+    rows = commits(spark, target)
+    bases = [r for r in rows if r["kind"] == "compact"]
+    through = json.loads(bases[-1]["meta"])["through"] if bases else None
     first: dict[str, str] = {}
-    for r in commits(spark, target):
-        if r["batch"] is not None and r["batch"] not in first:
-            first[r["batch"]] = r["version"]
-    paths = [_version_path(target, v) for v in first.values()]
+    for r in rows:
+        b = r["batch"]
+        if b is not None and b not in first and (through is None or b > through):
+            first[b] = r["version"]
+    paths = ([_version_path(target, bases[-1]["version"])] if bases else []) + [
+        _version_path(target, v) for v in first.values()]
     if not paths:
         return spark.createDataFrame([], schema) if schema is not None else None
     reader = spark.read.schema(schema) if schema is not None else spark.read

@@ -54,6 +54,28 @@ def read_latest(spark: SparkSession, target: str, keys: Sequence[str],
     return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
 
 
+def compact(spark: SparkSession, target: str, keys: Sequence[str]) -> str | None:
+    """Fold an ``UpdateLog`` into one base of its latest rows; returns the last
+    batch covered (None if there was nothing to fold).
+
+    Safe while the stream keeps running: batches committed later are newer than
+    the base and still read after it.
+    """
+    covered = [r["batch"] for r in files.commits(spark, target) if r["batch"] is not None]
+    if not covered:
+        return None
+    through = max(covered)
+    # A batch committed while this runs may be folded in as well; it is read
+    # again after the base, which cannot change the newest row of any key.
+    log = files.read_batches(spark, target)
+    values = [c for c in log.columns if c not in keys and c != EPOCH_COL]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values, EPOCH_COL), F.col(EPOCH_COL))
+                                    .alias("_v"))
+    base = latest.select(*keys, *[F.col("_v")[c].alias(c) for c in [*values, EPOCH_COL]])
+    files.write_compaction(base, target, through)
+    return through
+
+
 def stop_gracefully(query: StreamingQuery, timeout_s: float = 600.0, poll_s: float = 0.2) -> None:
     """Stop after the micro-batch in progress (if any) has finished and committed."""
     deadline = time.monotonic() + timeout_s

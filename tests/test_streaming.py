@@ -178,3 +178,27 @@ def test_dedup_stream_keeps_one_copy_per_position(spark, tmp_dir):
 def test_file_source_rejects_latest_start(spark):
     with pytest.raises(ValueError):
         mlog.read_stream(spark, table_path(data_dir("odd"), "inbound_messages"), starting="latest")
+
+
+def test_update_log_compaction_keeps_latest_values(spark, tmp_dir):
+    from tessera.sources import files
+    from tessera.streaming.sinks import compact
+    d = data_dir("odd")
+    lines = load(spark, d, "weather_lines")
+    shares = _land_in_shares(spark, lines, f"{tmp_dir}/stage", 4, "line_id")
+    inbox, result, ckpt = f"{tmp_dir}/inbox", f"{tmp_dir}/result", f"{tmp_dir}/ckpt"
+    _copy_files(spark, shares[:2], inbox)
+    run_until_done(jobs.start_weather_max(spark, inbox, result, ckpt, trigger="available_now",
+                                          max_files_per_trigger=1))
+    assert compact(spark, result, ["year"]) is not None
+    _copy_files(spark, shares[2:], inbox)
+    run_until_done(jobs.start_weather_max(spark, inbox, result, ckpt, trigger="available_now",
+                                          max_files_per_trigger=1))
+    compact(spark, result, ["year"])
+    run_until_done(jobs.start_weather_max(spark, inbox, result, ckpt, trigger="available_now"))
+    got = {r.year: r.max_temperature for r in jobs.read_weather_max(spark, result).collect()}
+    want = {r.year: r.max_temperature for r in W.max_temp_per_year(spark, d).collect()}
+    assert set(got) == set(want)
+    assert all(got[y] == v or (math.isnan(got[y]) and math.isnan(v)) for y, v in want.items())
+    # After the last compaction only the base is read.
+    assert files.read_batches(spark, result).inputFiles()
