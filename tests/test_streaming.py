@@ -202,3 +202,18 @@ def test_update_log_compaction_keeps_latest_values(spark, tmp_dir):
     assert all(got[y] == v or (math.isnan(got[y]) and math.isnan(v)) for y, v in want.items())
     # After the last compaction only the base is read.
     assert files.read_batches(spark, result).inputFiles()
+
+
+def test_top_words_stream_sets_aside_undecodable_records(spark, tmp_dir):
+    from tessera.sources import files
+    d = data_dir("odd")
+    out = mlog.MessageLog(topic="output-event", path=f"{tmp_dir}/log")
+    run_until_done(jobs.start_top_words(spark, table_path(d, "inbound_messages"), out,
+                                        f"{tmp_dir}/ckpt", rejects=f"{tmp_dir}/rejects",
+                                        preview_rows=None, trigger="available_now"))
+    rejected = files.read_batches(spark, f"{tmp_dir}/rejects")
+    want = M.invalid_utf8(spark, d)
+    assert rejected.count() == want.count() > 0
+    assert rejected.exceptAll(want).count() == 0
+    published = mlog.read(spark, out).count()
+    assert published + rejected.count() == load(spark, d, "inbound_messages").count()
