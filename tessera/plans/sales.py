@@ -263,6 +263,37 @@ GROUP BY s.seller_id, s.date
 """
 
 
+def seller_target_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller with sales: active days, days whose units met the daily target, and
+    that share in percent (null when the target is null or 0).
+
+    Built on the per-(seller, day) attainment, so one sale date with many orders
+    is one day.
+    """
+    daily = seller_daily_attainment(spark, data_dir)
+    met = F.col("attainment_percent") >= F.lit(100.0)
+    return daily.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("active_days"),
+        F.sum(F.when(met, 1).otherwise(0)).cast("bigint").alias("target_days"),
+        (F.avg(F.when(met, 1.0).when(F.col("attainment_percent").isNotNull(), 0.0))
+         * F.lit(100.0)).alias("target_days_percent"))
+
+
+SELLER_TARGET_DAYS_SQL = """
+WITH d AS (
+  SELECT s.seller_id, s.date, coalesce(sum(s.num_pieces_sold), 0) AS units,
+         any_value(e.daily_target) AS daily_target
+  FROM product_sales s JOIN sellers e ON s.seller_id = e.seller_id
+  WHERE s.date IS NOT NULL GROUP BY s.seller_id, s.date),
+a AS (SELECT seller_id, units / nullif(daily_target, 0) * 100 AS pct FROM d)
+SELECT seller_id, count(*) AS active_days,
+       CAST(count(*) FILTER (WHERE pct >= 100) AS BIGINT) AS target_days,
+       avg(CASE WHEN pct >= 100 THEN 1.0 WHEN pct IS NOT NULL THEN 0.0 END) * 100
+         AS target_days_percent
+FROM a GROUP BY seller_id
+"""
+
+
 def best_seller_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, the known seller with the most units (ties to the lowest id)."""
     sales, _, sellers = load_sales(spark, data_dir)

@@ -25,6 +25,7 @@ CASES = [
     (S.product_day_units, S.PRODUCT_DAY_UNITS_SQL, False),
     (S.seller_daily_attainment, S.SELLER_DAILY_ATTAINMENT_SQL, False),
     (S.best_seller_per_day, S.BEST_SELLER_PER_DAY_SQL, False),
+    (S.seller_target_days, S.SELLER_TARGET_DAYS_SQL, False),
     (S.avg_order_revenue, S.AVG_ORDER_REVENUE_SQL, False),
     (S.top_products_by_revenue, S.TOP_PRODUCTS_BY_REVENUE_SQL, True),
     (S.product_totals, S.PRODUCT_TOTALS_SQL, False),
