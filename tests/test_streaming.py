@@ -217,3 +217,19 @@ def test_top_words_stream_sets_aside_undecodable_records(spark, tmp_dir):
     assert rejected.exceptAll(want).count() == 0
     published = mlog.read(spark, out).count()
     assert published + rejected.count() == load(spark, d, "inbound_messages").count()
+
+
+def test_stream_reports_follow_table_folders(spark, tmp_dir):
+    d = data_dir("odd")
+    for t in ("weather_lines", "product_sales", "inbound_messages"):
+        load(spark, d, t).repartition(3).write.parquet(f"{tmp_dir}/{t}.parquet")
+    got = {r.year: r.max_temperature
+           for r in reports.weather_stream_max_per_year(spark, tmp_dir).collect()}
+    want = {r.year: r.max_temperature for r in W.max_temp_per_year(spark, d).collect()}
+    assert set(got) == set(want)
+    got_s = dict(tuple(r) for r in reports.sales_stream_daily_distinct_products(spark, tmp_dir)
+                 .collect())
+    assert got_s == dict(tuple(r) for r in S.daily_distinct_products(spark, d).collect())
+    n = reports.messages_dedup_redelivered(spark, tmp_dir).count()
+    assert n == load(spark, d, "inbound_messages").select(
+        "topic", "partition", "offset").distinct().count()
