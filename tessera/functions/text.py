@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # U+2029, U+202F, U+205F and U+3000 (the set Python's str.split() uses).
 WS_CLASS = r"[\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 WS_RUN = WS_CLASS + "+"
+# The same set in RE2 syntax, for SQL engines using RE2 regexes.
+WS_CLASS_RE2 = (r"[\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}"
+                r"\x{202f}\x{205f}\x{3000}]")
 _STRIP_PATTERN = "^" + WS_RUN + "|" + WS_RUN + r"\z"
 
 # Patterns end in \z, not $: in Java regexes $ also matches before a final line feed.

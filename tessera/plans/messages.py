@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import strip_ws
+from ..functions.text import WS_CLASS_RE2, strip_ws
 from ..functions.wire import top_words_from_json
 from ..functions.words import tokenize_space, tokenize_whitespace, with_top_words
 from ..operators.messages import (decode_records, invalid_records, record_words,
@@ -79,6 +79,16 @@ def invalid_utf8(spark: SparkSession, data_dir: str) -> DataFrame:
     return invalid_records(_records(spark, data_dir))
 
 
+INVALID_UTF8_SQL = """
+SELECT partition, "offset", timestamp,
+       key IS NOT NULL AND TRY(decode(key)) IS NULL AS bad_key,
+       value IS NOT NULL AND TRY(decode(value)) IS NULL AS bad_value, key, value
+FROM inbound_messages
+WHERE (key IS NOT NULL AND TRY(decode(key)) IS NULL)
+   OR (value IS NOT NULL AND TRY(decode(value)) IS NULL)
+"""
+
+
 def write_invalid_quarantine(spark: SparkSession, data_dir: str, target: str) -> str:
     """Set the undecodable records aside in ``target``."""
     return files.write_table(invalid_utf8(spark, data_dir), target)
@@ -103,6 +113,22 @@ def key_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         count_if(~F.col("value_ok")).alias("invalid_values"))
 
 
+KEY_SUMMARY_SQL = """
+WITH d AS (
+  SELECT CASE WHEN key IS NULL THEN NULL
+              WHEN TRY(decode(key)) IS NULL THEN 'invalid' ELSE TRY(decode(key)) END AS k,
+         value, TRY(decode(value)) AS vt
+  FROM inbound_messages)
+SELECT k AS key, count(*) AS records,
+       count(*) FILTER (WHERE value IS NULL) AS null_values,
+       count(*) FILTER (WHERE octet_length(value) = 0) AS empty_values,
+       count(*) FILTER (WHERE octet_length(value) > 0 AND vt IS NOT NULL
+                        AND regexp_full_match(vt, '%WS%*')) AS blank_values,
+       count(*) FILTER (WHERE value IS NOT NULL AND vt IS NULL) AS invalid_values
+FROM d GROUP BY k
+""".replace("%WS%", WS_CLASS_RE2)
+
+
 def late_records(spark: SparkSession, data_dir: str, bucket_width: int = 1 << 20) -> DataFrame:
     """Records stamped earlier than some record at a lower offset of the same partition."""
     r = _records(spark, data_dir).select("partition", "offset", "timestamp")

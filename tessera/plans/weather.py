@@ -14,7 +14,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import NUMBER_PATTERN, double_to_text, is_integer_text
+from ..functions.text import NUMBER_PATTERN, WS_CLASS_RE2, double_to_text, is_integer_text
 from ..operators.fence import spread
 from ..operators.ranking import prefix_max_before, previous_row
 from ..operators.sketches import approx_distinct_per_group
@@ -413,8 +413,7 @@ def city_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 7)
 # The same definitions in DuckDB SQL, over a view ``weather_lines``.
 
 # Whitespace class and number rules in RE2 syntax (same sets as the Spark rules).
-_DUCK_WS = (r"[\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}"
-            r"\x{202f}\x{205f}\x{3000}]")
+_DUCK_WS = WS_CLASS_RE2
 _DUCK_NUM = r"[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))|(?i:nan)"
 
 _PARSED_LINES_SQL = """

@@ -119,6 +119,8 @@ SQL_CASES = [
     (M.preview_first, M.PREVIEW_FIRST_SQL),
     (M.late_records, M.LATE_RECORDS_SQL),
     (M.resent_records, M.RESENT_RECORDS_SQL),
+    (M.invalid_utf8, M.INVALID_UTF8_SQL),
+    (M.key_summary, M.KEY_SUMMARY_SQL),
 ]
 
 
