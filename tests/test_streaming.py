@@ -233,3 +233,12 @@ def test_stream_reports_follow_table_folders(spark, tmp_dir):
     n = reports.messages_dedup_redelivered(spark, tmp_dir).count()
     assert n == load(spark, d, "inbound_messages").select(
         "topic", "partition", "offset").distinct().count()
+
+
+@pytest.mark.parametrize("which", ["odd", "sf0.01"])
+def test_word_streams_match_sql(spark, which):
+    from .conftest import assert_same_rows, duck_for, rows_of_duck, rows_of_spark
+    d = data_dir(which)
+    for fn, sql in ((reports.messages_global_word_counts, reports.GLOBAL_WORD_COUNTS_SQL),
+                    (reports.messages_key_volume_hourly, reports.KEY_VOLUME_HOURLY_SQL)):
+        assert_same_rows(rows_of_spark(fn(spark, d)), rows_of_duck(duck_for(d), sql))
