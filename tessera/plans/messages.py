@@ -253,6 +253,28 @@ def heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.01) -> Da
     return counts.where(F.col("occurrences") >= F.lit(share * total))
 
 
+# Valid records with their defaulted key and whitespace-split words, in DuckDB
+# SQL over a view ``inbound_messages`` (shared by the word reports' SQL).
+VALID_RECORD_WORDS_SQL = """
+WITH r AS (
+  SELECT row_number() OVER () AS rid, timestamp, value,
+         coalesce(nullif(TRY(decode(key)), ''), 'unknown') AS k,
+         list_filter(regexp_split_to_array(coalesce(TRY(decode(value)), ''), '%WS%+'),
+                     lambda x: x <> '') AS words
+  FROM inbound_messages
+  WHERE (key IS NULL OR TRY(decode(key)) IS NOT NULL)
+    AND (value IS NULL OR TRY(decode(value)) IS NOT NULL))
+""".replace("%WS%", WS_CLASS_RE2)
+
+
+HEAVY_HITTERS_SQL = VALID_RECORD_WORDS_SQL + """
+, w AS (SELECT unnest(words) AS word FROM r),
+c AS (SELECT word, count(*) AS occurrences FROM w GROUP BY word)
+SELECT word, occurrences FROM c
+WHERE occurrences >= 0.01 * (SELECT sum(occurrences) FROM c)
+"""
+
+
 # ---------------------------------------------------------------------------
 # Log round trips
 

@@ -11,8 +11,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..functions.text import WS_CLASS_RE2
-from ..plans.messages import RESULTS_TOPIC, decode_results
+from ..plans.messages import RESULTS_TOPIC, VALID_RECORD_WORDS_SQL, decode_results
 from ..session import scratch_path
 from ..sources import log as mlog
 from ..sources.tables import table_path
@@ -90,23 +89,12 @@ def messages_dedup_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # The final results above in DuckDB SQL over a view ``inbound_messages``.
 
-_VALID_RECORDS_SQL = """
-WITH r AS (
-  SELECT row_number() OVER () AS rid, timestamp, value,
-         coalesce(nullif(TRY(decode(key)), ''), 'unknown') AS k,
-         list_filter(regexp_split_to_array(coalesce(TRY(decode(value)), ''), '%WS%+'),
-                     lambda x: x <> '') AS words
-  FROM inbound_messages
-  WHERE (key IS NULL OR TRY(decode(key)) IS NOT NULL)
-    AND (value IS NULL OR TRY(decode(value)) IS NOT NULL))
-""".replace("%WS%", WS_CLASS_RE2)
-
-GLOBAL_WORD_COUNTS_SQL = _VALID_RECORDS_SQL + """
+GLOBAL_WORD_COUNTS_SQL = VALID_RECORD_WORDS_SQL + """
 , w AS (SELECT rid, unnest(words) AS word FROM r)
 SELECT word, count(*) AS occurrences, count(DISTINCT rid) AS messages FROM w GROUP BY word
 """
 
-KEY_VOLUME_HOURLY_SQL = _VALID_RECORDS_SQL + """
+KEY_VOLUME_HOURLY_SQL = VALID_RECORD_WORDS_SQL + """
 SELECT k AS key, date_trunc('hour', timestamp) AS window_start,
        date_trunc('hour', timestamp) + INTERVAL 1 HOUR AS window_end,
        count(*) AS messages, CAST(sum(len(words)) AS BIGINT) AS words,

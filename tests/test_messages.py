@@ -251,3 +251,10 @@ def test_publish_appends_and_skips_replayed_batch(spark, tmp_dir):
     assert Counter((None if r.key is None else bytes(r.key),
                     None if r.value is None else bytes(r.value)) for r in back) == \
         Counter(rows * 2)
+
+
+def test_heavy_hitters_match_sql(spark):
+    for which in ("odd", "sf0.01"):
+        d = data_dir(which)
+        assert_same_rows(rows_of_spark(M.heavy_hitters(spark, d)),
+                         rows_of_duck(duck_for(d), M.HEAVY_HITTERS_SQL))
