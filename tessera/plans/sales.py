@@ -91,6 +91,23 @@ def describe_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_schemas(spark, data_dir)
 
 
+DESCRIBE_TABLES_SQL = """
+WITH c AS (
+  SELECT 'product_sales' AS table_name, row_number() OVER () AS ordinal, column_name, column_type
+  FROM (DESCRIBE product_sales)
+  UNION ALL
+  SELECT 'products', row_number() OVER (), column_name, column_type FROM (DESCRIBE products)
+  UNION ALL
+  SELECT 'sellers', row_number() OVER (), column_name, column_type FROM (DESCRIBE sellers))
+SELECT table_name, CAST(ordinal AS INTEGER) AS ordinal, column_name,
+       CASE column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+            WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string' WHEN 'DATE' THEN 'date'
+            WHEN 'BLOB' THEN 'binary' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+            ELSE lower(column_type) END AS data_type
+FROM c
+"""
+
+
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """First ``n`` sales rows under a total order of all six columns, nulls first."""
     sales = load(spark, data_dir, "product_sales")

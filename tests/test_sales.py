@@ -16,6 +16,7 @@ from .conftest import assert_same_rows, data_dir, duck_for, rows_of_duck, rows_o
 CASES = [
     (S.table_counts, S.TABLE_COUNTS_SQL, False),
     (S.load_typed, S.LOAD_TYPED_SQL, False),
+    (S.describe_tables, S.DESCRIBE_TABLES_SQL, False),
     (S.preview_rows, S.PREVIEW_ROWS_SQL, False),
     (S.distinct_rows, S.DISTINCT_ROWS_SQL, False),
     (S.order_id_conflicts, S.ORDER_ID_CONFLICTS_SQL, False),
