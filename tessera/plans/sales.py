@@ -167,7 +167,9 @@ FROM d GROUP BY order_id HAVING count(*) >= 2
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales rows whose product or seller does not match a dimension row."""
     sales, products, sellers = load_sales(spark, data_dir)
-    pk = products.select("product_id", F.lit(True).alias("_known_product"))
+    # Row-level join of the fact table: ship the product keys to every task while
+    # their count is within the broadcast bound, else a skew-split shuffle join.
+    pk = size_checked_broadcast(products.select("product_id", F.lit(True).alias("_known_product")))
     sk = size_checked_broadcast(sellers.select("seller_id", F.lit(True).alias("_known_seller")))
     flagged = (sales.select("order_id", "product_id", "seller_id", "date", "num_pieces_sold")
                .join(pk, "product_id", "left").join(sk, "seller_id", "left")
@@ -368,10 +370,10 @@ def revenue_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000)
     exact rank.
     """
     sales, products, _ = load_sales(spark, data_dir)
+    prices = size_checked_broadcast(
+        products.where(F.col("price").isNotNull()).select("product_id", "price"))
     rows = (sales.where(F.col("product_id").isNotNull() & _qty().isNotNull())
-            .select("product_id", "num_pieces_sold")
-            .join(products.where(F.col("price").isNotNull()).select("product_id", "price"),
-                  "product_id"))
+            .select("product_id", "num_pieces_sold").join(prices, "product_id"))
     q = rows.agg(F.percentile_approx(F.col("price") * _qty(), [0.5, 0.99], accuracy).alias("q"))
     return q.select(F.col("q")[0].alias("median"), F.col("q")[1].alias("p99"))
 
