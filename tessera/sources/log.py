@@ -164,12 +164,15 @@ def read(spark: SparkSession, log: MessageLog) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, source: MessageLog | str, starting: str = "earliest",
-                group_id: str | None = None, max_per_trigger: int | None = None) -> DataFrame:
+                group_id: str | None = None, max_per_trigger: int | None = None,
+                min_partitions: int | None = None) -> DataFrame:
     """Follow a log as a stream of records.
 
     ``source`` is a Kafka ``MessageLog`` or a folder / file of record Parquet files
     landed atomically (the layout of ``inbound_messages``). ``starting`` is
     Kafka's ``startingOffsets``; a file source always starts at its first file.
+    ``min_partitions`` lets Kafka split the offset ranges of a topic with few
+    partitions over more tasks.
     """
     if isinstance(source, MessageLog) and source.is_kafka:
         reader = (spark.readStream.format("kafka")
@@ -181,6 +184,8 @@ def read_stream(spark: SparkSession, source: MessageLog | str, starting: str = "
             reader = reader.option("kafka.group.id", group_id)
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
         return reader.load().select("topic", "partition", "offset", "timestamp", "key", "value")
     if starting != "earliest":
         raise ValueError("a file source can only start from its earliest file")

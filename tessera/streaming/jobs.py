@@ -49,7 +49,8 @@ def start_top_words(spark: SparkSession, source, output: mlog.MessageLog, checkp
                     preview_rows: int | None = 10, trigger: str | None = DEFAULT_TRIGGER,
                     starting: str = "earliest", group_id: str | None = None,
                     max_per_trigger: int | None = None, k: int = 3,
-                    name: str | None = None) -> StreamingQuery:
+                    name: str | None = None,
+                    min_partitions: int | None = None) -> StreamingQuery:
     """Publish each record's ``k`` most frequent words as (UTF-8 key, JSON value).
 
     ``variant`` is ``'whitespace'`` (records with invalid UTF-8 go to ``rejects``)
@@ -57,7 +58,8 @@ def start_top_words(spark: SparkSession, source, output: mlog.MessageLog, checkp
     micro-batch is cached once and fanned out to the results log, the reject
     folder and a console preview of its first ``preview_rows`` results.
     """
-    records = mlog.read_stream(spark, source, starting, group_id, max_per_trigger)
+    records = mlog.read_stream(spark, source, starting, group_id, max_per_trigger,
+                               min_partitions)
     transform = TOP_WORDS[variant]
 
     def process(batch: DataFrame, epoch: int) -> None:
