@@ -31,6 +31,7 @@ def parse_args(argv=None) -> argparse.Namespace:
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--trigger", default="1 second")
     p.add_argument("--preview", type=int, default=10, help="rows shown per batch (0: none)")
+    p.add_argument("--min-partitions", type=int, help="split Kafka offset ranges over this many tasks")
     return p.parse_args(argv)
 
 
@@ -47,7 +48,8 @@ def main(argv=None) -> None:
         starting = "earliest"
     query = start_top_words(spark, source, output, args.checkpoint, variant=args.variant,
                             rejects=args.rejects, preview_rows=args.preview or None,
-                            trigger=args.trigger, starting=starting, group_id=args.group)
+                            trigger=args.trigger, starting=starting, group_id=args.group,
+                            min_partitions=args.min_partitions)
     stop = threading.Event()
     signal.signal(signal.SIGTERM, lambda *_: stop.set())
     try:
