@@ -13,17 +13,16 @@ from pyspark.sql import functions as F
 
 from ..functions.text import WS_CLASS_RE2, strip_ws
 from ..functions.wire import top_words_from_json
-from ..functions.words import tokenize_space, tokenize_whitespace, with_top_words
-from ..operators.messages import (decode_records, invalid_records, record_words,
-                                  top_words_whitespace, to_wire, valid_records,
-                                  WHITESPACE_DEFAULT_KEY)
+from ..functions.words import default_key, tokenize_space, tokenize_whitespace, with_top_words
 from ..operators.fence import materialize, spread
+from ..operators.messages import (TOP_WORDS, WHITESPACE_DEFAULT_KEY, decode_records,
+                                  invalid_records, record_words, to_wire,
+                                  top_words_whitespace, valid_records)
 from ..operators.ranking import prefix_max_before
 from ..operators.sketches import approx_distinct_per_group
-from ..functions.words import default_key
 from ..session import scratch_path
-from ..sources import log as mlog
 from ..sources import files
+from ..sources import log as mlog
 from ..sources.tables import load
 
 RESULTS_TOPIC = "output-event"
@@ -211,7 +210,6 @@ GROUP BY a.partition, a."offset"
 def top_words_batch(spark: SparkSession, data_dir: str, variant: str = "whitespace",
                     k: int = 3) -> DataFrame:
     """The streaming top-words transform applied to the whole log at once."""
-    from ..operators.messages import TOP_WORDS
     return TOP_WORDS[variant](_records_for_words(spark, data_dir), k)
 
 

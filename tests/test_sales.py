@@ -6,7 +6,6 @@ import datetime as dt
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.plans import sales as S
 from tessera.sources.tables import SchemaMismatch
