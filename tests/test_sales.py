@@ -162,3 +162,11 @@ def test_forecast_matches_least_squares(spark, tmp_dir):
             want = max(0.0, intercept + slope * (7 + h))
             assert got[(pid, end + dt.timedelta(days=h))] == pytest.approx(want, abs=1e-9)
     assert len(got) == 6
+
+
+def test_declared_schema_names_a_missing_column(spark, tmp_dir):
+    spark.createDataFrame([(1, "s")], "seller_id bigint, seller_name string") \
+        .write.parquet(f"{tmp_dir}/sellers.parquet")
+    from tessera.sources.tables import load
+    with pytest.raises(SchemaMismatch, match="sellers.*daily_target"):
+        load(spark, tmp_dir, "sellers")
