@@ -84,3 +84,14 @@ def test_scan_reads_only_needed_columns(spark):
     plan = _plan(sales.avg_order_revenue(spark, data_dir("odd")))
     assert "bill_raw_text" not in plan and "product_name" not in plan
     assert "PartialAggregate" in plan or "partial_sum" in plan
+
+
+def test_spread_only_when_splits_are_fewer_than_cores(spark):
+    from tessera.operators.fence import spread
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(1000).repartition(cores * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(1000).coalesce(1)
+    spread_out = spread(narrow)
+    assert spread_out.rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in spread_out.collect()) == list(range(1000))
