@@ -227,3 +227,15 @@ def test_write_steps(spark, tmp_dir):
     assert copies == S.table_counts(spark, d).first().num_orders
     M.write_invalid_quarantine(spark, d, f"{tmp_dir}/bad-utf8")
     assert files.read_table(spark, f"{tmp_dir}/bad-utf8").count() == M.invalid_utf8(spark, d).count()
+
+
+def test_yearly_max_from_raw_text_glob(spark, tmp_dir):
+    from tessera.sources.files import current_version
+    d = data_dir("odd")
+    W.ingest_lines(spark, d, target=f"{tmp_dir}/landed")
+    folder = f"{tmp_dir}/landed/v={current_version(spark, f'{tmp_dir}/landed')}"
+    got = {r.year: r.max_temperature
+           for r in W.max_temp_per_year_from_text(spark, f"{folder}/part-*").collect()}
+    want = {r.year: r.max_temperature for r in W.max_temp_per_year(spark, d).collect()}
+    assert set(got) == set(want)
+    assert all(got[y] == v or (math.isnan(got[y]) and math.isnan(v)) for y, v in want.items())
