@@ -26,7 +26,7 @@ from ..sources.tables import read_raw
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Byte b is written as the character U+0100 + b.
 _CHARS = "".join(map(chr, range(256, 512)))
-_REMEMBERED = 400_000
+_REMEMBERED = 250_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -87,8 +87,9 @@ def decode(ids: Column, pieces: list[bytes]) -> Column:
     """The bytes that ``ids`` stand for; a null list gives null, an id outside the vocabulary fails."""
     @F.arrow_udf("binary")
     def bytes_of_ids(lists: pa.Array) -> pa.Array:
-        return pa.array([one if one is None else b"".join(map(pieces.__getitem__, one)) for one in lists.to_pylist()],
-                        pa.binary())
+        # One list at a time: a batch's ids as Python numbers would take several times its size.
+        return pa.array([b"".join(map(pieces.__getitem__, one.values.to_pylist())) if one.is_valid else None
+                         for one in lists], pa.binary())
 
     return bytes_of_ids(ids)
 

@@ -20,6 +20,8 @@ from ..sources.tables import read_raw
 
 WINDOW = 13
 BLOCK_WORDS = 2_000_000
+# Texts per suffix array, to bound a task's memory.
+ARRAY_TEXTS = 1000
 # ASCII letters in lower case, digits and all other bytes from 0x80 on are kept; the rest splits words.
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
                     for b in range(256))
@@ -140,7 +142,8 @@ def overlap(text: Column, benchmark: DataFrame, window: int = WINDOW, key: str =
                               ("spans", pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))),
                               ("matches", pa.list_(pa.struct([("item", pa.string()), ("item_word", pa.int64()),
                                                               ("word", pa.int64()), ("words", pa.int64())])))])
-            return pa.array(_describe(texts, bench), kind)
+            parts = [_describe(texts.slice(at, ARRAY_TEXTS), bench) for at in range(0, len(texts), ARRAY_TEXTS)]
+            return pa.array([one for part in parts for one in part], kind)
 
         return find(text)
 

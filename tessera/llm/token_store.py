@@ -32,7 +32,7 @@ from ..sources.tables import read_raw
 MAGIC = 0x31305849444E4B54
 TAIL = np.dtype([("shard", "<u8"), ("item", "<u8"), ("payload", "<u8"), ("docs", "<u8"), ("unkeyed", "<u8"),
                  ("keys", "<u8"), ("levels", "<u8"), ("magic", "<u8")])
-_REMEMBERED = 400_000
+_REMEMBERED = 250_000
 
 
 def fingerprints(keys: np.ndarray) -> np.ndarray:
