@@ -1,14 +1 @@
 """Column expressions: text rules, word counting, JSON wire form."""
-
-from .text import (WS_CLASS, double_to_text, field, is_blank, is_integer_text,
-                   is_number_text, split_fields, strip_ws, to_double, to_long)
-from .wire import json_string, top_words_from_json, top_words_to_json
-from .words import (TOKENIZERS, default_key, runs_to_top_words, tokenize_space,
-                    tokenize_whitespace, utf8_text, with_top_words, with_word_runs)
-
-__all__ = [
-    "WS_CLASS", "double_to_text", "field", "is_blank", "is_integer_text", "is_number_text",
-    "split_fields", "strip_ws", "to_double", "to_long", "json_string", "top_words_from_json",
-    "top_words_to_json", "TOKENIZERS", "default_key", "runs_to_top_words", "tokenize_space",
-    "tokenize_whitespace", "utf8_text", "with_top_words", "with_word_runs",
-]

@@ -36,21 +36,11 @@ def strip_ws(col: Column) -> Column:
     return F.regexp_replace(col, _STRIP_PATTERN, "")
 
 
-def is_blank(col: Column) -> Column:
-    """True when the text is empty or whitespace only."""
-    return strip_ws(col) == F.lit("")
-
-
 def split_fields(col: Column, sep: str) -> Column:
     """Strip the text, then split it on a literal separator, keeping empty fields."""
     return F.split(strip_ws(col), _regex_literal(sep), -1)
 
 
-def field(fields: Column, index: int) -> Column:
-    """Field ``index`` (0-based) stripped of whitespace; null when absent."""
-    return strip_ws(F.get(fields, F.lit(index)))
-
-
 def is_integer_text(col: Column) -> Column:
     """Text is an integer that fits a signed 64-bit value."""
     return col.rlike(INTEGER_PATTERN) & col.try_cast("bigint").isNotNull()
@@ -61,41 +51,27 @@ def is_number_text(col: Column) -> Column:
     return col.rlike(NUMBER_PATTERN)
 
 
-def to_long(col: Column) -> Column:
-    """Integer text to bigint; null for anything ``is_integer_text`` rejects."""
-    return F.when(is_integer_text(col), col.try_cast("bigint"))
-
-
-def to_double(col: Column) -> Column:
-    """Number text to double; null for anything ``is_number_text`` rejects."""
-    return F.when(is_number_text(col), col.try_cast("double"))
-
-
 def double_to_text(col: Column) -> Column:
-    """Shortest decimal text that reads back to the same double.
+    """The text with the fewest digits that reads back to the same double.
 
-    Integral values keep a ``.0``; NaN and the infinities are written ``nan``,
-    ``inf`` and ``-inf``; values Java would print in scientific notation are
-    expanded to plain decimals.
+    Zero and sizes from 1e-4 to below 1e16 are written with a decimal point and at least one
+    decimal, others with an exponent of sign and two or more digits (``1e+16``, ``1.5e-05``);
+    NaN and the infinities are ``nan``, ``inf`` and ``-inf``.
     """
-    s = col.cast("string")
-    m = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
-    sign = F.regexp_extract(s, m, 1)
-    digits = F.concat(F.regexp_extract(s, m, 2),
-                      F.regexp_replace(F.regexp_extract(s, m, 3), "0+$", ""))
-    exp = F.regexp_extract(s, m, 4).try_cast("int")
-    ndig = F.length(digits)
-    int_part =F.when(ndig <= exp + 1, F.rpad(digits, exp + 1, "0")).otherwise(
-        digits.substr(F.lit(1), exp + 1))
-    frac_part = F.when(ndig <= exp + 1, F.lit("0")).otherwise(digits.substr(exp + 2, ndig))
-    positive_exp = F.concat(sign, int_part, F.lit("."), frac_part)
-    negative_exp = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    expanded = F.when(exp >= 0, positive_exp).otherwise(negative_exp)
+    tries = F.array(*[F.format_string(f"%.{decimals}e", col) for decimals in range(17)])
+    text = F.get(F.filter(tries, lambda one: one.cast("double") == col), 0)
+    parts = r"^(-?)([0-9])\.?([0-9]*)e([+-][0-9]+)$"
+    sign, exponent = F.regexp_extract(text, parts, 1), F.regexp_extract(text, parts, 4).try_cast("int")
+    digits = F.concat(F.regexp_extract(text, parts, 2), F.regexp_extract(text, parts, 3))
+    whole = F.rpad(digits, F.greatest(F.length(digits), exponent + 2), "0")
+    plain = F.when(exponent >= 0, F.concat(sign, whole.substr(F.lit(1), exponent + 1), F.lit("."),
+                                           whole.substr(exponent + 2, F.length(whole)))).otherwise(
+        F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits))
     return (F.when(F.isnan(col), F.lit("nan"))
             .when(col == F.lit(float("inf")), F.lit("inf"))
             .when(col == F.lit(float("-inf")), F.lit("-inf"))
-            .when(s.rlike("E"), expanded)
-            .otherwise(s))
+            .when(exponent.between(-4, 15), plain)
+            .otherwise(text))
 
 
 def _regex_literal(sep: str) -> str:

@@ -60,7 +60,11 @@ def top_words_from_json(text: Column, context: Column | None = None) -> Column:
     Anything other than a JSON list of [string, integer] pairs fails the job,
     naming ``context`` (for example the record offset) in the error.
     """
-    parsed = F.from_json(text, "array<array<variant>>", {"mode": "FAILFAST"})
+    # Read inside an object with a closing mark, so that text after the list is an error too.
+    framed = F.from_json(F.concat(F.lit('{"lists": ['), text, F.lit('], "end": 1}')),
+                         "struct<lists:array<array<array<variant>>>, end:int>",
+                         {"mode": "FAILFAST", "allowSingleQuotes": "false"})
+    parsed = F.when((F.size(framed.lists) == 1) & (framed.end == 1), F.get(framed.lists, 0))
     pair_ok = F.forall(parsed, lambda p: (F.size(p) == 2)
                        & (F.schema_of_variant(F.get(p, 0)) == F.lit("STRING"))
                        & (F.schema_of_variant(F.get(p, 1)) == F.lit("BIGINT")))

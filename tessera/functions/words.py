@@ -37,16 +37,6 @@ def default_key(key_text: Column, default: str) -> Column:
     return F.coalesce(F.nullif(key_text, F.lit("")), F.lit(default))
 
 
-def is_valid_utf8(col: Column) -> Column:
-    """True for bytes that decode as UTF-8 (overlong forms and surrogates rejected)."""
-    return F.is_valid_utf8(col)
-
-
-def utf8_text(col: Column) -> Column:
-    """Bytes decoded as UTF-8; null when null or not valid UTF-8."""
-    return F.when(F.is_valid_utf8(col), col.cast("string"))
-
-
 _STARTS_TYPE = "array<struct<w:string,p:int,i:int,b:boolean>>"
 _RUNS_TYPE = "array<struct<neg_count:bigint,first:int,word:string>>"
 

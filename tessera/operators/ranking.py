@@ -26,14 +26,17 @@ def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Co
 
 
 def prefix_max_before(df: DataFrame, group_cols: Sequence[str], order_col: str,
-                      value_col: str, out_col: str, bucket_width: int = 1 << 20) -> DataFrame:
+                      value_col: str, out_col: str, bucket_width: int = 1 << 20,
+                      unique: bool = False) -> DataFrame:
     """Add ``out_col``: the max of ``value_col`` over rows of the same group with a
-    strictly smaller integer ``order_col`` (null when there is none)."""
+    strictly smaller integer ``order_col`` (null when there is none). ``unique`` says that
+    no group repeats an ``order_col``; its values may then span all 64 bits."""
     b = "_pm_bucket"
     g = list(group_cols)
     df = df.withColumn(b, F.floor(F.col(order_col) / F.lit(bucket_width)))
-    inner = Window.partitionBy(*g, b).orderBy(F.col(order_col)).rangeBetween(
-        Window.unboundedPreceding, -1)
+    inner = Window.partitionBy(*g, b).orderBy(F.col(order_col))
+    between = inner.rowsBetween if unique else inner.rangeBetween
+    inner = between(Window.unboundedPreceding, -1)
     df = df.withColumn("_pm_inner", F.max(value_col).over(inner))
     per_bucket = df.groupBy(*g, b).agg(F.max(value_col).alias("_pm_bmax"))
     across = Window.partitionBy(*g).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)

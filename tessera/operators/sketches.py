@@ -1,35 +1,18 @@
-"""Approximate aggregates with a guaranteed error bound."""
+"""Approximate aggregates."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A sketch of 2^14 registers errs by about 0.8%; small groups are held almost exactly.
+SKETCH_LOG_SIZE = 14
 
-def approx_distinct_per_group(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                              out_col: str, rsd: float = 0.01,
-                              exact_below: int = 2000) -> DataFrame:
-    """Distinct non-null ``value_col`` per group, estimated with HyperLogLog++.
 
-    A sketch's absolute error does not shrink with the count, so a small group
-    can miss a relative bound by one collision. Groups whose estimate is below
-    ``exact_below`` are therefore recounted exactly; the recount touches only the
-    rows of those small groups. Large groups keep the sketch, whose relative
-    standard error is ``rsd``. With ``exact_below <= 0`` the sketch alone is used,
-    for callers whose tolerance also has an absolute allowance for small counts.
-    """
-    g = list(group_cols)
-    est = df.groupBy(*g).agg(F.approx_count_distinct(value_col, rsd).alias(out_col))
-    if exact_below <= 0:
-        return est
-    small = est.where(F.col(out_col) < exact_below).select(*g)
-    cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(small[c]) for c in g])
-    exact = (df.join(small, cond, "left_semi").groupBy(*g)
-             .agg(F.count_distinct(value_col).alias("_exact")))
-    cond2 = reduce(lambda a, b: a & b, [est[c].eqNullSafe(exact[c]) for c in g])
-    joined = est.join(exact, cond2, "left")
-    return joined.select(*[est[c] for c in g],
-                         F.coalesce(exact["_exact"], est[out_col]).alias(out_col))
+def approx_distinct_per_group(df: DataFrame, group_cols: Sequence[str], value_col: str,
+                              out_col: str) -> DataFrame:
+    """Distinct non-null ``value_col`` per group, estimated with mergeable HyperLogLog sketches."""
+    sketch = F.hll_sketch_agg(value_col, F.lit(SKETCH_LOG_SIZE))
+    return df.groupBy(*group_cols).agg(F.hll_sketch_estimate(sketch).alias(out_col))

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from ..functions.text import WS_CLASS_RE2, strip_ws
 from ..functions.wire import top_words_from_json
-from ..functions.words import default_key, tokenize_space, tokenize_whitespace, with_top_words
+from ..functions.words import default_key, tokenize_space, tokenize_whitespace, with_top_words, with_word_runs
 from ..operators.fence import materialize, spread
 from ..operators.messages import (TOP_WORDS, WHITESPACE_DEFAULT_KEY, decode_records,
                                   invalid_records, record_words, to_wire,
                                   top_words_whitespace, valid_records)
-from ..operators.ranking import prefix_max_before
+from ..operators.ranking import prefix_max_before, top_k_per_group
 from ..operators.sketches import approx_distinct_per_group
 from ..session import scratch_path
 from ..sources import files
@@ -162,7 +162,8 @@ def resent_records(spark: SparkSession, data_dir: str, within_minutes: int = 10)
     one message is repeated very often, windows are also cut by time: two grids
     of buckets four bands wide, the second shifted by two bands. A record's band
     always lies inside its bucket in one of the grids; every record is copied
-    into both grids and answered in that one.
+    into both grids and answered in that one. Only digests of key and value are
+    shuffled, and only those seen at two or more offsets come this far.
     """
     band = within_minutes * 60 * 1_000_000
     width = 4 * band
@@ -175,15 +176,19 @@ def resent_records(spark: SparkSession, data_dir: str, within_minutes: int = 10)
         start = bucket(grid) * F.lit(width) - F.lit(grid * 2 * band)
         return (t - F.lit(band) >= start) & (t + F.lit(band) < start + F.lit(width))
 
+    same = ["partition", "digest_1", "digest_2"]
     r = (_records(spark, data_dir)
          .where(F.col("value").isNotNull() & (F.octet_length("value") > 0))
-         .select("partition", "key", "value", "offset", F.unix_micros("timestamp").alias("t")))
+         .select("partition", F.xxhash64("key", "value").alias("digest_1"),
+                 F.xxhash64(F.lit(1), "value", "key").alias("digest_2"), "offset", F.unix_micros("timestamp").alias("t")))
+    repeated = r.groupBy(*same).agg(F.min("offset").alias("low"), F.max("offset").alias("high")).where("low < high")
+    r = r.join(repeated.select(*same), same, "left_semi")
     r = r.withColumn("_answer", F.when(fits(0), 0).otherwise(1))
     cells = r.select("*", F.explode(F.array(
         *[F.struct(F.lit(g).alias("grid"), bucket(g).alias("bucket")) for g in (0, 1)]
-    )).alias("c")).select("partition", "key", "value", "offset", "t", "_answer",
+    )).alias("c")).select(*same, "offset", "t", "_answer",
                           "c.grid", "c.bucket")
-    w = (Window.partitionBy("partition", "key", "value", "grid", "bucket")
+    w = (Window.partitionBy(*same, "grid", "bucket")
          .orderBy("t").rangeBetween(-band, band))
     lowest = cells.select("partition", "offset", "grid", "_answer",
                           F.min("offset").over(w).alias("original_offset"))
@@ -203,6 +208,64 @@ GROUP BY a.partition, a."offset"
 """
 
 
+def results_log_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per output partition, how many processed input records have no acknowledged result yet."""
+    sends = load(spark, data_dir, "result_sends")
+    inputs = sends.groupBy("output_partition", "input_partition", "input_offset").agg(
+        F.max(F.col("output_offset").isNotNull()).alias("published"), F.min("sent_at").alias("first_sent_at"))
+    progress = inputs.groupBy("output_partition").agg(
+        F.count(F.lit(1)).alias("processed_inputs"), F.count_if("published").alias("published_inputs"),
+        F.count_if(~F.col("published")).alias("lag"),
+        F.min(F.when(~F.col("published"), F.col("first_sent_at"))).alias("oldest_waiting_at"))
+    stored = (sends.select("output_partition", "output_offset").distinct().groupBy("output_partition")
+              .agg(F.count("output_offset").alias("published_records"), F.max("output_offset").alias("last_output_offset")))
+    return progress.join(stored, "output_partition").select(
+        "output_partition", "processed_inputs", "published_inputs", "lag", "published_records",
+        "last_output_offset", "oldest_waiting_at")
+
+
+RESULTS_LOG_LAG_SQL = """
+WITH i AS (
+  SELECT output_partition, input_partition, input_offset, bool_or(output_offset IS NOT NULL) AS done,
+         min(sent_at) AS first_sent
+  FROM result_sends GROUP BY ALL),
+o AS (SELECT output_partition, count(DISTINCT output_offset) AS records, max(output_offset) AS last
+      FROM result_sends GROUP BY ALL)
+SELECT output_partition, count(*) AS processed_inputs, count(*) FILTER (WHERE done) AS published_inputs,
+       count(*) FILTER (WHERE NOT done) AS lag, any_value(records) AS published_records,
+       any_value(last) AS last_output_offset, min(first_sent) FILTER (WHERE NOT done) AS oldest_waiting_at
+FROM i JOIN o USING (output_partition) GROUP BY output_partition
+"""
+
+
+def results_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Input records with fewer or more published results than delivered copies, and why."""
+    sends = load(spark, data_dir, "result_sends")
+    place = [F.col("input_partition").alias("partition"), F.col("input_offset").alias("offset")]
+    published = (sends.where("output_offset is not null").select(*place, "output_partition", "output_offset").distinct()
+                 .groupBy("partition", "offset").agg(F.count(F.lit(1)).alias("published")))
+    reached = sends.select(*place).groupBy("partition").agg(F.max("offset").alias("reached"))
+    expected = _records(spark, data_dir).groupBy("partition", "offset").agg(F.count(F.lit(1)).alias("expected"))
+    state = (F.when(F.col("published") > F.col("expected"), "repeated")
+             .when(F.coalesce(F.col("offset") <= F.col("reached"), F.lit(False)), "missing").otherwise("unread"))
+    return (expected.join(published, ["partition", "offset"], "left").join(reached, "partition", "left")
+            .withColumn("published", F.coalesce("published", F.lit(0))).where("published <> expected")
+            .select("partition", "offset", "expected", "published", state.alias("state")))
+
+
+RESULTS_RECONCILE_SQL = """
+WITH e AS (SELECT partition, "offset", count(*) AS expected FROM inbound_messages GROUP BY ALL),
+p AS (SELECT input_partition, input_offset, count(DISTINCT (output_partition, output_offset)) AS published
+      FROM result_sends WHERE output_offset IS NOT NULL GROUP BY ALL),
+j AS (SELECT e.*, coalesce(p.published, 0) AS published
+      FROM e LEFT JOIN p ON e.partition = p.input_partition AND e."offset" = p.input_offset)
+SELECT *, CASE WHEN published > expected THEN 'repeated'
+               WHEN EXISTS (SELECT 1 FROM result_sends s WHERE s.input_partition = j.partition
+                            AND s.input_offset >= j."offset") THEN 'missing' ELSE 'unread' END AS state
+FROM j WHERE published <> expected
+"""
+
+
 # ---------------------------------------------------------------------------
 # Words
 
@@ -231,12 +294,12 @@ def tokenizer_disagreement(spark: SparkSession, data_dir: str, k: int = 3) -> Da
     return v.where(F.col("whitespace_top_words") != F.col("space_top_words"))
 
 
-def distinct_words_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct words per (defaulted) key over all valid records."""
     v = valid_records(_records_for_words(spark, data_dir)).select(
         default_key(F.col("key_text"), WHITESPACE_DEFAULT_KEY).alias("key"),
         F.explode_outer(F.array_distinct(tokenize_whitespace(F.col("value_text")))).alias("word"))
-    return approx_distinct_per_group(v, ["key"], "word", "distinct_words", rsd=rsd)
+    return approx_distinct_per_group(v, ["key"], "word", "distinct_words")
 
 
 def heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
@@ -247,8 +310,29 @@ def heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.01) -> Da
     """
     words = record_words(_records_for_words(spark, data_dir))
     counts = words.groupBy("word").agg(F.sum("count").alias("occurrences"))
-    total = words.agg(F.sum("count").alias("n")).first()["n"] or 0
-    return counts.where(F.col("occurrences") >= F.lit(share * total))
+    total = counts.agg(F.sum("occurrences").alias("total"))
+    return (counts.join(F.broadcast(total), F.col("occurrences") >= share * F.col("total"))
+            .select("word", "occurrences"))
+
+
+def trending_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each UTC day, the ``k`` words whose use grew most since the day before.
+
+    Growth compares counts raised by one, so a new word has a finite growth. Days whose day
+    before has no words are left out.
+    """
+    records = valid_records(_records_for_words(spark, data_dir)).select(
+        F.to_date("timestamp").alias("date"), tokenize_whitespace(F.col("value_text")).alias("_tokens"))
+    words = with_word_runs(records, "_tokens", "_runs").select("date", F.explode_outer("_runs").alias("r"))
+    counts = (words.where(F.col("r").isNotNull()).groupBy("date", F.col("r.word").alias("word"))
+              .agg(F.sum(-F.col("r.neg_count")).cast("bigint").alias("occurrences")))
+    before = counts.select(F.date_add("date", 1).alias("date"), "word", F.col("occurrences").alias("previous"))
+    grown = counts.join(before.select("date").distinct(), "date", "left_semi").join(before, ["date", "word"], "left")
+    previous = F.coalesce("previous", F.lit(0))
+    grown = grown.select("date", "word", "occurrences", previous.alias("previous_occurrences"),
+                         ((F.col("occurrences") + 1) / (previous + 1)).alias("growth"))
+    top = top_k_per_group(grown, ["date"], [F.desc("growth"), F.desc("occurrences"), F.asc("word")], k)
+    return top.select("date", "rank", "word", "occurrences", "previous_occurrences", "growth")
 
 
 # Valid records with their defaulted key and whitespace-split words, in DuckDB
@@ -265,6 +349,20 @@ WITH r AS (
 """.replace("%WS%", WS_CLASS_RE2)
 
 
+TRENDING_WORDS_SQL = VALID_RECORD_WORDS_SQL + """
+, w AS (SELECT CAST(timestamp AS DATE) AS date, unnest(words) AS word FROM r),
+c AS (SELECT date, word, count(*) AS occurrences FROM w GROUP BY ALL),
+g AS (
+  SELECT c.date, c.word, c.occurrences, coalesce(b.occurrences, 0) AS previous_occurrences,
+         (c.occurrences + 1) / (coalesce(b.occurrences, 0) + 1) AS growth
+  FROM c LEFT JOIN c b ON b.date = c.date - 1 AND b.word = c.word
+  WHERE c.date - 1 IN (SELECT date FROM c))
+SELECT date, CAST(row_number() OVER k AS INTEGER) AS rank, word, occurrences, previous_occurrences, growth
+FROM g WINDOW k AS (PARTITION BY date ORDER BY growth DESC, occurrences DESC, word)
+QUALIFY row_number() OVER k <= 10
+"""
+
+
 HEAVY_HITTERS_SQL = VALID_RECORD_WORDS_SQL + """
 , w AS (SELECT unnest(words) AS word FROM r),
 c AS (SELECT word, count(*) AS occurrences FROM w GROUP BY word)

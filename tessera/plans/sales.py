@@ -7,9 +7,8 @@ rows):
 * aggregate the fact table before joining it: partial aggregation on the map
   side collapses a hot key before any shuffle, and the join then sees one row
   per key instead of one per order;
-* join the small sellers dimension through ``size_checked_broadcast`` (map-side,
-  no shuffle of the fact table) and leave the growing products dimension to the
-  planner (adaptive execution picks broadcast or a skew-split shuffle join);
+* leave the join strategy to the planner: it broadcasts the small sellers
+  dimension and picks broadcast or a skew-split shuffle join for products;
 * pick per-group winners with ``min(struct(...))`` aggregates, which combine
   partially like any other aggregate, instead of window + self-join.
 """
@@ -21,10 +20,10 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators.joins import size_checked_broadcast
 from ..operators.sketches import approx_distinct_per_group
+from ..session import scratch_path
 from ..sources import files
-from ..sources.tables import SALES_SCHEMAS, describe_schemas, load, load_sales
+from ..sources.tables import SALES_SCHEMAS, describe_schemas, load, load_checked, load_sales
 
 SALES_COLUMNS = [f.name for f in SALES_SCHEMAS["product_sales"].fields]
 
@@ -69,7 +68,7 @@ def load_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     parts = []
     for name in ("product_sales", "products", "sellers"):
-        df = load(spark, data_dir, name)
+        df = load_checked(spark, data_dir, name)
         parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), "rows",
             F.lit(len(SALES_SCHEMAS[name].fields)).alias("columns")))
@@ -86,6 +85,96 @@ UNION ALL SELECT 'sellers', count(*), 3 FROM sellers
 """
 
 
+def table_count_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The three table sizes as labelled text lines, written to ``target``: (line_number, line)."""
+    counts = table_counts(spark, data_dir)
+    labels = (("Nombre de commandes", "num_orders"), ("Nombre de produits", "num_products"),
+              ("Nombre de vendeurs", "num_sellers"))
+    lines = F.array(*[F.concat(F.lit(f"{label}: "), F.col(name).cast("string")) for label, name in labels])
+    numbered = counts.select(F.posexplode(lines).alias("place", "line")).select(
+        (F.col("place") + 1).alias("line_number"), "line")
+    files.write_text(numbered.orderBy("line_number").coalesce(1), target or scratch_path(spark, "table-sizes"), "line")
+    return numbered.orderBy("line_number")
+
+
+TABLE_COUNT_LINES_SQL = """
+SELECT 1 AS line_number, 'Nombre de commandes: ' || count(*) AS line FROM product_sales
+UNION ALL SELECT 2, 'Nombre de produits: ' || count(*) FROM products
+UNION ALL SELECT 3, 'Nombre de vendeurs: ' || count(*) FROM sellers
+ORDER BY line_number
+"""
+
+
+def wide_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Every sale with its product, seller and revenue, from a table stored by date.
+
+    No sale is lost: columns of an unknown product or seller are null.
+    """
+    sales, products, sellers = load_sales(spark, data_dir)
+    wide = sales.join(products, "product_id", "left").join(sellers, "seller_id", "left").select(
+        *SALES_COLUMNS, "product_name", "price", "seller_name", "daily_target",
+        (F.col("price") * _qty()).alias("revenue"))
+    path = files.write_table(wide, target or scratch_path(spark, "sales-wide"), partition_by=("date",))
+    return spark.read.schema(wide.schema).parquet(path).select(*wide.columns)
+
+
+WIDE_TABLE_SQL = """
+SELECT s.*, p.product_name, p.price, e.seller_name, e.daily_target, p.price * s.num_pieces_sold AS revenue
+FROM product_sales s
+LEFT JOIN products p ON s.product_id = p.product_id
+LEFT JOIN sellers e ON s.seller_id = e.seller_id
+"""
+
+
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalogue product as A, B or C by its part in total revenue.
+
+    Products are ranked within bands of similar revenue, and each band starts from the total
+    of the bands above it, so no task ranks the whole catalogue. Products without revenue add
+    nothing to the running total and are spread over many bands.
+    """
+    sales, products, _ = load_sales(spark, data_dir)
+    sold = (sales.where(F.col("product_id").isNotNull() & _qty().isNotNull())
+            .groupBy("product_id").agg(F.sum(_qty()).alias("units")))
+    earned = products.join(sold, "product_id", "left").select(
+        "product_id", F.round(F.coalesce(F.col("price") * F.col("units"), F.lit(0.0)), 2).alias("revenue"))
+    size = F.floor(F.signum("revenue") * F.log2(1 + F.abs("revenue")) * 16)
+    banded = earned.select("*", size.alias("band"),
+                           F.when(F.col("revenue") == 0, F.pmod(F.xxhash64("product_id"), F.lit(1024)))
+                           .otherwise(0).alias("part"))
+    above = Window.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bands = (banded.groupBy("band").agg(F.sum("revenue").alias("held"))
+             .select("band", F.coalesce(F.sum("held").over(above), F.lit(0.0)).alias("above"),
+                     F.sum("held").over(whole).alias("total")))
+    ranked = Window.partitionBy("band", "part").orderBy(F.desc("revenue"), "product_id").rowsBetween(
+        Window.unboundedPreceding, 0)
+    banded = banded.withColumn("within", F.sum("revenue").over(ranked))
+    # A product without revenue stands below all others of its band that have some.
+    zero = F.when(F.col("revenue") == 0, F.col("positive")).otherwise(0.0)
+    positive = (banded.where(F.col("revenue") > 0).groupBy("band").agg(F.sum("revenue").alias("positive")))
+    placed = (banded.join(F.broadcast(bands), "band").join(F.broadcast(positive), "band", "left")
+              .withColumn("upto", F.col("above") + F.col("within") + F.coalesce(zero, F.lit(0.0))))
+    share = F.try_divide("upto", "total")
+    before = F.try_divide(F.col("upto") - F.col("revenue"), F.col("total"))
+    return placed.select("product_id", "revenue", share.alias("cumulative_share"),
+                         F.when(before < 0.8 - 1e-12, "A").when(before < 0.95 - 1e-12, "B").otherwise("C").alias("class"))
+
+
+PRODUCT_ABC_CLASSES_SQL = """
+WITH r AS (
+  SELECT p.product_id, round(coalesce(sum(p.price * s.num_pieces_sold), 0.0), 2) AS revenue
+  FROM products p LEFT JOIN product_sales s ON p.product_id = s.product_id GROUP BY p.product_id),
+c AS (
+  SELECT *, sum(revenue) OVER (ORDER BY revenue DESC, product_id ROWS UNBOUNDED PRECEDING) AS upto,
+         sum(revenue) OVER () AS total FROM r)
+SELECT product_id, revenue, CASE WHEN total <> 0 THEN upto / total END AS cumulative_share,
+       CASE WHEN total = 0 THEN 'C' WHEN (upto - revenue) / total < 0.8 - 1e-12 THEN 'A'
+            WHEN (upto - revenue) / total < 0.95 - 1e-12 THEN 'B' ELSE 'C' END AS class
+FROM c
+"""
+
+
 def describe_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns and types of the three sales tables as stored."""
     return describe_schemas(spark, data_dir)
@@ -167,10 +256,8 @@ FROM d GROUP BY order_id HAVING count(*) >= 2
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales rows whose product or seller does not match a dimension row."""
     sales, products, sellers = load_sales(spark, data_dir)
-    # Row-level join of the fact table: ship the product keys to every task while
-    # their count is within the broadcast bound, else a skew-split shuffle join.
-    pk = size_checked_broadcast(products.select("product_id", F.lit(True).alias("_known_product")))
-    sk = size_checked_broadcast(sellers.select("seller_id", F.lit(True).alias("_known_seller")))
+    pk = products.select("product_id", F.lit(True).alias("_known_product"))
+    sk = sellers.select("seller_id", F.lit(True).alias("_known_seller"))
     flagged = (sales.select("order_id", "product_id", "seller_id", "date", "num_pieces_sold")
                .join(pk, "product_id", "left").join(sk, "seller_id", "left")
                .select("order_id", "product_id", "seller_id", "date", "num_pieces_sold",
@@ -213,12 +300,10 @@ ORDER BY distinct_products_sold DESC, date ASC NULLS LAST
 """
 
 
-def daily_distinct_products_approx(spark: SparkSession, data_dir: str,
-                                   rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct products per date (HyperLogLog++, small days counted exactly)."""
+def daily_distinct_products_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct products per date."""
     sales = load(spark, data_dir, "product_sales").select("date", "product_id")
-    return approx_distinct_per_group(sales, ["date"], "product_id", "distinct_products_sold",
-                                     rsd=rsd)
+    return approx_distinct_per_group(sales, ["date"], "product_id", "distinct_products_sold")
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,7 +349,7 @@ def seller_daily_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     per_day = (sales.where(F.col("date").isNotNull() & F.col("seller_id").isNotNull())
                .groupBy("seller_id", "date")
                .agg(F.coalesce(F.sum(_qty()), F.lit(0)).alias("units")))
-    targets = size_checked_broadcast(sellers.select("seller_id", "daily_target"))
+    targets = sellers.select("seller_id", "daily_target")
     return per_day.join(targets, "seller_id").select(
         "seller_id", "date", "units", "daily_target",
         (F.try_divide(F.col("units"), F.nullif(F.col("daily_target"), F.lit(0)))
@@ -319,7 +404,7 @@ def best_seller_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     per_day = (sales.where(F.col("date").isNotNull() & F.col("seller_id").isNotNull())
                .groupBy("date", "seller_id")
                .agg(F.coalesce(F.sum(_qty()), F.lit(0)).alias("units")))
-    names = size_checked_broadcast(sellers.select("seller_id", "seller_name"))
+    names = sellers.select("seller_id", "seller_name")
     known = per_day.join(names, "seller_id")
     best = (known.groupBy("date")
             .agg(F.min(F.struct(F.negative("units").alias("k"), "seller_id", "seller_name",
@@ -370,8 +455,7 @@ def revenue_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000)
     exact rank.
     """
     sales, products, _ = load_sales(spark, data_dir)
-    prices = size_checked_broadcast(
-        products.where(F.col("price").isNotNull()).select("product_id", "price"))
+    prices = products.where(F.col("price").isNotNull()).select("product_id", "price")
     rows = (sales.where(F.col("product_id").isNotNull() & _qty().isNotNull())
             .select("product_id", "num_pieces_sold").join(prices, "product_id"))
     q = rows.agg(F.percentile_approx(F.col("price") * _qty(), [0.5, 0.99], accuracy).alias("q"))
@@ -436,7 +520,7 @@ FROM t LEFT JOIN products p ON t.product_id = p.product_id
 def seller_quota_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seller, mean of pieces / daily_target over its orders, in percent, 4 decimals."""
     sales, _, sellers = load_sales(spark, data_dir)
-    dim = size_checked_broadcast(sellers)
+    dim = sellers
     ratio = F.try_divide(_qty(), F.nullif(F.col("daily_target"), F.lit(0)))
     return (sales.select("seller_id", "num_pieces_sold").join(dim, "seller_id")
             .groupBy("seller_id", "seller_name")
@@ -463,7 +547,7 @@ def best_worst_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = (sales.where(F.col("product_id").isNotNull() & F.col("seller_id").isNotNull())
               .groupBy("product_id", "seller_id")
               .agg(F.sum(_qty()).alias("total")))
-    names = size_checked_broadcast(sellers.select("seller_id", "seller_name"))
+    names = sellers.select("seller_id", "seller_name")
     known = totals.join(names, "seller_id")
     t = F.col("total")
     ranked = known.groupBy("product_id").agg(
@@ -542,8 +626,8 @@ def daily_units_forecast(spark: SparkSession, data_dir: str, history_days: int =
                          horizon_days: int = 7) -> DataFrame:
     """Forecast units per product for the ``horizon_days`` after the last sale date.
 
-    For each product sold in the last ``history_days`` days, fit a least-squares
-    line to its daily units with days without sales counted as 0, and extend it;
+    For each product ever sold, fit a least-squares line to its daily units in the last
+    ``history_days`` days with days without sales counted as 0, and extend it;
     forecasts are clipped at 0. The zero days are never materialised: the fit
     needs only sum(units) and sum(day * units) per product, and the sums over
     the day index are closed-form.
@@ -557,9 +641,8 @@ def daily_units_forecast(spark: SparkSession, data_dir: str, history_days: int =
         return spark.createDataFrame([], _FORECAST_SCHEMA)
     start = end - _dt.timedelta(days=history_days - 1)
     x = F.datediff(F.col("date"), F.lit(start)).cast("double")
-    per_product = (known.where(F.col("date") >= F.lit(start))
-                   .select("product_id", x.alias("x"),
-                           F.coalesce(_qty(), F.lit(0)).cast("double").alias("y"))
+    units = F.when(F.col("date") >= F.lit(start), _qty())
+    per_product = (known.select("product_id", x.alias("x"), F.coalesce(units, F.lit(0)).cast("double").alias("y"))
                    .groupBy("product_id")
                    .agg(F.sum("y").alias("sy"), F.sum(F.col("x") * F.col("y")).alias("sxy")))
     n = float(history_days)

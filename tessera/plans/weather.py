@@ -14,8 +14,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import NUMBER_PATTERN, WS_CLASS_RE2, double_to_text, is_integer_text
-from ..operators.fence import spread
+from ..functions.text import NUMBER_PATTERN, WS_CLASS_RE2, double_to_text, is_integer_text, split_fields, strip_ws
+from ..operators.fence import materialize, spread
 from ..operators.ranking import prefix_max_before, previous_row
 from ..operators.sketches import approx_distinct_per_group
 from ..operators.weather_parse import (clean_readings, is_finite, lenient_readings,
@@ -74,8 +74,8 @@ def yearly_max_lines(yearly: DataFrame) -> DataFrame:
 
 
 def write_yearly_max(yearly: DataFrame, target: str) -> str:
-    """Write one ``year<TAB>max`` line per year (no header) to ``target``."""
-    return files.write_text(yearly_max_lines(yearly), target)
+    """Write one ``year<TAB>max`` line per year (no header) to ``target``, in year order."""
+    return files.write_text(yearly_max_lines(yearly.orderBy("year")), target)
 
 
 def read_yearly_max(spark: SparkSession, target: str) -> DataFrame:
@@ -83,7 +83,7 @@ def read_yearly_max(spark: SparkSession, target: str) -> DataFrame:
 
     A line without a tab or with a non-integer year fails the job.
     """
-    lines = files.read_text(spark, target).withColumnRenamed("value", "line")
+    lines = files.read_text_lines(spark, target).withColumnRenamed("value", "line")
     parts = F.split(F.col("line"), "\t", 2)
     year_text = F.get(parts, 0)
     temp_text = F.get(parts, 1)
@@ -101,7 +101,7 @@ def max_temp_tsv(spark: SparkSession, data_dir: str, target: str | None = None)
     """Yearly maxima written as tab-separated text files and read back typed."""
     target = target or scratch_path(spark, "yearly-max-tsv")
     write_yearly_max(max_temp_per_year(spark, data_dir), target)
-    return read_yearly_max(spark, target)
+    return read_yearly_max(spark, target).orderBy("year")
 
 
 def min_max_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def record_high_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Years whose maximum beats every earlier year's maximum (NaN years ignored)."""
     yearly = max_temp_per_year(spark, data_dir).where(~F.isnan("max_temperature"))
     scanned = prefix_max_before(yearly, [], "year", "max_temperature", "previous_record",
-                                bucket_width=64)
+                                unique=True, bucket_width=64)
     return scanned.where(F.col("previous_record").isNull()
                          | (F.col("max_temperature") > F.col("previous_record"))).select(
         "year", "max_temperature", "previous_record")
@@ -240,8 +240,7 @@ def quarantine_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_quarantine(malformed: DataFrame, target: str) -> int:
     """Write malformed lines to ``target`` and return how many were written."""
-    files.write_table(malformed, target)
-    return files.read_table(malformed.sparkSession, target).count()
+    return malformed.sparkSession.read.parquet(files.write_table(malformed, target)).count()
 
 
 def file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,7 +279,28 @@ def ingest_lines(spark: SparkSession, data_dir: str, target: str | None = None)
     """Land every line unchanged as UTF-8 text files, then read the landed files back."""
     target = target or scratch_path(spark, "weather-ingest")
     files.write_text(_stored_lines(spark, data_dir), target)
-    return files.read_text(spark, target)
+    return files.read_text_lines(spark, target)
+
+
+def read_pairs(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Replace text column ``value`` by the (key, value) of its tab-separated pair.
+
+    A line is kept if it has exactly two parts and the first is a 64-bit integer; all others
+    are skipped. The second part stays as it is.
+    """
+    parts = split_fields(F.col(value), "\t")
+    split = materialize(lines, {"_parts": parts}, keep=[c for c in lines.columns if c != value])
+    key = strip_ws(F.get("_parts", 0))
+    return split.where((F.size("_parts") == 2) & is_integer_text(key)).select(
+        *[c for c in split.columns if c != "_parts"], key.try_cast("bigint").alias("key"),
+        F.get("_parts", 1).alias("value"))
+
+
+def month_temperature_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month and temperature text of the raw lines, by way of tab-separated pair lines."""
+    fields = F.split("value", ":", -1)
+    line = F.when(F.size(fields) >= 4, F.concat(F.get(fields, 1), F.lit("\t"), F.get(fields, 3))).otherwise(F.col("value"))
+    return read_pairs(_stored_lines(spark, data_dir).select("line_id", line.alias("value")))
 
 
 # ---------------------------------------------------------------------------
@@ -334,12 +354,12 @@ def city_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"))
     agg = per_year.groupBy("city").agg(
         F.min(F.struct("lo", "year")).alias("mn"),
-        F.max(F.struct("hi", F.negative("year").alias("ny"))).alias("mx"),
+        F.min(F.struct(F.negative("hi").alias("below"), "year")).alias("mx"),
         F.sum("n").alias("readings"))
     return agg.select("city", F.col("mn.lo").alias("min_temperature"),
                       F.col("mn.year").alias("min_year"),
-                      F.col("mx.hi").alias("max_temperature"),
-                      F.negative(F.col("mx.ny")).alias("max_year"), "readings")
+                      F.negative("mx.below").alias("max_temperature"),
+                      F.col("mx.year").alias("max_year"), "readings")
 
 
 def city_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,22 +375,36 @@ def city_trend(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.when(F.col("spread"), F.col("intercept")).alias("intercept"))
 
 
-def distinct_cities_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct cities reporting each year (HyperLogLog++).
+def yearly_departure(spark: SparkSession, data_dir: str, first: int = 1961, last: int = 1990) -> DataFrame:
+    """How far each year was from the normal of ``first`` to ``last``, corrected for season and place.
 
-    The tolerance (5%, or 5 cities for counts up to 100) is met by the sketch
-    alone, so no exact recount pass is made.
+    A reading departs from the mean of its city and month over the normal years; a city's
+    departure in a year is the mean over its readings, a year's the plain mean over its cities.
+    Everything follows from sums per city, month and year, which are joined instead of readings.
     """
+    readings = _city_readings(_lines(spark, data_dir)).where(
+        F.col("month").between(1, 12) & is_finite(F.col("temperature")))
+    sums = readings.groupBy("city", "month", "year").agg(
+        F.sum("temperature").alias("total"), F.count(F.lit(1)).alias("n"))
+    normals = (sums.where(F.col("year").between(first, last)).groupBy("city", "month")
+               .agg((F.sum("total") / F.sum("n")).alias("normal")))
+    cities = (sums.join(normals, ["city", "month"]).groupBy("city", "year")
+              .agg(F.sum("n").alias("n"), (F.sum(F.col("total") - F.col("n") * F.col("normal")) / F.sum("n")).alias("mean")))
+    return cities.groupBy("year").agg(F.count(F.lit(1)).alias("cities"), F.sum("n").alias("readings"),
+                                      F.avg("mean").alias("departure"))
+
+
+def distinct_cities_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct cities reporting each year."""
     r = _city_readings(_lines(spark, data_dir)).select("year", "city")
-    return approx_distinct_per_group(r, ["year"], "city", "distinct_cities", rsd=rsd,
-                                     exact_below=0)
+    return approx_distinct_per_group(r, ["year"], "city", "distinct_cities")
 
 
 def city_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 7) -> DataFrame:
     """Group cities by the shape of their monthly mean temperature profile (k-means).
 
-    Each city with readings in all twelve months gets a 12-value profile of
-    monthly means, centred on its own annual mean and scaled by its own spread,
+    Each city gets a 12-value profile of monthly means, a month without readings
+    counting as the mean of its other months, centred on its own annual mean and scaled by its own spread,
     so cities group by the shape of the seasonal cycle rather than by how warm
     they are. Returns (city, cluster, annual_mean, seasonal_range).
 
@@ -384,10 +418,10 @@ def city_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 7)
     stats = city_monthly_stats(_lines(spark, data_dir))
     # At most 12 (month, mean) pairs per city: a bounded list.
     profiles = (stats.groupBy("city")
-                .agg(F.array_sort(F.collect_list(F.struct("month", "mean_temperature")))
-                     .alias("p"))
-                .where(F.size("p") == 12)
-                .select("city", F.transform("p", lambda e: e["mean_temperature"]).alias("m")))
+                .agg(F.map_from_entries(F.collect_list(F.struct("month", "mean_temperature"))).alias("p"),
+                     F.avg("mean_temperature").alias("usual"))
+                .select("city", F.transform(F.sequence(F.lit(1), F.lit(12)), lambda month: F.coalesce(
+                    F.try_element_at("p", month.cast("bigint")), F.col("usual"))).alias("m")))
     mean = F.aggregate("m", F.lit(0.0), lambda acc, x: acc + x) / F.lit(12.0)
     shaped = profiles.select("city", "m", mean.alias("annual_mean"))
     var = F.aggregate("m", F.lit(0.0), lambda acc, x: acc + (x - F.col("annual_mean"))

@@ -1,10 +1,12 @@
-"""Text, TSV and table outputs that become visible only after a complete write.
+"""Result folders: text and tables replaced as a whole, stream output kept by run and epoch.
 
-A target folder holds one subfolder per write (``v=<version>``) plus a commit
-log ``_commits``. A write first fills its own version folder through Spark's
-job commit, then appends one commit record; readers follow the newest commit.
-A failed or partial write is therefore never seen, the previous content stays
-readable until the new one is complete, and nothing is ever deleted.
+A plain result folder holds exactly one complete write. The next write fills a folder
+beside it and takes its place by renaming; the previous content is kept under a new
+name and never deleted.
+
+A stream writes every micro-batch to ``run=<id>/epoch=<n>``. The run id is the one that
+Spark keeps in the query's checkpoint, so a batch replayed after a failure overwrites
+itself, while a new checkpoint starts a new run and collides with nothing.
 """
 
 from __future__ import annotations
@@ -13,143 +15,76 @@ import json
 import posixpath
 import time
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-_COMMIT_SCHEMA = "version string, committed_at bigint, kind string, batch string, meta string"
-
-
-def _new_version() -> str:
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-
-def _commit_path(target: str, version: str, batch: str | None) -> str:
-    name = f"b-{batch}" if batch is not None else f"v-{version}"
-    return posixpath.join(target, "_commits", name)
 
+def _located(spark: SparkSession, path: str):
+    """The Hadoop path and its file system."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark._jsc.hadoopConfiguration())
 
-def _commit(spark: SparkSession, target: str, version: str, kind: str,
-            batch: str | None = None, meta: str | None = None) -> None:
-    record = spark.createDataFrame([(version, time.time_ns(), kind, batch, meta)],
-                                   _COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("append").json(_commit_path(target, version, batch))
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path``; none if it does not exist."""
+    place, system = _located(spark, path)
+    if not system.exists(place):
+        return []
+    return sorted(found.getPath().getName() for found in system.listStatus(place) if found.isDirectory())
 
-def _read_commits(spark: SparkSession, path: str) -> list:
-    try:
-        return (spark.read.option("recursiveFileLookup", "true").schema(_COMMIT_SCHEMA)
-                .json(path).orderBy("version").collect())
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return []
-        raise
 
+def _rename(spark: SparkSession, path: str, name: str) -> None:
+    place, system = _located(spark, path)
+    if not system.rename(place, _located(spark, name)[0]):
+        raise OSError(f"could not rename {path} to {name}")
 
-def commits(spark: SparkSession, target: str) -> list:
-    """All commit records of ``target`` (one small row per write), oldest first."""
-    return _read_commits(spark, posixpath.join(target, "_commits"))
 
+def _replace(df: DataFrame, target: str, write: Callable[[DataFrameWriter, str], None]) -> str:
+    spark, target = df.sparkSession, target.rstrip("/")
+    staged = f"{target}.new-{uuid.uuid4().hex}"
+    write(df.write, staged)
+    place, system = _located(spark, target)
+    if system.exists(place):
+        _rename(spark, target, f"{target}.replaced-{time.time_ns()}")
+    _rename(spark, staged, target)
+    return target
 
-def is_committed(spark: SparkSession, target: str, batch: str) -> bool:
-    """Whether batch ``batch`` of ``target`` is committed (reads that batch's record only)."""
-    return bool(_read_commits(spark, _commit_path(target, "", batch)))
 
-
-def current_version(spark: SparkSession, target: str) -> str | None:
-    """The newest committed version of ``target``; None if nothing was committed."""
-    rows = commits(spark, target)
-    return rows[-1]["version"] if rows else None
+def write_text(df: DataFrame, target: str, column: str = "value") -> str:
+    """Make ``target`` hold one text line per row (UTF-8, ``\\n`` line ends); returns it."""
+    return _replace(df.select(F.col(column).alias("value")), target,
+                    lambda writer, path: writer.option("lineSep", "\n").text(path))
 
 
-def append_batch(df: DataFrame, target: str, batch: str, fmt: str = "parquet",
-                 meta: str | None = None) -> bool:
-    """Add ``df`` to ``target`` as batch ``batch``, at most once.
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files in a folder or matching a glob, one ``value`` row per ``\\n``-ended line.
 
-    A batch that is already committed is skipped (returns False), so replaying
-    a micro-batch after a failure never adds its rows twice.
-    """
-    spark = df.sparkSession
-    if is_committed(spark, target, batch):
-        return False
-    version = _new_version()
-    df.write.format(fmt).save(_version_path(target, version))
-    _commit(spark, target, version, fmt, batch, meta)
-    return True
-
-
-def write_compaction(df: DataFrame, target: str, through: str) -> str:
-    """Commit ``df`` as a base replacing every batch up to and including ``through``."""
-    version = _new_version()
-    df.write.parquet(_version_path(target, version))
-    _commit(df.sparkSession, target, version, "compact", None, json.dumps({"through": through}))
-    return version
-
-
-def read_batches(spark: SparkSession, target: str, schema=None,
-                 fmt: str = "parquet") -> DataFrame | None:
-    """Union of the committed batches of ``target`` (the first commit of each batch).
-
-    If the batches were compacted, the newest base replaces every batch it
-    covers. With nothing committed, returns an empty DataFrame of ``schema``, or
-    None when no schema is given.
+    Only line feeds end lines, so a carriage return or other control character
+    inside a line is kept as data.
     """
-    rows = commits(spark, target)
-    bases = [r for r in rows if r["kind"] == "compact"]
-    through = json.loads(bases[-1]["meta"])["through"] if bases else None
-    first: dict[str, str] = {}
-    for r in rows:
-        b = r["batch"]
-        if b is not None and b not in first and (through is None or b > through):
-            first[b] = r["version"]
-    paths = ([_version_path(target, bases[-1]["version"])] if bases else []) + [
-        _version_path(target, v) for v in first.values()]
-    if not paths:
-        return spark.createDataFrame([], schema) if schema is not None else None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.format(fmt).load(paths)
-
-
-def _version_path(target: str, version: str) -> str:
-    return posixpath.join(target, f"v={version}")
-
-
-def write_text(df: DataFrame, target: str, column: str = "value") -> str:
-    """Write one text line per row (UTF-8, ``\\n`` line ends); returns the version."""
-    version = _new_version()
-    df.select(F.col(column).alias("value")).write.option("lineSep", "\n").text(
-        _version_path(target, version))
-    _commit(df.sparkSession, target, version, "text")
-    return version
+    return spark.read.option("lineSep", "\n").text(path)
 
 
-def read_text(spark: SparkSession, target: str) -> DataFrame:
-    """The current content of a folder written by ``write_text``, one row per line."""
-    version = current_version(spark, target)
-    if version is None:
-        raise FileNotFoundError(f"no committed content in {target}")
-    return spark.read.option("lineSep", "\n").text(_version_path(target, version))
+def write_table(df: DataFrame, target: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Make ``target`` a Parquet table of ``df``; returns it."""
+    return _replace(df, target, lambda writer, path: writer.partitionBy(*partition_by).parquet(path))
 
 
-def write_table(df: DataFrame, target: str, fmt: str = "parquet") -> str:
-    """Write a typed table (Parquet by default); returns the version."""
-    version = _new_version()
-    df.write.format(fmt).save(_version_path(target, version))
-    _commit(df.sparkSession, target, version, fmt)
-    return version
+def run_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a streaming query keeps in its checkpoint over all restarts."""
+    return json.loads(spark.read.text(posixpath.join(checkpoint, "metadata")).first().value)["id"]
 
 
-def read_table(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
-    version = current_version(spark, target)
-    if version is None:
-        raise FileNotFoundError(f"no committed content in {target}")
-    return spark.read.format(fmt).load(_version_path(target, version))
+def write_epoch(df: DataFrame, target: str, run: str, epoch: int) -> None:
+    """Store one micro-batch; storing the same epoch of the same run again replaces it."""
+    df.write.mode("overwrite").parquet(posixpath.join(target, f"run={run}", f"epoch={epoch}"))
 
 
-def read_text_lines(spark: SparkSession, glob: str) -> DataFrame:
-    """Raw text files matching a folder or glob, one ``value`` row per ``\\n``-ended line.
-
-    Only line feeds end lines, so a carriage return or other control character
-    inside a line is kept as data.
-    """
-    return spark.read.option("lineSep", "\n").text(glob)
+def read_epochs(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """All rows of all runs with the columns of ``schema`` and their ``epoch``; empty if nothing was stored."""
+    full = f"{schema}, run string, epoch bigint"
+    if not folder_names(spark, target):
+        return spark.createDataFrame([], full).drop("run")
+    return spark.read.schema(full).parquet(target).drop("run")

@@ -3,18 +3,15 @@
 Records have Kafka's columns ``topic, partition, offset, timestamp, key, value``.
 With ``bootstrap_servers`` set, reads and writes go through Spark's Kafka
 connector (acks from all replicas, a failed send fails the batch so it can be
-replayed). Without it, a log is a folder of Parquet batches: publishing assigns
-each record a partition (equal non-null keys share one) and the next offset of
-that partition, and commits the batch once.
+replayed). Without it, a log is a folder of Parquet files.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import files
@@ -55,96 +52,51 @@ def stream_glob(path: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-# End offsets per partition of the file logs this process writes to. A log has a
-# single writer, so after its first publish the ends are known without reading
-# every commit record again.
-_KNOWN_ENDS: dict[str, dict[int, int]] = {}
+_STORED = "partition int, offset bigint, timestamp timestamp, key binary, value binary"
 
 
-def _ends(spark: SparkSession, log: MessageLog) -> dict[int, int]:
-    known = _KNOWN_ENDS.get(log._root())
-    if known is not None:
-        return dict(known)
-    rows = files.commits(spark, log._root())
-    ends = {}
-    for r in rows:
-        if r["meta"]:
-            for p, e in json.loads(r["meta"]).items():
-                ends[int(p)] = max(ends.get(int(p), 0), int(e))
-    return ends
+def publish(messages: DataFrame, log: MessageLog) -> None:
+    """Append (key, value) rows to ``log`` as records with a partition and an offset.
 
-
-def tag_positions(records: DataFrame, partitions: int) -> DataFrame:
-    """Choose each row's log partition and remember its writing task and order.
-
-    Partition: a hash of the key for non-null keys, the writing task for null keys.
-    The tags are nondeterministic expressions, so persist the result before
-    ``number_positions`` reads it twice.
-    """
-    return records.select(
-        "key", "value",
-        F.when(F.col("key").isNull(), F.pmod(F.spark_partition_id(), F.lit(partitions)))
-        .otherwise(F.pmod(F.xxhash64("key"), F.lit(partitions))).cast("int").alias("partition"),
-        F.spark_partition_id().alias("_task"),
-        F.monotonically_increasing_id().alias("_seq"))
-
-
-def number_positions(tagged: DataFrame, base: dict[int, int]) -> tuple[DataFrame, dict[int, int]]:
-    """Give each tagged row the next contiguous offset of its partition.
-
-    Offsets are numbered per (partition, writing task) and shifted by a running
-    total over tasks. The totals table has one row per (partition, task), a size
-    bounded by the job's layout rather than its data, so it is computed once,
-    turned into start offsets on the driver and broadcast. Returns the numbered
-    rows and the new end offset of every partition.
-    """
-    counts = sorted((r["partition"], r["_task"], r["_n"]) for r in
-                    tagged.groupBy("partition", "_task").agg(F.count(F.lit(1)).alias("_n"))
-                    .collect())
-    ends = dict(base)
-    starts = []
-    for partition, task, n in counts:
-        begin = ends.get(partition, 0)
-        starts.append((partition, task, begin))
-        ends[partition] = begin + n
-    start_df = tagged.sparkSession.createDataFrame(
-        starts, "partition int, _task int, _start bigint")
-    in_task = Window.partitionBy("partition", "_task").orderBy("_seq")
-    numbered = tagged.withColumn("_rn", F.row_number().over(in_task) - 1)
-    placed = numbered.join(F.broadcast(start_df), ["partition", "_task"]).select(
-        "key", "value", "partition", (F.col("_start") + F.col("_rn")).alias("offset"))
-    return placed, ends
-
-
-def publish(messages: DataFrame, log: MessageLog, batch: str | None = None) -> None:
-    """Append (key, value) rows to ``log``; ``batch`` makes a file-log append idempotent.
-
-    Keys and values may be binary or string (strings are written as UTF-8).
+    Keys and values may be binary or string (strings are written as UTF-8). In a file-backed
+    log, records with equal non-null keys share a partition, and offsets start above the highest
+    one stored there and rise with gaps. Such a log has one publisher at a time.
     """
     kv = messages.select(_as_binary("key"), _as_binary("value"))
     if log.is_kafka:
-        (kv.write.format("kafka")
-         .option("kafka.bootstrap.servers", log.bootstrap_servers)
-         .option("topic", log.topic)
-         .options(**{**KAFKA_WRITE_DEFAULTS, **log.options})
-         .save())
-        return
+        return _send(kv, log)
     spark = messages.sparkSession
-    root = log._root()
-    batch = batch or f"publish-{uuid.uuid4().hex}"
-    if files.is_committed(spark, root, batch):
-        return
-    base = _ends(spark, log)
-    tagged = tag_positions(kv, log.partitions).persist()
-    try:
-        placed, ends = number_positions(tagged, base)
-        records = placed.select(F.lit(log.topic).alias("topic"), "partition", "offset",
-                                F.current_timestamp().alias("timestamp"), "key", "value")
-        if files.append_batch(records, root, batch,
-                              meta=json.dumps({str(p): e for p, e in ends.items()})):
-            _KNOWN_ENDS[root] = ends
-    finally:
-        tagged.unpersist()
+    # One row per log partition.
+    last = (read(spark, log).where(F.col("offset").isNotNull()).groupBy("partition")
+            .agg(F.max("offset").alias("_last")))
+    order = F.monotonically_increasing_id()
+    placed = kv.select("key", "value", order.alias("_order")).withColumn(
+        "partition", F.pmod(F.coalesce(F.xxhash64("key"), F.lit(0))
+                            + F.when(F.col("key").isNull(), F.col("_order")).otherwise(0),
+                            F.lit(log.partitions)).cast("int"))
+    records = placed.join(F.broadcast(last), "partition", "left").select(
+        "partition", (F.coalesce(F.col("_last") + 1, F.lit(0)) + F.col("_order")).alias("offset"),
+        F.current_timestamp().alias("timestamp"), "key", "value")
+    files.write_epoch(records, log._root(), f"publish-{uuid.uuid4().hex}", 0)
+
+
+def publish_epoch(messages: DataFrame, log: MessageLog, run: str, epoch: int) -> None:
+    """Append one micro-batch of a stream; in a file-backed log a replayed epoch replaces itself.
+
+    File-backed records of a stream have a key and a value but no partition and offset.
+    """
+    kv = messages.select(_as_binary("key"), _as_binary("value"))
+    if log.is_kafka:
+        return _send(kv, log)
+    files.write_epoch(kv, log._root(), run, epoch)
+
+
+def _send(kv: DataFrame, log: MessageLog) -> None:
+    (kv.write.format("kafka")
+     .option("kafka.bootstrap.servers", log.bootstrap_servers)
+     .option("topic", log.topic)
+     .options(**{**KAFKA_WRITE_DEFAULTS, **log.options})
+     .save())
 
 
 def _as_binary(name: str):
@@ -160,7 +112,8 @@ def read(spark: SparkSession, log: MessageLog) -> DataFrame:
                 .option("startingOffsets", "earliest").option("endingOffsets", "latest")
                 .options(**log.options).load()
                 .select("topic", "partition", "offset", "timestamp", "key", "value"))
-    return files.read_batches(spark, log._root(), MESSAGE_LOG_SCHEMA)
+    return files.read_epochs(spark, log._root(), _STORED).select(
+        F.lit(log.topic).alias("topic"), "partition", "offset", "timestamp", "key", "value")
 
 
 def read_stream(spark: SparkSession, source: MessageLog | str, starting: str = "earliest",

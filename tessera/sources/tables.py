@@ -9,6 +9,8 @@ pushdown still reach the Parquet scan.
 from __future__ import annotations
 
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,7 +75,7 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def conform(df: DataFrame, declared: T.StructType, table: str) -> DataFrame:
-    """Select the declared columns, widening narrower integers; fail on anything else."""
+    """Select the declared columns, widening narrower numbers; fail on anything else."""
     stored = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for f in declared.fields:
@@ -96,6 +98,8 @@ def conform(df: DataFrame, declared: T.StructType, table: str) -> DataFrame:
 def _widens(have: T.DataType, want: T.DataType) -> bool:
     hw = _INTEGER_WIDTH.get(type(have))
     ww = _INTEGER_WIDTH.get(type(want))
+    if isinstance(have, T.FloatType) and isinstance(want, T.DoubleType):
+        return True
     return hw is not None and ww is not None and hw <= ww
 
 
@@ -106,6 +110,23 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(df, declared, name) if declared is not None else df
 
 
+def load_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A declared table whose every file has been checked against its declared schema.
+
+    Spark takes a table's schema from one of its files; a column that another file lacks would
+    read as nulls. Here each file's footer is looked at, and files that are stored alike are read
+    together.
+    """
+    paths = read_raw(spark, data_dir, name).inputFiles()
+    with ThreadPoolExecutor(16) as pool:
+        schemas = list(pool.map(lambda path: spark.read.parquet(path).schema, paths))
+    alike: dict[str, list[str]] = {}
+    for path, schema in zip(paths, schemas):
+        alike.setdefault(schema.json(), []).append(path)
+    parts = [conform(spark.read.parquet(*group), DECLARED_SCHEMAS[name], name) for group in alike.values()]
+    return reduce(DataFrame.unionByName, parts) if parts else load(spark, data_dir, name)
+
+
 def load_sales(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(product_sales, products, sellers) under their declared schemas."""
     return tuple(load(spark, data_dir, n) for n in ("product_sales", "products", "sellers"))

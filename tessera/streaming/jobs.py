@@ -13,7 +13,7 @@ RocksDB state store on a cluster).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -68,9 +68,10 @@ def start_top_words(spark: SparkSession, source, output: mlog.MessageLog, checkp
         batch = spread(batch).persist()
         try:
             results = transform(batch, k)
-            mlog.publish(to_wire(results), output, batch=f"epoch-{epoch:012d}")
+            run = files.run_id(spark, checkpoint)
+            mlog.publish_epoch(to_wire(results), output, run, epoch)
             if rejects:
-                files.append_batch(invalid_records(batch), rejects, f"epoch-{epoch:012d}")
+                files.write_epoch(invalid_records(batch), rejects, run, epoch)
             if preview_rows:
                 results.show(preview_rows, truncate=False)
         finally:
@@ -100,7 +101,7 @@ def start_weather_max(spark: SparkSession, source: str, result: str, checkpoint:
         lines = reader.schema(WEATHER_LINES_SCHEMA).parquet(source)
     yearly = lenient_readings(lines.select("value")).groupBy("year").agg(
         nan_aware_max(F.col("temperature")).alias("max_temperature"))
-    return _start(yearly, UpdateLog(result), checkpoint, trigger, None)
+    return _start(yearly, UpdateLog(result, checkpoint), checkpoint, trigger, None)
 
 
 def read_weather_max(spark: SparkSession, result: str) -> DataFrame:
@@ -112,21 +113,20 @@ def start_sales_daily_distinct(spark: SparkSession, source: str, result: str, ch
                                max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep distinct products per sale date current as sales files land.
 
-    Distinct (date, product) pairs are kept once in the deduplication state, so
-    the count per date is an ordinary running count; late rows of any date are
-    simply more pairs.
+    The running state is the number of rows per (date, product), which is summed up before
+    the shuffle, so a product with very many sales weighs no more than another. Reading the
+    result counts the pairs; late rows of any date only raise a count or add a pair.
     """
     reader = spark.readStream.schema(SALES_SCHEMAS["product_sales"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    sales = reader.parquet(source)
-    counts = (sales.select("date", "product_id").dropDuplicates(["date", "product_id"])
-              .groupBy("date").agg(F.count("product_id").alias("distinct_products_sold")))
-    return _start(counts, UpdateLog(result), checkpoint, trigger, None)
+    pairs = reader.parquet(source).groupBy("date", "product_id").agg(F.count(F.lit(1)).alias("orders"))
+    return _start(pairs, UpdateLog(result, checkpoint), checkpoint, trigger, None)
 
 
 def read_sales_daily_distinct(spark: SparkSession, result: str) -> DataFrame:
-    return read_latest(spark, result, ["date"], "date date, distinct_products_sold bigint")
+    pairs = read_latest(spark, result, ["date", "product_id"], "date date, product_id bigint, orders bigint")
+    return pairs.groupBy("date").agg(F.count("product_id").alias("distinct_products_sold"))
 
 
 def _word_counts_per_record(records: DataFrame, with_marker: bool) -> DataFrame:
@@ -154,7 +154,7 @@ def start_global_word_counts(spark: SparkSession, source, result: str, checkpoin
     words = _word_counts_per_record(records, with_marker=False)
     counts = words.groupBy("word").agg(F.sum("count").alias("occurrences"),
                                        F.count(F.lit(1)).alias("messages"))
-    return _start(counts, UpdateLog(result), checkpoint, trigger, None)
+    return _start(counts, UpdateLog(result, checkpoint), checkpoint, trigger, None)
 
 
 def read_global_word_counts(spark: SparkSession, result: str) -> DataFrame:
@@ -168,7 +168,7 @@ def start_top_words_per_key(spark: SparkSession, source, result: str, checkpoint
     records = mlog.read_stream(spark, source, max_per_trigger=max_per_trigger)
     words = _word_counts_per_record(records, with_marker=True)
     counts = words.groupBy("key", "word").agg(F.sum("count").alias("n"))
-    return _start(counts, UpdateLog(result), checkpoint, trigger, None)
+    return _start(counts, UpdateLog(result, checkpoint), checkpoint, trigger, None)
 
 
 def read_top_words_per_key(spark: SparkSession, result: str, k: int = 3) -> DataFrame:
@@ -205,7 +205,7 @@ def start_key_volume_hourly(spark: SparkSession, source, result: str, checkpoint
         F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("value_bytes"))
     flat = hourly.select("key", F.col("w.start").alias("window_start"),
                          F.col("w.end").alias("window_end"), "messages", "words", "value_bytes")
-    return _start(flat, UpdateLog(result), checkpoint, trigger, None)
+    return _start(flat, UpdateLog(result, checkpoint), checkpoint, trigger, None)
 
 
 def read_key_volume_hourly(spark: SparkSession, result: str) -> DataFrame:
@@ -214,6 +214,40 @@ def read_key_volume_hourly(spark: SparkSession, result: str) -> DataFrame:
                        "messages bigint, words bigint, value_bytes bigint")
 
 
+_SESSION_MINUTES = ("key string, minute timestamp, first timestamp, last timestamp, "
+                    "messages bigint, words bigint")
+
+
+def start_key_minutes(spark: SparkSession, source, result: str, checkpoint: str,
+                      trigger: str | None = DEFAULT_TRIGGER,
+                      max_per_trigger: int | None = None) -> StreamingQuery:
+    """Messages, words and time range per (key, minute), the state that sessions are read from."""
+    records = mlog.read_stream(spark, source, max_per_trigger=max_per_trigger)
+    v = valid_records(records).select(
+        default_key(F.col("key_text"), WHITESPACE_DEFAULT_KEY).alias("key"), "timestamp",
+        F.size(tokenize_whitespace(F.col("value_text"))).alias("words"))
+    minutes = v.groupBy("key", F.date_trunc("minute", "timestamp").alias("minute")).agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"),
+        F.count(F.lit(1)).alias("messages"), F.sum("words").cast("bigint").alias("words"))
+    return _start(minutes, UpdateLog(result, checkpoint), checkpoint, trigger, None)
+
+
+def read_key_sessions(spark: SparkSession, result: str, gap: str = "10 minutes") -> DataFrame:
+    """Bursts of activity per key, more than ``gap`` apart.
+
+    Sessions are put together when read, from at most one row per key and minute, so a late
+    record joins or starts sessions just as if it had come in time.
+    """
+    minutes = read_latest(spark, result, ["key", "minute"], _SESSION_MINUTES)
+    by_key = Window.partitionBy("key").orderBy("minute")
+    quiet = F.col("first") > F.lag("last").over(by_key) + F.expr(f"interval {gap}")
+    numbered = minutes.withColumn("starts", F.coalesce(quiet, F.lit(True)).cast("int")).withColumn(
+        "session", F.sum("starts").over(by_key))
+    return numbered.groupBy("key", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"),
+        F.sum("messages").alias("messages"), F.sum("words").alias("words")).drop("session")
+
+
 # ---------------------------------------------------------------------------
 # Deduplication
 

@@ -80,6 +80,13 @@ def messages_key_volume_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_key_volume_hourly(spark, result)
 
 
+def messages_key_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    result, ckpt = _folders(spark, "key-sessions-stream")
+    run_until_done(jobs.start_key_minutes(
+        spark, table_path(data_dir, "inbound_messages"), result, ckpt, trigger="available_now"))
+    return jobs.read_key_sessions(spark, result)
+
+
 def messages_dedup_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
     result, ckpt = _folders(spark, "dedup-stream")
     run_until_done(jobs.start_dedup_redelivered(
@@ -101,3 +108,13 @@ SELECT k AS key, date_trunc('hour', timestamp) AS window_start,
        CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS value_bytes
 FROM r GROUP BY ALL
 """
+
+KEY_SESSIONS_SQL = VALID_RECORD_WORDS_SQL + """
+, g AS (SELECT k, timestamp, len(words) AS n,
+               coalesce(timestamp > lag(timestamp) OVER (PARTITION BY k ORDER BY timestamp) + INTERVAL 10 MINUTE,
+                        true) AS starts FROM r),
+s AS (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY k ORDER BY timestamp) AS session FROM g)
+SELECT k AS key, min(timestamp) AS session_start, max(timestamp) AS session_end, count(*) AS messages,
+       CAST(sum(n) AS BIGINT) AS words
+FROM s GROUP BY k, session
+"""

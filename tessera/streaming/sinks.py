@@ -1,15 +1,15 @@
 """Restartable sinks and lifecycle helpers for Structured Streaming queries.
 
 Update-mode aggregations (running maxima, counts) emit, per micro-batch, the new
-value of every key that changed. ``UpdateLog`` appends each micro-batch at most
-once (keyed by its epoch, so a batch replayed after a failure is skipped), and
-``read_latest`` folds the log to the newest value per key. Together with the
-query checkpoint this gives an exactly-once, durable result table without
-rewriting earlier output.
+value of every key that changed. ``UpdateLog`` stores each micro-batch under its
+epoch, so a batch replayed after a failure replaces itself, and ``read_latest``
+folds the log to the newest value per key. Together with the query checkpoint
+this gives an exactly-once, durable result table without rewriting earlier output.
 """
 
 from __future__ import annotations
 
+import posixpath
 import time
 from collections.abc import Sequence
 
@@ -19,9 +19,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..sources import files
 
-EPOCH_COL = "_epoch"
-
-
 def trigger_options(trigger: str | None) -> dict:
     """``'available_now'`` processes what is there and stops; otherwise an interval."""
     if trigger in (None, "available_now"):
@@ -30,49 +27,59 @@ def trigger_options(trigger: str | None) -> dict:
 
 
 class UpdateLog:
-    """foreachBatch target that appends each epoch's updated rows once."""
+    """foreachBatch target that stores each epoch's updated rows once.
+
+    The totals in a result folder belong to one checkpoint. A query with another one
+    would start them from zero, so it is refused.
+    """
 
-    def __init__(self, target: str):
-        self.target = target
+    def __init__(self, target: str, checkpoint: str):
+        self.target = posixpath.join(target, "updates")
+        self.checkpoint = checkpoint
+        self.run: str | None = None
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        files.append_batch(batch.withColumn(EPOCH_COL, F.lit(epoch).cast("bigint")),
-                           self.target, f"epoch-{epoch:012d}")
+        spark = batch.sparkSession
+        if self.run is None:
+            run = files.run_id(spark, self.checkpoint)
+            if set(files.folder_names(spark, self.target)) - {f"run={run}"}:
+                raise ValueError(f"{self.target} holds running totals of another checkpoint than "
+                                 f"{self.checkpoint}: go on from that one or choose a new result folder")
+            self.run = run
+        files.write_epoch(batch, self.target, self.run, epoch)
+
+
+def _bases(spark: SparkSession, target: str) -> tuple[str, int]:
+    """The newest compacted base and the last epoch it covers; -1 without one."""
+    folder = posixpath.join(target, "bases")
+    through = max((int(name.removeprefix("through=")) for name in files.folder_names(spark, folder)), default=-1)
+    return posixpath.join(folder, f"through={through}"), through
 
 
-def read_latest(spark: SparkSession, target: str, keys: Sequence[str],
-                schema: str | None = None) -> DataFrame:
+def read_latest(spark: SparkSession, target: str, keys: Sequence[str], schema: str) -> DataFrame:
     """The newest row per key from an ``UpdateLog`` (a grouped aggregate, no sort)."""
-    log = files.read_batches(spark, target)
-    if log is None:
-        if schema is None:
-            raise FileNotFoundError(f"no committed batches in {target}")
-        return spark.createDataFrame([], schema)
-    values = [c for c in log.columns if c not in keys and c != EPOCH_COL]
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(EPOCH_COL)).alias("_v"))
+    base, through = _bases(spark, target)
+    log = files.read_epochs(spark, posixpath.join(target, "updates"), schema).where(F.col("epoch") > through)
+    if through >= 0:
+        log = log.unionByName(spark.read.schema(schema).parquet(base).withColumn("epoch", F.lit(through)))
+    values = [c for c in log.columns if c not in keys and c != "epoch"]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("_v"))
     return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
 
 
-def compact(spark: SparkSession, target: str, keys: Sequence[str]) -> str | None:
-    """Fold an ``UpdateLog`` into one base of its latest rows; returns the last
-    batch covered (None if there was nothing to fold).
+def compact(spark: SparkSession, target: str, keys: Sequence[str], schema: str) -> int:
+    """Fold an ``UpdateLog`` into one base of its latest rows; returns the last epoch covered, or -1.
 
-    Safe while the stream keeps running: batches committed later are newer than
-    the base and still read after it.
+    Safe while the stream keeps running: later epochs are still read after the base, and one
+    stored meanwhile may be folded in as well, which changes no key's newest row. The
+    covered epochs are no longer read; deleting them is left to the folder's retention rules.
     """
-    covered = [r["batch"] for r in files.commits(spark, target) if r["batch"] is not None]
-    if not covered:
-        return None
-    through = max(covered)
-    # A batch committed while this runs may be folded in as well; it is read
-    # again after the base, which cannot change the newest row of any key.
-    log = files.read_batches(spark, target)
-    values = [c for c in log.columns if c not in keys and c != EPOCH_COL]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values, EPOCH_COL), F.col(EPOCH_COL))
-                                    .alias("_v"))
-    base = latest.select(*keys, *[F.col("_v")[c].alias(c) for c in [*values, EPOCH_COL]])
-    files.write_compaction(base, target, through)
+    through = (files.read_epochs(spark, posixpath.join(target, "updates"), schema)
+               .agg(F.max("epoch").alias("last")).first().last)
+    base, before = _bases(spark, target)
+    if through is None or through <= before:
+        return before
+    files.write_table(read_latest(spark, target, keys, schema), posixpath.join(target, "bases", f"through={through}"))
     return through
 
 

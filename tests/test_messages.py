@@ -232,25 +232,23 @@ def test_resent_records_across_time_buckets(spark, tmp_dir):
     assert got == want
 
 
-def test_publish_appends_and_skips_replayed_batch(spark, tmp_dir):
+def test_publishes_never_share_an_offset(spark, tmp_dir):
     from tessera.sources import log as mlog
     # Made-up keyed messages, including null and empty keys and values.
     rows = [(b"a", b"1"), (b"b", b"2"), (None, b"3"), (b"", None), (b"a", b"")] * 7
     df = spark.createDataFrame(rows, "key binary, value binary").repartition(3)
-    out = mlog.MessageLog(topic="t", path=f"{tmp_dir}/log", partitions=2)
-    mlog.publish(df, out, batch="b1")
-    mlog.publish(df, out, batch="b1")
-    mlog.publish(df, out, batch="b2")
-    back = mlog.read(spark, out).collect()
-    assert len(back) == 2 * len(rows)
-    by_part = {}
+    for spelling in ("log", "log/", "log"):
+        mlog.publish(df, mlog.MessageLog(topic="t", path=f"{tmp_dir}/{spelling}", partitions=2))
+    back = mlog.read(spark, mlog.MessageLog(topic="t", path=f"{tmp_dir}/log")).collect()
+    assert len(back) == len({(r.partition, r.offset) for r in back}) == 3 * len(rows)
+    places = {}
     for r in back:
-        by_part.setdefault(r.partition, []).append(r.offset)
-    for offs in by_part.values():
-        assert sorted(offs) == list(range(len(offs)))
+        if r.key is not None:
+            places.setdefault(bytes(r.key), set()).add(r.partition)
+    assert all(len(found) == 1 for found in places.values())
     assert Counter((None if r.key is None else bytes(r.key),
                     None if r.value is None else bytes(r.value)) for r in back) == \
-        Counter(rows * 2)
+        Counter(rows * 3)
 
 
 def test_heavy_hitters_match_sql(spark):

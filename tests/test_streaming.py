@@ -89,9 +89,7 @@ def test_weather_stream_restart_equals_batch(spark, tmp_dir):
 def test_weather_stream_from_text_files(spark, tmp_dir):
     d = data_dir("odd")
     W.ingest_lines(spark, d, target=f"{tmp_dir}/landed")
-    from tessera.sources.files import current_version
-    version = current_version(spark, f"{tmp_dir}/landed")
-    run_until_done(jobs.start_weather_max(spark, f"{tmp_dir}/landed/v={version}",
+    run_until_done(jobs.start_weather_max(spark, f"{tmp_dir}/landed",
                                           f"{tmp_dir}/r", f"{tmp_dir}/c", fmt="text",
                                           trigger="available_now"))
     got = {r.year: r.max_temperature for r in jobs.read_weather_max(spark, f"{tmp_dir}/r").collect()}
@@ -181,7 +179,6 @@ def test_file_source_rejects_latest_start(spark):
 
 
 def test_update_log_compaction_keeps_latest_values(spark, tmp_dir):
-    from tessera.sources import files
     from tessera.streaming.sinks import compact
     d = data_dir("odd")
     lines = load(spark, d, "weather_lines")
@@ -190,18 +187,19 @@ def test_update_log_compaction_keeps_latest_values(spark, tmp_dir):
     _copy_files(spark, shares[:2], inbox)
     run_until_done(jobs.start_weather_max(spark, inbox, result, ckpt, trigger="available_now",
                                           max_files_per_trigger=1))
-    assert compact(spark, result, ["year"]) is not None
+    schema = "year bigint, max_temperature double"
+    assert compact(spark, result, ["year"], schema) == 1
     _copy_files(spark, shares[2:], inbox)
     run_until_done(jobs.start_weather_max(spark, inbox, result, ckpt, trigger="available_now",
                                           max_files_per_trigger=1))
-    compact(spark, result, ["year"])
+    assert compact(spark, result, ["year"], schema) == 3
     run_until_done(jobs.start_weather_max(spark, inbox, result, ckpt, trigger="available_now"))
     got = {r.year: r.max_temperature for r in jobs.read_weather_max(spark, result).collect()}
     want = {r.year: r.max_temperature for r in W.max_temp_per_year(spark, d).collect()}
     assert set(got) == set(want)
     assert all(got[y] == v or (math.isnan(got[y]) and math.isnan(v)) for y, v in want.items())
     # After the last compaction only the base is read.
-    assert files.read_batches(spark, result).inputFiles()
+    assert all("bases" in f for f in jobs.read_weather_max(spark, result).inputFiles() if "epoch=" not in f)
 
 
 def test_top_words_stream_sets_aside_undecodable_records(spark, tmp_dir):
@@ -211,7 +209,10 @@ def test_top_words_stream_sets_aside_undecodable_records(spark, tmp_dir):
     run_until_done(jobs.start_top_words(spark, table_path(d, "inbound_messages"), out,
                                         f"{tmp_dir}/ckpt", rejects=f"{tmp_dir}/rejects",
                                         preview_rows=None, trigger="available_now"))
-    rejected = files.read_batches(spark, f"{tmp_dir}/rejects")
+    rejected = files.read_epochs(
+        spark, f"{tmp_dir}/rejects",
+        "partition int, offset bigint, timestamp timestamp, bad_key boolean, bad_value boolean, "
+        "key binary, value binary").drop("epoch")
     want = M.invalid_utf8(spark, d)
     assert rejected.count() == want.count() > 0
     assert rejected.exceptAll(want).count() == 0
@@ -240,5 +241,43 @@ def test_word_streams_match_sql(spark, which):
     from .conftest import assert_same_rows, duck_for, rows_of_duck, rows_of_spark
     d = data_dir(which)
     for fn, sql in ((reports.messages_global_word_counts, reports.GLOBAL_WORD_COUNTS_SQL),
-                    (reports.messages_key_volume_hourly, reports.KEY_VOLUME_HOURLY_SQL)):
+                    (reports.messages_key_volume_hourly, reports.KEY_VOLUME_HOURLY_SQL),
+                    (reports.messages_key_sessions, reports.KEY_SESSIONS_SQL)):
         assert_same_rows(rows_of_spark(fn(spark, d)), rows_of_duck(duck_for(d), sql))
+
+
+def test_new_checkpoint_publishes_again_and_replays_replace(spark, tmp_dir):
+    source = table_path(data_dir("odd"), "inbound_messages")
+    out = mlog.MessageLog(topic="output-event", path=f"{tmp_dir}/log")
+    counts = []
+    for checkpoint in ("first", "second", "second"):
+        run_until_done(jobs.start_top_words(spark, source, out, f"{tmp_dir}/{checkpoint}", preview_rows=None,
+                                            trigger="available_now"))
+        counts.append(mlog.read(spark, out).count())
+    assert counts == [counts[0], 2 * counts[0], 2 * counts[0]] and counts[0] > 0
+    rows = spark.createDataFrame([("k", "v")], "key string, value string")
+    replayed = mlog.MessageLog(topic="t", path=f"{tmp_dir}/replayed")
+    for _ in range(2):
+        mlog.publish_epoch(rows, replayed, "run", 0)
+    assert mlog.read(spark, replayed).count() == 1
+
+
+def test_running_totals_refuse_another_checkpoint(spark, tmp_dir):
+    source = mlog.stream_glob(table_path(data_dir("odd"), "weather_lines"))
+    run_until_done(jobs.start_weather_max(spark, source, f"{tmp_dir}/r", f"{tmp_dir}/a", trigger="available_now"))
+    with pytest.raises(Exception, match="another checkpoint"):
+        run_until_done(jobs.start_weather_max(spark, source, f"{tmp_dir}/r", f"{tmp_dir}/b",
+                                              trigger="available_now"))
+
+
+def test_preview_shows_ten_results_and_stop_finishes_the_batch(spark, tmp_dir, capsys):
+    from tessera.streaming.sinks import stop_gracefully
+    source = table_path(data_dir("odd"), "inbound_messages")
+    out = mlog.MessageLog(topic="output-event", path=f"{tmp_dir}/log")
+    query = jobs.start_top_words(spark, source, out, f"{tmp_dir}/ckpt", variant="space", trigger="1 second")
+    query.processAllAvailable()
+    stop_gracefully(query)
+    assert not query.isActive and query.exception() is None
+    assert mlog.read(spark, out).count() == load(spark, data_dir("odd"), "inbound_messages").count()
+    table = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+    assert "top_words" in table[0] and len(table) == 11

@@ -193,11 +193,11 @@ def test_city_clusters_separate_seasonal_shapes(spark, tmp_dir):
                 t = base + sign * 10 * math.cos((month - 7) / 12 * 2 * math.pi) + (year - 2000)
                 rows.append((i, "f", f"1 : {month} : {year} : {t:.1f} : City{c}"))
                 i += 1
-    rows.append((i, "f", "1 : 5 : 2000 : 3 : Partial"))  # not all months: left out
+    rows.append((i, "f", "1 : 5 : 2000 : 3 : Partial"))  # one month only: a flat profile
     spark.createDataFrame(rows, "line_id bigint, file_name string, value string") \
         .write.parquet(f"{tmp_dir}/weather_lines.parquet")
     got = {r.city: r.cluster for r in W.city_clusters(spark, tmp_dir, k=2).collect()}
-    assert set(got) == {f"City{c}" for c in range(6)}
+    assert set(got) == {f"City{c}" for c in range(6)} | {"Partial"}
     assert len({got["City0"], got["City1"], got["City2"]}) == 1
     assert len({got["City3"], got["City4"], got["City5"]}) == 1
     assert got["City0"] != got["City3"]
@@ -210,30 +210,29 @@ def test_write_steps(spark, tmp_dir):
     d = data_dir("odd")
     lines = load(spark, d, "weather_lines")
     W.write_clean_readings(lines, f"{tmp_dir}/readings", f"{tmp_dir}/rejected")
-    good = files.read_table(spark, f"{tmp_dir}/readings")
-    bad = files.read_table(spark, f"{tmp_dir}/rejected")
+    good = spark.read.parquet(f"{tmp_dir}/readings")
+    bad = spark.read.parquet(f"{tmp_dir}/rejected")
     assert good.count() == W.clean_readings_table(spark, d).count()
     assert good.count() + bad.count() == lines.count()
     assert good.schema.simpleString().startswith("struct<line_id:bigint,day:bigint,month:bigint")
     n = W.write_quarantine(W.quarantine_malformed(spark, d), f"{tmp_dir}/malformed")
     assert n == W.quarantine_malformed(spark, d).count()
     W.write_months_report(W.months_above_threshold(spark, d, 30), f"{tmp_dir}/report")
-    line = files.read_text(spark, f"{tmp_dir}/report").first().value
+    line = files.read_text_lines(spark, f"{tmp_dir}/report").first().value
     assert line.startswith(W.MONTHS_REPORT_LABEL + ": ")
     S.write_orphan_rows(spark, d, f"{tmp_dir}/orphans")
-    assert files.read_table(spark, f"{tmp_dir}/orphans").count() == S.orphan_rows(spark, d).count()
+    assert spark.read.parquet(f"{tmp_dir}/orphans").count() == S.orphan_rows(spark, d).count()
     S.write_distinct_rows(spark, d, f"{tmp_dir}/distinct")
-    copies = files.read_table(spark, f"{tmp_dir}/distinct").agg({"copies": "sum"}).first()[0]
+    copies = spark.read.parquet(f"{tmp_dir}/distinct").agg({"copies": "sum"}).first()[0]
     assert copies == S.table_counts(spark, d).first().num_orders
     M.write_invalid_quarantine(spark, d, f"{tmp_dir}/bad-utf8")
-    assert files.read_table(spark, f"{tmp_dir}/bad-utf8").count() == M.invalid_utf8(spark, d).count()
+    assert spark.read.parquet(f"{tmp_dir}/bad-utf8").count() == M.invalid_utf8(spark, d).count()
 
 
 def test_yearly_max_from_raw_text_glob(spark, tmp_dir):
-    from tessera.sources.files import current_version
     d = data_dir("odd")
     W.ingest_lines(spark, d, target=f"{tmp_dir}/landed")
-    folder = f"{tmp_dir}/landed/v={current_version(spark, f'{tmp_dir}/landed')}"
+    folder = f"{tmp_dir}/landed"
     got = {r.year: r.max_temperature
            for r in W.max_temp_per_year_from_text(spark, f"{folder}/part-*").collect()}
     want = {r.year: r.max_temperature for r in W.max_temp_per_year(spark, d).collect()}
