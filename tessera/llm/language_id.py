@@ -116,7 +116,7 @@ def predict_language(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
     prototypes. Equal cosines go to the first language by name.
     """
     names = sorted(prototypes)
-    matrix = np.array([prototypes[name] for name in names]).reshape(len(names), -1)
+    matrix = np.array([prototypes[name] for name in names]).reshape(len(names), DIMENSIONS)
 
     @F.arrow_udf("struct<lang:string, score:double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
