@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +53,7 @@ def serialise_model(pieces: list[bytes]) -> bytes:
 
 
 class _TokenIds(dict):
-    """Pre-token to its ids as int32 bytes; keeps a bounded number of them."""
+    """Pre-token to its ids as int32 bytes; remembers the first ones met, mostly the frequent ones."""
 
     def __init__(self, pieces: list[bytes]):
         self.encode = SentencePieceProcessor(model_proto=serialise_model(pieces)).encode
@@ -64,17 +65,22 @@ class _TokenIds(dict):
         ids = self.whole.get(raw)
         if ids is None:
             ids = np.array(self.encode(raw.decode("latin-1").translate(_CHARS)), np.int32).tobytes()
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        self[token] = ids
+        if len(self) < _REMEMBERED:
+            self[token] = ids
         return ids
 
 
+@lru_cache(maxsize=1)
+def _token_ids(pieces: tuple[bytes, ...]) -> _TokenIds:
+    """One encoder per worker process, so that what it remembers outlives a task."""
+    return _TokenIds(list(pieces))
+
+
 def encode(text: Column, pieces: list[bytes]) -> Column:
     """The token ids of the whole ``text`` as ``array<int>``; null and empty texts give no ids."""
     @F.arrow_udf("array<int>")
     def ids_of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split, ids_of = regex.compile(SPLIT).findall, _TokenIds(pieces)
+        split, ids_of = regex.compile(SPLIT).findall, _token_ids(tuple(pieces))
         for texts in batches:
             found = [b"".join(map(ids_of.__getitem__, split(t.as_py() or ""))) for t in texts]
             ends = np.cumsum([0, *(len(ids) // 4 for ids in found)])

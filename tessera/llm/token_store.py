@@ -16,8 +16,12 @@ never taken for a stored one.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain, islice
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +36,9 @@ from ..sources.tables import read_raw
 MAGIC = 0x31305849444E4B54
 TAIL = np.dtype([("shard", "<u8"), ("item", "<u8"), ("payload", "<u8"), ("docs", "<u8"), ("unkeyed", "<u8"),
                  ("keys", "<u8"), ("levels", "<u8"), ("magic", "<u8")])
-_REMEMBERED = 250_000
+_REMEMBERED = 600_000
+# ASCII signs but the apostrophe, with which the tokenizer splits off endings.
+_SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 def fingerprints(keys: np.ndarray) -> np.ndarray:
@@ -137,20 +143,63 @@ class Shard:
         return x.view(np.int64)
 
 
-class _WordIds(dict):
-    """Ids of a word (text without spaces or line feeds) as ``item``-byte integers; bounded."""
+class WordEncoder:
+    """Ids of texts, word by word (a word has no spaces or line feeds), as ``item``-byte integers.
 
-    def __init__(self, tokenizer: str, item: int):
-        self.tokenizer = Tokenizer.from_str(tokenizer)
+    The first words met, mostly the frequent ones, are remembered. The others are encoded
+    together, many in one text, and told apart by the vocabulary entries that end a word part.
+    """
+
+    def __init__(self, rules: str, item: int):
+        self.tokenizer = Tokenizer.from_str(rules)
         self.tokenizer.encode_special_tokens = True
-        self.kind = f"<u{item}"
+        self.kind, self.item = f"<u{item}", item
+        self.known: dict[str, bytes] = {"": b""}
+        self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        suffix = json.loads(rules)["model"].get("end_of_word_suffix") or "\0"
+        self.closes[[number for entry, number in self.tokenizer.get_vocab().items() if entry.endswith(suffix)]] = True
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.kind).tobytes()
-        self[word] = ids
-        return ids
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
+
+    @staticmethod
+    def _parts(word: str) -> int:
+        """In how many parts, letters and then signs, the tokenizer splits a plain word; 0 if unsure."""
+        letters = word.rstrip(_SIGNS)
+        plain = not letters or letters.lower().isalpha() and is_normalized("NFC", letters)
+        return (letters != "") + (letters != word) if plain else 0
+
+    def _encode_together(self, words: list[str]) -> dict[str, bytes]:
+        parts = [self._parts(word) for word in words]
+        plain = [word for word, count in zip(words, parts) if count]
+        ids = self._ids(" ".join(plain))
+        closing = np.flatnonzero(self.closes[ids])
+        counts = np.cumsum([count for count in parts if count])
+        if len(plain) and len(closing) == counts[-1]:
+            ends = ((closing[counts - 1] + 1) * self.item).tolist()
+            raw = ids.tobytes()
+            found = {word: raw[a:b] for word, a, b in zip(plain, [0, *ends], ends)}
+        else:
+            found = {}
+        return found | {word: self._ids(word).tobytes() for word in words if word not in found}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        new = [word for word in dict.fromkeys(chain.from_iterable(split)) if word not in self.known]
+        found = {}
+        for at in range(0, len(new), 1000):
+            found |= self._encode_together(new[at:at + 1000])
+        self.known |= found
+        rows = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        for word in islice(reversed(new), max(len(self.known) - _REMEMBERED, 0)):
+            del self.known[word]
+        return rows
+
+
+@lru_cache(maxsize=1)
+def _encoder(rules: str, item: int) -> WordEncoder:
+    """One encoder per worker process, so that its words outlive a task."""
+    return WordEncoder(rules, item)
 
 
 def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: str = "doc_id",
@@ -174,11 +223,13 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: s
     spread = columns.repartitionByRange(shards, "key") if shards else columns.repartitionByRange("key")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = _WordIds(rules, item).__getitem__
+        encoder = _encoder(rules, item)
         keys: list[int | None] = []
         lengths: list[int] = []
         for batch in batches:
-            rows = [b"".join(map(ids_of, (t.as_py() or "").replace("\n", " ").split(" "))) for t in batch.column("text")]
+            texts = batch.column("text")
+            rows = [row for at in range(0, len(texts), 500)
+                    for row in encoder.encode([t or "" for t in texts.slice(at, 500).to_pylist()])]
             keys += batch.column("key").to_pylist()
             lengths += [len(row) // item + 1 for row in rows]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], names=["value"])
