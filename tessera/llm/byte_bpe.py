@@ -27,7 +27,7 @@ from ..sources.tables import read_raw
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Byte b is written as the character U+0100 + b.
 _CHARS = "".join(map(chr, range(256, 512)))
-_REMEMBERED = 250_000
+_REMEMBERED = 150_000
 
 
 def read_ranks(path: str) -> list[bytes]:

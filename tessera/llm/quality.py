@@ -29,7 +29,7 @@ _USUAL_ENDS = _PLAIN + b"0Aa"
 LABELLERS = (("symbols", 0.08, 0.02), ("capitals", 0.35, 0.15), ("repeats", 0.2, 0.02),
              ("wordless", 0.15, 0.03), ("odd_endings", 0.3, 0.05), ("sameness", 0.85, 0.5), ("line_copies", 0.5, 0.2))
 SAMPLE_ROWS = 6000
-_REMEMBERED = 250_000
+_REMEMBERED = 150_000
 
 
 class _Shapes(dict):

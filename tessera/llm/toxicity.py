@@ -25,7 +25,7 @@ CATEGORY_WORDS = {
     "insult": ("clown", "idiot", "loser", "moron", "stupid"),
     "contempt": ("disgusting", "pathetic", "scum", "trash", "worthless"),
 }
-_REMEMBERED = 250_000
+_REMEMBERED = 150_000
 
 
 def word_slots(word: bytes) -> list[int]:
