@@ -126,13 +126,8 @@ def test_double_text_is_shortest_round_trip(spark):
     values = [-20.0, 31.5, 100.0, 1e7, 1.5e16, 1e-5, -2.5e-7, 0.1 + 0.2, 123456789.125,
               float("nan"), float("inf"), float("-inf"), 0.0]
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    for (x, text) in df.select("x", double_to_text(F.col("x"))).collect():
-        back = float(text)
-        assert (math.isnan(back) and math.isnan(x)) or back == x, (x, text)
-        if not math.isnan(x) and not math.isinf(x):
-            assert "e" not in text.lower() and "." in text
-            assert len(text.rstrip("0")) <= len(repr(x).rstrip("0")) + 25
-    assert dict(df.select("x", double_to_text(F.col("x"))).collect())[1e7] == "10000000.0"
+    for x, text in df.select("x", double_to_text(F.col("x"))).collect():
+        assert text == repr(x)
 
 
 def test_ingest_round_trip(spark, tmp_dir):
