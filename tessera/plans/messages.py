@@ -3,12 +3,12 @@
 Per-record work (UTF-8 checks, tokenizing, top words, JSON rendering) stays
 inside the row. Ordered questions within a log partition (late records, resent
 records) use bounded windows: fixed-width offset buckets for running maxima, and
-a time band per identical (key, value) for resends.
+single minutes per identical (key, value) for resends.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import WS_CLASS_RE2, strip_ws
@@ -157,45 +157,39 @@ def resent_records(spark: SparkSession, data_dir: str, within_minutes: int = 10)
     offset of the same partition, stamped within ``within_minutes``.
 
     The lowest offset inside the time band around a record is its original
-    exactly when it is lower than the record's own offset, so a range window
-    answers it without pairing records. To keep every window bounded even when
-    one message is repeated very often, windows are also cut by time: two grids
-    of buckets four bands wide, the second shifted by two bands. A record's band
-    always lies inside its bucket in one of the grids; every record is copied
-    into both grids and answered in that one. Only digests of key and value are
-    shuffled, and only those seen at two or more offsets come this far.
+    exactly when it is lower than the record's own offset. All minutes of the band
+    but the first and the last lie in it whole, so the lowest offset per minute
+    answers for them. In the two edge minutes a running minimum over the seconds
+    tells which records are near enough. A message repeated very often is thereby
+    split by minute. Only digests of key and value are shuffled, and only those seen
+    at two or more offsets get past the per-minute minimum.
     """
-    band = within_minutes * 60 * 1_000_000
-    width = 4 * band
-    t = F.col("t")
-
-    def bucket(grid: int) -> Column:
-        return F.floor((t + F.lit(grid * 2 * band)) / F.lit(width))
-
-    def fits(grid: int) -> Column:
-        start = bucket(grid) * F.lit(width) - F.lit(grid * 2 * band)
-        return (t - F.lit(band) >= start) & (t + F.lit(band) < start + F.lit(width))
-
+    minute = 60 * 1_000_000
+    band = within_minutes * minute
     same = ["partition", "digest_1", "digest_2"]
+    t = F.unix_micros("timestamp")
     r = (_records(spark, data_dir)
          .where(F.col("value").isNotNull() & (F.octet_length("value") > 0))
          .select("partition", F.xxhash64("key", "value").alias("digest_1"),
-                 F.xxhash64(F.lit(1), "value", "key").alias("digest_2"), "offset", F.unix_micros("timestamp").alias("t")))
-    repeated = r.groupBy(*same).agg(F.min("offset").alias("low"), F.max("offset").alias("high")).where("low < high")
-    r = r.join(repeated.select(*same), same, "left_semi")
-    r = r.withColumn("_answer", F.when(fits(0), 0).otherwise(1))
-    cells = r.select("*", F.explode(F.array(
-        *[F.struct(F.lit(g).alias("grid"), bucket(g).alias("bucket")) for g in (0, 1)]
-    )).alias("c")).select(*same, "offset", "t", "_answer",
-                          "c.grid", "c.bucket")
-    w = (Window.partitionBy(*same, "grid", "bucket")
-         .orderBy("t").rangeBetween(-band, band))
-    lowest = cells.select("partition", "offset", "grid", "_answer",
-                          F.min("offset").over(w).alias("original_offset"))
-    return (lowest.where((F.col("grid") == F.col("_answer"))
-                         & (F.col("original_offset") < F.col("offset")))
-            .select("partition", "offset", "original_offset")
-            .dropDuplicates(["partition", "offset"]))
+                 F.xxhash64(F.lit(1), "value", "key").alias("digest_2"), "offset",
+                 F.pmod(t, F.lit(minute)).alias("second"), (t - F.pmod(t, F.lit(minute))).alias("minute")))
+
+    minutes = r.groupBy(*same, "minute").agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
+    repeated = minutes.groupBy(*same).agg(F.min("low").alias("first"), F.max("high").alias("last")).where("first < last")
+    reach = F.sequence(F.col("minute") - (band - minute), F.col("minute") + (band - minute), F.lit(minute))
+    inside = (minutes.join(repeated, same, "left_semi").select(*same, F.explode(reach).alias("minute"), "low")
+              .groupBy(*same, "minute").agg(F.min("low").alias("inside")))
+
+    # Each record stands in its own minute and asks in the two edge minutes of its band.
+    cells = F.array(*[F.struct(F.lit(side).alias("side"), F.lit(asks).alias("asks"),
+                               (F.col("minute") + asks * side * band).alias("cell"), (side * F.col("second")).alias("at"))
+                      for side in (-1, 1) for asks in (0, 1)])
+    placed = r.join(inside, [*same, "minute"]).select(*same, "offset", "inside", F.inline(cells))
+    near = Window.partitionBy(*same, "side", "cell").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    edge = F.min(F.when(F.col("asks") == 0, F.col("offset"))).over(near)
+    return (placed.select("partition", "offset", "asks", F.least("inside", edge).alias("original_offset"))
+            .where("asks = 1 and original_offset < offset")
+            .groupBy("partition", "offset").agg(F.min("original_offset").alias("original_offset")))
 
 
 RESENT_RECORDS_SQL = """

@@ -214,6 +214,9 @@ def test_resent_records_across_time_buckets(spark, tmp_dir):
         value = rng.choice([b"same", b"other", b""])
         ts = base + dt.timedelta(seconds=rng.randrange(0, 3 * 3600))
         rows.append(("input-event", off % 2, off, ts, key, value))
+    # One message resent thousands of times within a few minutes.
+    rows += [("input-event", 2, off, base + dt.timedelta(milliseconds=rng.randrange(0, 900_000)), b"k", b"hot")
+             for off in range(2000)]
     rows += rows[:20]
     spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp, "
                           "key binary, value binary").write.parquet(
