@@ -74,10 +74,10 @@ def text_vector(text: str | None, grams: GramVectors) -> np.ndarray | None:
     symbols = np.concatenate(([0], symbols, [0]))
     symbols = symbols[(symbols != 0) | (np.concatenate(([1], symbols[:-1])) != 0)]  # one gap between words
     size = len(symbols) - GRAM + 1
-    counts = np.bincount(sum(symbols[place:place + size] * SYMBOLS ** place for place in range(GRAM)))
-    codes = np.flatnonzero(counts)
+    codes, counts = np.unique(sum(symbols[place:place + size] * SYMBOLS ** place for place in range(GRAM)),
+                              return_counts=True)
     # By the root of its count, so that a line repeated often doesn't drown the rest of the text.
-    vector = grams.bundle(codes, np.sqrt(counts[codes])).astype(np.float64)
+    vector = grams.bundle(codes, np.sqrt(counts)).astype(np.float64)
     length = np.sqrt(vector @ vector)
     return vector / length if length else None
 
