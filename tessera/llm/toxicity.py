@@ -103,12 +103,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, categories: dict[str, tup
     def slots(texts: pa.Array) -> pa.Array:
         return pa.array([text_slots(t.as_py()) for t in texts], pa.list_(pa.int32()))
 
-    rows = (docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
-            .select("id", "mark", slots(F.col("text")).alias("slots")).orderBy("id").collect())
-    found = [np.array(row.slots, np.int64) for row in rows]
-    holds = [[row.mark and not {hashed(word.encode()) for word in words}.isdisjoint(row.slots)
-              for words in categories.values()] + [row.mark] for row in rows]
-    return fit_chain(found, np.array(holds, float).reshape(len(rows), len(categories) + 1))
+    # Fetched as Arrow columns: as Python numbers the slots would take several times the memory.
+    sample = (docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
+              .select("id", "mark", slots(F.col("text")).alias("slots")).orderBy("id").select("mark", "slots").toArrow())
+    found = [one.values.to_numpy() for one in sample["slots"]]
+    holds = [[mark and np.isin([hashed(word.encode()) for word in words], row).any() for words in categories.values()]
+             + [mark] for mark, row in zip(sample["mark"].to_pylist(), found)]
+    return fit_chain(found, np.array(holds, float).reshape(len(found), len(categories) + 1))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
