@@ -15,12 +15,18 @@ from ..sources.tables import read_raw
 SKETCH_LOG_SIZE = 10
 # Three standard errors of a sketch of that size.
 ERROR = 0.1
+# Two rows are copies if they have this share of the longer one's text in common.
+COPY_SHARE = 0.8
+
+
+def _clean(line: Column) -> Column:
+    """A line without regard to case and outer blanks."""
+    return F.lower(F.trim(line))
 
 
 def _line_key(line: Column) -> Column:
-    """A hash of a line without regard to case and outer blanks; null for a blank line."""
-    clean = F.lower(F.trim(line))
-    return F.when(clean != "", F.xxhash64(clean))
+    """A hash of the clean line; null for a blank line."""
+    return F.when(_clean(line) != "", F.xxhash64(_clean(line)))
 
 
 def spread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -37,30 +43,55 @@ def spread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
             .unionByName(near.join(exact, "line").select("line", "first_doc")))
 
 
+def _copies(suspects: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The ``(doc, body)`` of ``suspects(doc, body, keeper)`` that are copies of their keeper.
+
+    ``outlines(doc, body, outline)`` has the hash and length of every line of a row.
+    """
+    def chars(outline: Column) -> Column:
+        return F.aggregate(outline, F.lit(0), lambda total, line: total + line.chars)
+
+    keepers = outlines.select(F.col("doc").alias("keeper"), F.col("outline").alias("kept"))
+    common = chars(F.array_intersect("outline", "kept"))
+    longer = F.greatest(chars(F.array_distinct("outline")), chars(F.array_distinct("kept")))
+    return (suspects.join(outlines, ["doc", "body"]).join(keepers, "keeper")
+            .filter(common >= COPY_SHARE * longer).select("doc", "body").distinct())
+
+
 def remove_spread_lines(docs: DataFrame, min_sites: int = 5, key: str = "doc_id", text: str = "text",
                         site: str = "source") -> DataFrame:
     """``docs`` with all their columns, boilerplate lines cut from ``text``.
 
     A line counts as boilerplate if rows of at least ``min_sites`` different sites hold it; the row
     with the lowest key keeps it, so its content is never lost. A row that would lose more than half
-    of its text is a copy of other rows rather than a page with boilerplate: it stays whole, for
-    document deduplication to decide. Blank lines stay. Rows with a null key or text are unchanged; a
-    null site counts as none. Repeated rows are treated alike. An empty table gives an empty result.
+    of its text stays whole if it is a copy of the row that keeps most of that, for document
+    deduplication to decide; any other row loses its boilerplate whatever share it makes up, even all
+    of the text. Blank lines stay. Rows with a null key or text are unchanged; a null site counts as
+    none. Repeated rows are treated alike. An empty table gives an empty result.
     """
     row = [F.col(key).alias("doc"), F.xxhash64(text).alias("body")]
-    lines = (docs.select(*row, F.col(site).alias("site"), F.posexplode(F.split(text, "\n")).alias("place", "content"))
-             .select("doc", "body", "site", "place", _line_key(F.col("content")).alias("line"))
+    lines = (docs.select(*row, F.length(text).alias("size"), F.col(site).alias("site"),
+                         F.posexplode(F.split(text, "\n")).alias("place", "content"))
+             .select("doc", "body", "size", "site", "place", F.length("content").alias("chars"),
+                     _line_key(F.col("content")).alias("line"))
              .filter("line is not null and doc is not null"))
     spread = spread_lines(lines.select("line", "site", "doc"), min_sites)
-    cut = (lines.join(spread, "line").filter("doc > first_doc").groupBy("doc", "body")
-           .agg(F.collect_set("place").alias("places")))
+    cut = (lines.join(spread, "line").filter("doc > first_doc").groupBy("doc", "body", "size", "first_doc")
+           .agg(F.collect_set(F.struct("place", "chars")).alias("cuts"))
+           .withColumn("chars", F.aggregate("cuts.chars", F.lit(0), lambda total, n: total + n))
+           .groupBy("doc", "body", "size")
+           .agg(F.flatten(F.collect_list("cuts.place")).alias("places"), F.sum("chars").alias("lost"),
+                F.max(F.struct("chars", "first_doc")).alias("most")).checkpoint())
+    outlines = docs.select(*row, F.transform(F.split(text, "\n"), lambda line: F.struct(
+        _line_key(line).alias("line"), F.length(_clean(line)).alias("chars"))).alias("outline"))
+    suspects = cut.filter("2 * lost > size").select("doc", "body", F.col("most.first_doc").alias("keeper"))
+    cut = cut.join(_copies(suspects, outlines), ["doc", "body"], "left_anti").select("doc", "body", "places")
     packed = docs.select(F.struct(*docs.columns).alias("row"), *row)
     held = F.col(f"row.{text}")
     left = F.array_join(F.filter(F.split(held, "\n"), lambda _, place: ~F.array_contains("places", place)), "\n")
-    short = packed.join(cut, ["doc", "body"], "left").withColumn(
-        "left", F.when(F.col("places").isNotNull(), left))
-    body = F.when(2 * F.length("left") >= F.length(held), F.col("left")).otherwise(held)
-    return short.select(*[body.alias(c) if c == text else F.col(f"row.{c}").alias(c) for c in docs.columns])
+    body = F.when(F.col("places").isNotNull(), left).otherwise(held)
+    return packed.join(cut, ["doc", "body"], "left").select(
+        *[body.alias(c) if c == text else F.col(f"row.{c}").alias(c) for c in docs.columns])
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

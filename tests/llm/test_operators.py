@@ -129,6 +129,16 @@ def test_boilerplate_lines_go_and_copies_stay_whole(spark):
     assert line_dedup.remove_spread_lines(frame.limit(0)).count() == 0
 
 
+def test_short_pages_lose_boilerplate_of_any_share(spark):
+    # Made-up pages.
+    banner, body = sentence(300, 30), "\n".join(sentence(310 + k, 12) for k in range(9))
+    rows = [(0, f"{sentence(301, 90)}\n{banner}", "s0")] + [(k, f"{banner}\npage {k}", f"s{k}") for k in range(1, 7)]
+    rows += [(10, banner, "s1")] + [(20 + k, f"{body}\nedited {k}", f"s{k}") for k in range(7)]
+    got = {r.doc_id: r.text for r in line_dedup.remove_spread_lines(
+        spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()}
+    assert got == {i: f"page {i}" if 0 < i < 7 else "" if i == 10 else text for i, text, _ in rows}
+
+
 def test_sites_near_the_threshold_are_counted_exactly(spark):
     rows = [(f"{n}", f"site {k}", k) for n in (4, 5, 6, 40) for k in range(n) for _ in range(3)]
     lines = spark.createDataFrame(rows, "line string, site string, doc bigint").select(F.xxhash64("line").alias("line"), "site", "doc")
