@@ -5,6 +5,10 @@ strung together, and sorts all vectors of a group by it: vectors at a small angl
 agree in most signs and usually come to lie close together. Every vector is then
 compared with its neighbours in a window, and the pairs that pass the exact cosine
 test are united over all passes. The chance to miss a pair shrinks with every pass.
+
+In a dense run, many distinct vectors that are nearly equal, links are too many to list. A
+vector that still links far from its place is compared with its whole group instead, block
+by block; only its number of links and enough links to connect the blocks are passed on.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +25,11 @@ from ..sources.tables import read_raw
 from .components import connected_components
 
 SIGNS = 48
+# A vector is in a dense run if it still links after so many windows, or at the start of a
+# partition after so many links.
+REACH = 4
+EDGE_LINKS = 8
+BLOCK_ROWS = 4096
 
 
 def _signatures(vectors: np.ndarray, passes: int) -> np.ndarray:
@@ -29,30 +39,110 @@ def _signatures(vectors: np.ndarray, passes: int) -> np.ndarray:
     return signs @ (1 << np.arange(SIGNS - 1, -1, -1, dtype=np.int64))
 
 
+def _units(values: np.ndarray) -> np.ndarray:
+    """The rows of ``values``, none of them zero, at length one."""
+    values = values / np.abs(values).max(axis=1, keepdims=True)
+    return values / np.sqrt(np.einsum("ij,ij->i", values, values))[:, None]
+
+
 def _window_pairs(group: np.ndarray, unit: np.ndarray, fresh: int, window: int, least: float):
     """Verified pairs whose later row is at ``fresh`` or after, as row numbers.
 
     Every row meets its ``window`` predecessors of the same group. A row that still finds
-    links at the far end of its window goes on, so a dense run is not cut off.
+    links at the far end of its window goes on. One that would go on beyond ``REACH`` windows
+    or the first row is paired with itself, to mark it as part of a dense run.
     """
     rows, lag = np.arange(max(fresh, 1), len(group)), 0
-    recent = np.full(len(rows), window)
+    recent, links = np.full(len(rows), window), np.zeros(len(rows), int)
     while len(rows):
         lag += 1
-        keep = (rows >= lag) & (recent > 0)
-        rows, recent = rows[keep], recent[keep]
+        dense = rows[(recent > 0) & ((lag > REACH * window) | (rows < lag) & (links >= EDGE_LINKS))]
+        yield dense, dense
+        keep = (rows >= lag) & (recent > 0) & (lag <= REACH * window)
+        rows, recent, links = rows[keep], recent[keep], links[keep]
         keep = group[rows] == group[rows - lag]
-        rows, recent = rows[keep], recent[keep]
+        rows, recent, links = rows[keep], recent[keep], links[keep]
         hit = np.einsum("ij,ij->i", unit[rows], unit[rows - lag]) >= least
         yield rows[hit] - lag, rows[hit]
-        recent = np.where(hit, window, recent - 1)
+        recent, links = np.where(hit, window, recent - 1), links + hit
+
+
+def _forest(hits: np.ndarray) -> tuple[list[int], list[int]]:
+    """Rows and columns of those true cells that connect all that ``hits`` connects."""
+    rows, columns = [], []
+    waiting, free = hits.any(axis=1), np.ones(hits.shape[1], bool)
+    for first in np.flatnonzero(waiting).tolist():
+        queue = [first] if waiting[first] else []
+        waiting[first] = False
+        while queue:
+            row = queue.pop()
+            found = np.flatnonzero(hits[row] & free)
+            free[found] = False
+            rows += [row] * len(found)
+            columns += found.tolist()
+            reached = np.flatnonzero(waiting)
+            shared = hits[np.ix_(reached, found)]
+            reached, shared = reached[shared.any(axis=1)], shared[shared.any(axis=1)]
+            if len(reached):
+                waiting[reached] = False
+                rows += reached.tolist()
+                columns += found[shared.argmax(axis=1)].tolist()
+                queue += reached.tolist()
+    return rows, columns
+
+
+def dense_links(vectors: DataFrame, dense: DataFrame, least_cosine: float) -> DataFrame:
+    """Links of the ``dense(id)`` rows of ``vectors(id, vector, group, copies)`` with all of their group.
+
+    Rows ``(a, b, others)``: with a null ``b``, ``others`` is a part of the number of links of
+    ``a``, copies included; otherwise ``(a, b)`` is one of the links that connect the rows. Each
+    pair of blocks of a group is a unit of work of its own.
+    """
+    rows = (vectors.withColumn("size", F.size("vector"))
+            .join(dense.withColumn("dense", F.lit(True)), "id", "left").fillna(False, "dense"))
+    blocks = (rows.groupBy("group", "size").agg(F.ceil(F.count_if("dense") / BLOCK_ROWS).alias("tall"),
+                                                F.ceil(F.count("*") / BLOCK_ROWS).alias("wide"))
+              .filter("tall > 0"))
+    rows = rows.join(F.broadcast(blocks), ["group", "size"])
+    place = F.xxhash64("id")
+    left = rows.filter("dense").withColumn("i", F.pmod(place, "tall")).withColumn(
+        "j", F.explode(F.sequence(F.lit(0).cast("long"), F.col("wide") - 1)))
+    right = rows.withColumn("j", F.pmod(place, "wide")).withColumn(
+        "i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tall") - 1)))
+
+    def compare(block: pa.Table) -> pa.Table:
+        one, other = block.filter(block.column("first")), block.filter(pc.invert(block.column("first")))
+        ids, copies, units = [], [], []
+        for side in (one, other):
+            ids.append(side.column("id").to_numpy())
+            copies.append(side.column("copies").to_numpy())
+            flat = side.column("vector").combine_chunks().flatten().to_numpy(zero_copy_only=False)
+            units.append(_units(flat.astype(np.float64).reshape(len(side), -1)) if len(side) else None)
+        a, b, others = [], [], []
+        if len(one) and len(other):
+            hits = np.concatenate([units[0][at:at + 256] @ units[1].T >= least_cosine for at in range(0, len(one), 256)])
+            hits &= ids[0][:, None] != ids[1]
+            loose = ~other.column("dense").to_numpy()
+            a = np.concatenate((ids[0], ids[1][loose]))
+            others = np.concatenate(([copies[1][row].sum() for row in hits],
+                                     [copies[0][column].sum() for column in hits.T[loose]])).astype(np.int64)
+            rows, columns = _forest(hits)
+            a, b = np.concatenate((a, ids[0][rows])), [None] * len(a) + ids[1][columns].tolist()
+            others = others.tolist() + [None] * len(rows)
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "others": pa.array(others, pa.int64())})
+
+    kept, keys = ["id", "vector", "copies", "dense"], ["group", "size", "i", "j"]
+    return (left.select(*keys, *kept, F.lit(True).alias("first"))
+            .unionByName(right.select(*keys, *kept, F.lit(False).alias("first")))
+            .groupBy(*keys).applyInArrow(compare, "a bigint, b bigint, others bigint"))
 
 
 def vector_links(vectors: DataFrame, least_cosine: float, passes: int, window: int) -> DataFrame:
-    """Distinct pairs ``(a, b)``, a < b, of ``vectors(id, vector, group)`` found in any pass.
+    """Distinct pairs ``(a, b)``, a <= b, of ``vectors(id, vector, group)`` found in any pass.
 
     Both vectors of a pair have the same group and length and a cosine, in double
-    precision, of at least ``least_cosine``.
+    precision, of at least ``least_cosine``. A pair ``(a, a)`` marks a vector in a dense run,
+    whose links are not all listed.
     """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,8 +174,7 @@ def vector_links(vectors: DataFrame, least_cosine: float, passes: int, window: i
                 continue
             values = np.zeros((len(sizes), width))
             values[np.arange(width) < sizes[:, None]] = batch.column("vector").flatten().to_numpy(zero_copy_only=False)
-            values /= np.abs(values).max(axis=1, keepdims=True)
-            values /= np.sqrt(np.einsum("ij,ij->i", values, values))[:, None]
+            values = _units(values)
             keys = np.stack([batch.column(c).to_numpy() for c in ("pass", "group", "size", "id")])
             fresh = 0
             if held is not None:
@@ -97,7 +186,7 @@ def vector_links(vectors: DataFrame, least_cosine: float, passes: int, window: i
             for i, j in _window_pairs(group, values, fresh, window, least_cosine):
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[i], ids[j])),
                                                   pa.array(np.maximum(ids[i], ids[j]))], names=["a", "b"])
-            held = (keys[:, -4 * window:], values[-4 * window:])
+            held = (keys[:, -REACH * window:], values[-REACH * window:])
 
     return (signed.repartitionByRange(*order).sortWithinPartitions(*order)
             .mapInArrow(compare, "a bigint, b bigint").distinct())
@@ -124,12 +213,22 @@ def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", vector: str
     unique = (rows.filter("vector is not null").groupBy(*same)
               .agg(F.min("id").alias("rep"), F.count("*").alias("copies"), F.any_value("vector").alias("vector"))
               .checkpoint())
-    links = vector_links(unique.select(F.col("rep").alias("id"), "vector", "group"),
-                         least_cosine, passes, window).checkpoint()
-    ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    single = unique.select(F.col("rep").alias("id"), "vector", "group", "copies")
+    links = vector_links(single.drop("copies"), least_cosine, passes, window).checkpoint()
+    dense = links.filter("a = b").select(F.col("a").alias("id"))
+    links = links.filter("a < b")
+    counted = None
+    if not dense.isEmpty():
+        counted = dense_links(single, dense, least_cosine).checkpoint()
+        for end in ("a", "b"):
+            links = links.join(dense.withColumnRenamed("id", end), end, "left_anti")
+    ends = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     counts = unique.select("rep", "copies")
-    linked = (ends.join(counts.withColumnRenamed("rep", "b"), "b").groupBy(F.col("a").alias("rep"))
-              .agg(F.sum("copies").alias("others")))
+    linked = ends.join(counts.withColumnRenamed("rep", "b"), "b").select(F.col("a").alias("rep"), "copies")
+    if counted is not None:
+        linked = linked.unionByName(counted.filter("b is null").select(F.col("a").alias("rep"), F.col("others").alias("copies")))
+        links = links.select("a", "b").unionByName(counted.filter("b is not null").select("a", "b"))
+    linked = linked.groupBy("rep").agg(F.sum("copies").alias("others"))
     parts = connected_components(links).withColumnRenamed("node", "rep")
     classes = (unique.drop("vector").join(linked, "rep", "left").join(parts, "rep", "left")
                .select(*same, (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),

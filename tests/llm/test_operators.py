@@ -75,6 +75,27 @@ def test_vectors_match_all_pairs(spark):
     assert vector_dedup.near_duplicate_vectors(frame.limit(0)).count() == 0
 
 
+def test_dense_run_of_vectors_is_counted_whole(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "BLOCK_ROWS", 500)  # several blocks
+    rng = np.random.default_rng(6)
+    values = (rng.standard_normal(16) + 0.1 * rng.standard_normal((3000, 16))).astype("f4")
+    values[2500:] = rng.standard_normal((500, 16))
+    frame = spark.createDataFrame([(k, v, 1) for k, v in enumerate(values.tolist())] + [(3000, values[0].tolist(), 1)],
+                                  "vec_id bigint, embedding array<float>, label int")
+    units = np.concatenate((values, values[:1])).astype(float)
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    want = (units @ units.T >= 0.98).sum(axis=1) - 1
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch_rows)
+    spark.conf.set(batch_rows, 300)  # the run spreads over several batches
+    try:
+        got = {r.vec_id: r for r in vector_dedup.near_duplicate_vectors(frame).collect()}
+    finally:
+        spark.conf.set(batch_rows, before)
+    assert [got[k].n_links for k in range(3001)] == want.tolist()
+    assert {got[k].component_id for k in range(2500) if want[k]} == {0}
+
+
 def plain_simhash(text, size):
     import xxhash
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
