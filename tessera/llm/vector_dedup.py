@@ -39,6 +39,17 @@ def _signatures(vectors: np.ndarray, passes: int) -> np.ndarray:
     return signs @ (1 << np.arange(SIGNS - 1, -1, -1, dtype=np.int64))
 
 
+def needed_passes(rows: int, least_cosine: float, window: int, missed: float = 0.001) -> int:
+    """Passes after which about the share ``missed`` of isolated pairs at ``least_cosine`` is unseen.
+
+    Two vectors meet in a pass if their signatures agree until no more than a window of the
+    group's ``rows`` is left between them, one halving for each sign.
+    """
+    agree = 1 - np.arccos(np.clip(least_cosine, -1, 1)) / np.pi
+    met = agree ** np.log2(max(rows / window, 1))
+    return int(np.ceil(np.log(missed) / np.log1p(-min(met, 1 - missed))))
+
+
 def _units(values: np.ndarray) -> np.ndarray:
     """The rows of ``values``, none of them zero, at length one."""
     values = values / np.abs(values).max(axis=1, keepdims=True)
@@ -197,6 +208,7 @@ def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", vector: str
                            window: int = 48) -> DataFrame:
     """``(key, n_links, component_id, kept)`` per row of ``vectors``.
 
+    ``passes`` is the least number of passes; a large group gets as many as it needs.
     Only rows of the same non-null ``group`` (an integer) are compared. A vector that is
     null, empty, zero or holds a null or non-finite value links with nothing, nor does a
     row with a null key; each is its own component. ``n_links`` counts the other rows
@@ -214,6 +226,8 @@ def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", vector: str
               .agg(F.min("id").alias("rep"), F.count("*").alias("copies"), F.any_value("vector").alias("vector"))
               .checkpoint())
     single = unique.select(F.col("rep").alias("id"), "vector", "group", "copies")
+    largest = unique.groupBy("group").count().agg(F.max("count")).first()[0] or 0
+    passes = max(passes, needed_passes(largest, least_cosine, window))
     links = vector_links(single.drop("copies"), least_cosine, passes, window).checkpoint()
     dense = links.filter("a = b").select(F.col("a").alias("id"))
     links = links.filter("a < b")

@@ -96,6 +96,18 @@ def test_dense_run_of_vectors_is_counted_whole(spark, monkeypatch):
     assert {got[k].component_id for k in range(2500) if want[k]} == {0}
 
 
+def test_isolated_pairs_are_found_in_large_groups(spark):
+    rng = np.random.default_rng(8)
+    one, other = rng.standard_normal((2, 3000, 64))
+    one /= np.linalg.norm(one, axis=1)[:, None]
+    other -= (one * other).sum(axis=1)[:, None] * one
+    other = 0.805 * one + (1 - 0.805**2) ** 0.5 * other / np.linalg.norm(other, axis=1)[:, None]
+    frame = spark.createDataFrame([(k, v, 1) for k, v in enumerate(np.concatenate((one, other)).tolist())],
+                                  "vec_id bigint, embedding array<double>, label int")
+    found = vector_dedup.near_duplicate_vectors(frame, least_cosine=0.8).filter("n_links > 0").count() / 2
+    assert found >= 0.995 * 3000
+
+
 def plain_simhash(text, size):
     import xxhash
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
