@@ -149,6 +149,15 @@ def test_quality_rejects_junk_and_keeps_text(spark, docs):
     assert quality.keep_good(frame.limit(0)).count() == 0
 
 
+def test_high_votes_overrule_a_labeller_that_stands_alone():
+    # Made-up counts: one labeller votes low on a third of the clean rows.
+    junk = {"0111011": 350, "0110011": 340, "1101101": 235, "1101100": 43, "00110-1": 136, "11011-1": 16}
+    clean = {"1111111": 8400, "11-1111": 160, "111111-": 70, "1111110": 4000}
+    found = quality.label_model({**clean, **junk})
+    assert all(found[name] > 0.9 for name in clean)
+    assert all(found[name] < 0.1 for name in junk)
+
+
 def test_boilerplate_lines_go_and_copies_stay_whole(spark):
     footer, body = "All rights reserved.", "\n".join(sentence(k, 12) for k in range(9))
     rows = [(k, f"{sentence(100 + k, 40)}\n\n  {footer.upper()} ", f"s{k}") for k in range(8)]
