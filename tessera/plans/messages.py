@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import WS_CLASS_RE2, strip_ws
+from ..functions.times import utc_date
 from ..functions.wire import top_words_from_json
 from ..functions.words import default_key, tokenize_space, tokenize_whitespace, with_top_words, with_word_runs
 from ..operators.fence import materialize, spread
@@ -316,7 +317,7 @@ def trending_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
     before has no words are left out.
     """
     records = valid_records(_records_for_words(spark, data_dir)).select(
-        F.to_date("timestamp").alias("date"), tokenize_whitespace(F.col("value_text")).alias("_tokens"))
+        utc_date(F.col("timestamp")).alias("date"), tokenize_whitespace(F.col("value_text")).alias("_tokens"))
     words = with_word_runs(records, "_tokens", "_runs").select("date", F.explode_outer("_runs").alias("r"))
     counts = (words.where(F.col("r").isNotNull()).groupBy("date", F.col("r.word").alias("word"))
               .agg(F.sum(-F.col("r.neg_count")).cast("bigint").alias("occurrences")))

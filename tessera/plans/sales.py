@@ -114,6 +114,8 @@ def wide_table(spark: SparkSession, data_dir: str, target: str | None = None) ->
     wide = sales.join(products, "product_id", "left").join(sellers, "seller_id", "left").select(
         *SALES_COLUMNS, "product_name", "price", "seller_name", "daily_target",
         (F.col("price") * _qty()).alias("revenue"))
+    # One writing task per date, more for a date with many sales: files follow the size of the data.
+    wide = wide.hint("rebalance", "date")
     path = files.write_table(wide, target or scratch_path(spark, "sales-wide"), partition_by=("date",))
     return spark.read.schema(wide.schema).parquet(path).select(*wide.columns)
 

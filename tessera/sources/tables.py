@@ -8,6 +8,7 @@ pushdown still reach the Parquet scan.
 
 from __future__ import annotations
 
+import json
 import posixpath
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -58,6 +59,9 @@ DECLARED_SCHEMAS: dict[str, T.StructType] = {
     "inbound_messages": MESSAGE_LOG_SCHEMA,
 }
 
+# Parquet footers read at a time when a table is checked.
+FOOTER_READERS = 32
+
 _INTEGER_WIDTH = {T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.LongType: 8}
 
 
@@ -114,17 +118,48 @@ def load_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A declared table whose every file has been checked against its declared schema.
 
     Spark takes a table's schema from one of its files; a column that another file lacks would
-    read as nulls. Here each file's footer is looked at, and files that are stored alike are read
-    together.
+    read as nulls. Here the footer of each file is read, without a Spark job, and files that are
+    stored alike are read together. Columns that a table is partitioned by stand in the folder
+    names and are read as their declared type.
     """
-    paths = read_raw(spark, data_dir, name).inputFiles()
-    with ThreadPoolExecutor(16) as pool:
-        schemas = list(pool.map(lambda path: spark.read.parquet(path).schema, paths))
+    declared, root = DECLARED_SCHEMAS[name], table_path(data_dir, name)
+    paths = [spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+             for uri in read_raw(spark, data_dir, name).inputFiles()]
+    if not paths:
+        return load(spark, data_dir, name)
+    with ThreadPoolExecutor(FOOTER_READERS) as pool:
+        stored = list(pool.map(lambda path: _stored_columns(spark, path), paths))
     alike: dict[str, list[str]] = {}
-    for path, schema in zip(paths, schemas):
-        alike.setdefault(schema.json(), []).append(path)
-    parts = [conform(spark.read.parquet(*group), DECLARED_SCHEMAS[name], name) for group in alike.values()]
-    return reduce(DataFrame.unionByName, parts) if parts else load(spark, data_dir, name)
+    for path, schema in zip(paths, stored):
+        alike.setdefault(schema.json(), []).append(path.toString())
+    reader = spark.read.option("basePath", root) if len(alike) > 1 else spark.read
+    parts = []
+    for schema, files in alike.items():
+        columns = T.StructType.fromJson(json.loads(schema))
+        held = set(columns.names)
+        folders = _partition_columns(files[0].rpartition(f"{name}.parquet/")[2]) - held
+        for field in declared.fields:
+            if field.name in folders:
+                columns = columns.add(field)
+        part = reader.schema(columns).parquet(*(files if len(alike) > 1 else [root]))
+        parts.append(conform(part, declared, name))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _stored_columns(spark: SparkSession, path) -> T.StructType:
+    """The columns that the footer of one Parquet file names."""
+    parquet = spark._jvm.org.apache.parquet
+    no_row_groups = parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+    footer = parquet.hadoop.ParquetFileReader.readFooter(
+        spark._jsc.hadoopConfiguration(), path, no_row_groups)
+    types = spark._jvm.org.apache.spark.sql.execution.datasources.parquet.ParquetToSparkSchemaConverter(
+        spark._jsparkSession.sessionState().conf())
+    return T.StructType.fromJson(json.loads(types.convert(footer.getFileMetaData().getSchema()).json()))
+
+
+def _partition_columns(path: str) -> set[str]:
+    """Names of the ``column=value`` folders in a path below a table's folder."""
+    return {folder.partition("=")[0] for folder in path.split("/")[:-1] if "=" in folder}
 
 
 def load_sales(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -10,6 +10,7 @@ this gives an exactly-once, durable result table without rewriting earlier outpu
 from __future__ import annotations
 
 import posixpath
+import re
 import time
 from collections.abc import Sequence
 
@@ -19,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..sources import files
 
+
 def trigger_options(trigger: str | None) -> dict:
     """``'available_now'`` processes what is there and stops; otherwise an interval."""
     if trigger in (None, "available_now"):
@@ -50,9 +52,14 @@ class UpdateLog:
 
 
 def _bases(spark: SparkSession, target: str) -> tuple[str, int]:
-    """The newest compacted base and the last epoch it covers; -1 without one."""
+    """The newest compacted base and the last epoch it covers; -1 without one.
+
+    A base still being written, left over by a compaction cut short or replaced by another has a
+    longer name and is passed over.
+    """
     folder = posixpath.join(target, "bases")
-    through = max((int(name.removeprefix("through=")) for name in files.folder_names(spark, folder)), default=-1)
+    names = (re.fullmatch(r"through=([0-9]+)", name) for name in files.folder_names(spark, folder))
+    through = max((int(found[1]) for found in names if found), default=-1)
     return posixpath.join(folder, f"through={through}"), through
 
 

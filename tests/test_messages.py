@@ -259,3 +259,12 @@ def test_heavy_hitters_match_sql(spark):
         d = data_dir(which)
         assert_same_rows(rows_of_spark(M.heavy_hitters(spark, d)),
                          rows_of_duck(duck_for(d), M.HEAVY_HITTERS_SQL))
+
+
+def test_trending_words_use_utc_days_in_any_session(spark):
+    want = sorted(map(tuple, M.trending_words(spark, data_dir("odd")).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert sorted(map(tuple, M.trending_words(spark, data_dir("odd")).collect())) == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tessera.plans import sales as S
-from tessera.sources.tables import SchemaMismatch
+from tessera.sources.tables import SchemaMismatch, load, load_checked
 
 from .conftest import assert_same_rows, data_dir, duck_for, rows_of_duck, rows_of_spark
 
@@ -97,7 +97,6 @@ def test_declared_schema_rejects_bad_type(spark, tmp_dir):
     with pytest.raises(SchemaMismatch, match="products.*price"):
         S.load_typed(spark, tmp_dir).collect()
     # Narrower integers are widened.
-    from tessera.sources.tables import load
     assert load(spark, tmp_dir, "sellers").schema.simpleString() == \
         "struct<seller_id:bigint,seller_name:string,daily_target:bigint>"
 
@@ -167,6 +166,48 @@ def test_forecast_matches_least_squares(spark, tmp_dir):
 def test_declared_schema_names_a_missing_column(spark, tmp_dir):
     spark.createDataFrame([(1, "s")], "seller_id bigint, seller_name string") \
         .write.parquet(f"{tmp_dir}/sellers.parquet")
-    from tessera.sources.tables import load
     with pytest.raises(SchemaMismatch, match="sellers.*daily_target"):
         load(spark, tmp_dir, "sellers")
+
+
+def _spark_jobs(spark, work):
+    """The number of Spark jobs that ``work`` starts from this thread."""
+    spark.sparkContext.setJobGroup("counted", "jobs of one call")
+    try:
+        work()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup("counted"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_checked_load_reads_paths_with_spaces_and_partitioned_tables(spark, tmp_dir):
+    source, target = data_dir("odd"), f"{tmp_dir}/shop of May"
+    for name, folders in (("product_sales", ("seller_id",)), ("products", ()), ("sellers", ())):
+        load(spark, source, name).write.partitionBy(*folders).parquet(f"{target}/{name}.parquet")
+    got = load_checked(spark, target, "product_sales")
+    assert got.schema == load(spark, source, "product_sales").schema
+    assert got.exceptAll(load(spark, source, "product_sales")).count() == 0
+    assert {tuple(r) for r in S.load_typed(spark, target).collect()} == {
+        tuple(r) for r in S.load_typed(spark, source).collect()}
+
+
+def test_checked_load_fails_on_any_bad_file_without_a_job_per_file(spark, tmp_dir):
+    table = f"{tmp_dir}/sellers.parquet"
+    spark.range(40).selectExpr("id seller_id", "'s' seller_name", "cast(1 as int) daily_target") \
+        .repartition(20).write.parquet(table)
+    assert _spark_jobs(spark, lambda: load_checked(spark, tmp_dir, "sellers")) <= 1
+    # A file with a wider type is read beside the others.
+    spark.createDataFrame([(99, "t", 7)], "seller_id bigint, seller_name string, daily_target bigint") \
+        .write.mode("append").parquet(table)
+    targets = load_checked(spark, tmp_dir, "sellers").groupBy("daily_target").count().collect()
+    assert {tuple(r) for r in targets} == {(1, 40), (7, 1)}
+    spark.createDataFrame([(100, "u")], "seller_id bigint, seller_name string").write.mode("append").parquet(table)
+    with pytest.raises(SchemaMismatch, match="sellers.*daily_target"):
+        load_checked(spark, tmp_dir, "sellers")
+
+
+def test_wide_table_files_follow_the_dates(spark, tmp_dir):
+    source = data_dir("odd")
+    S.wide_table(spark, source, f"{tmp_dir}/wide")
+    stored = spark.read.parquet(f"{tmp_dir}/wide")
+    assert len(stored.inputFiles()) <= stored.select("date").distinct().count() + 1

@@ -198,6 +198,11 @@ def test_update_log_compaction_keeps_latest_values(spark, tmp_dir):
     want = {r.year: r.max_temperature for r in W.max_temp_per_year(spark, d).collect()}
     assert set(got) == set(want)
     assert all(got[y] == v or (math.isnan(got[y]) and math.isnan(v)) for y, v in want.items())
+    # A base being written, or left over by a compaction cut short, is passed over.
+    for name in ("through=9.new-0a1b", "through=3.replaced-17"):
+        spark.range(1).write.parquet(f"{result}/bases/{name}")
+    assert jobs.read_weather_max(spark, result).count() == len(want)
+    assert compact(spark, result, ["year"], schema) == 3
     # After the last compaction only the base is read.
     assert all("bases" in f for f in jobs.read_weather_max(spark, result).inputFiles() if "epoch=" not in f)
 
