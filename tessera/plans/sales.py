@@ -663,3 +663,128 @@ def daily_units_forecast(spark: SparkSession, data_dir: str, history_days: int =
 
 
 _FORECAST_SCHEMA = "product_id bigint, forecast_date date, forecast_units double"
+
+
+# ---------------------------------------------------------------------------
+# Revenue by month, seller and product; baskets
+
+
+def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, units and revenue for every combination of month, seller and product, with all subtotals.
+
+    The flags ``by_month``, ``by_seller`` and ``by_product`` tell which columns a row is grouped by,
+    since an unknown seller or product is a group of its own. Sales are summed up per month,
+    seller and product before the subtotals multiply them.
+    """
+    sales, products, _ = load_sales(spark, data_dir)
+    summed = sales.groupBy(F.trunc("date", "month").alias("month"), "seller_id", "product_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(_qty()).alias("units"))
+    priced = summed.join(products.select("product_id", "price"), "product_id", "left")
+    cube = priced.withColumn("revenue", F.col("price") * F.col("units")).cube("month", "seller_id", "product_id")
+    flags = {"by_month": "month", "by_seller": "seller_id", "by_product": "product_id"}
+    totals = cube.agg(*[(F.grouping(column) == 0).alias(flag) for flag, column in flags.items()],
+                      F.sum("orders").alias("orders"), F.sum("units").alias("units"),
+                      F.sum("revenue").alias("revenue"))
+    return totals.select(*flags, *flags.values(), "orders", "units", "revenue")
+
+
+REVENUE_CUBE_SQL = """
+SELECT grouping(month) = 0 AS by_month, grouping(seller_id) = 0 AS by_seller, grouping(product_id) = 0 AS by_product,
+       month, seller_id, product_id, count(*) AS orders, CAST(sum(units) AS BIGINT) AS units, sum(revenue) AS revenue
+FROM (SELECT CAST(date_trunc('month', s.date) AS DATE) AS month, s.seller_id, s.product_id,
+             s.num_pieces_sold AS units, p.price * s.num_pieces_sold AS revenue
+      FROM product_sales s LEFT JOIN products p ON s.product_id = p.product_id)
+GROUP BY CUBE (month, seller_id, product_id)
+"""
+
+
+# Size of a revenue sketch: ranks err by about 0.3%, and a day takes some 20 kB however much it sold.
+REVENUE_SKETCH_SIZE = 1000
+
+
+def write_daily_revenue_sketches(spark: SparkSession, data_dir: str, target: str) -> str:
+    """Store one quantile sketch of the order revenues of each sale date; returns ``target``."""
+    sales, products, _ = load_sales(spark, data_dir)
+    priced = (sales.where("date IS NOT NULL AND num_pieces_sold IS NOT NULL")
+              .join(products.where("price IS NOT NULL").select("product_id", "price"), "product_id"))
+    daily = priced.groupBy("date").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.kll_sketch_agg_double(F.col("price") * _qty(), F.lit(REVENUE_SKETCH_SIZE)).alias("revenues"))
+    return files.write_table(daily, target)
+
+
+def revenue_quantiles_of_ranges(daily: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Orders, median and 99th percentile of order revenue for ranges of days, from daily sketches alone.
+
+    ``ranges`` holds ``range_start`` and ``range_end``, both included. A range without sales has 0
+    orders and no quantiles.
+    """
+    days = ranges.distinct().select("*", F.explode(F.sequence("range_start", "range_end")).alias("date"))
+    merged = days.join(daily, "date", "left").groupBy("range_start", "range_end").agg(
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
+        F.kll_merge_agg_double("revenues", F.lit(REVENUE_SKETCH_SIZE)).alias("revenues"))
+    quantiles = {name: F.when(F.col("orders") > 0, F.kll_sketch_get_quantile_double("revenues", F.lit(q))).alias(name)
+                 for name, q in (("median", 0.5), ("p99", 0.99))}
+    return merged.select("range_start", "range_end", "orders", *quantiles.values())
+
+
+def revenue_range_quantiles(spark: SparkSession, data_dir: str, days: int = 7,
+                            target: str | None = None) -> DataFrame:
+    """Revenue quantiles of the ``days`` up to each sale date, answered from stored daily sketches."""
+    stored = write_daily_revenue_sketches(spark, data_dir, target or scratch_path(spark, "revenue-sketches"))
+    daily = spark.read.parquet(stored)
+    ranges = daily.select(F.date_sub("date", days - 1).alias("range_start"), F.col("date").alias("range_end"))
+    return revenue_quantiles_of_ranges(daily, ranges)
+
+
+def _pairs_on_same_days(baskets: DataFrame, products: DataFrame, worth: Column | bool = True) -> DataFrame:
+    """(product_a, product_b, days_a, days_b, seller_days) of the given ``products`` (product_id, days)."""
+    held = baskets.join(products, "product_id")
+    a, b = [held.select("seller_id", "date", F.col("product_id").alias(f"product_{side}"),
+                        F.col("days").alias(f"days_{side}")) for side in "ab"]
+    pairs = a.join(b, ["seller_id", "date"]).where((F.col("product_a") < F.col("product_b")) & F.lit(worth))
+    return pairs.groupBy("product_a", "product_b", "days_a", "days_b").agg(F.count(F.lit(1)).alias("seller_days"))
+
+
+def products_sold_together(spark: SparkSession, data_dir: str, k: int = 100, seeds: int = 150) -> DataFrame:
+    """The ``k`` pairs of products that the most seller-days hold together, with their lift.
+
+    A pair is held together at most as often as the rarer of its products is sold. The ``seeds``
+    most common products are paired first; the k-th best of their pairs is a bound that rules out
+    every rarer product, so only the few common ones are paired in full. Where many products are sold
+    on equally many days, pairs that would lose the tie are ruled out too. The result is exact.
+    """
+    baskets = files.read_back(
+        load(spark, data_dir, "product_sales").select("seller_id", "date", "product_id").dropna().distinct(),
+        scratch_path(spark, "seller-days"))
+    days = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("days"))
+    best_first = [F.desc("seller_days"), F.asc("product_a"), F.asc("product_b")]
+    common = days.orderBy(F.desc("days"), "product_id").limit(seeds)
+    bound = _pairs_on_same_days(baskets, common).orderBy(*best_first).limit(k).collect()
+    if len(bound) == k:
+        least = bound[-1]
+        rarer, order = F.least("days_a", "days_b"), F.struct("product_a", "product_b")
+        last = F.struct(F.lit(least.product_a).alias("product_a"), F.lit(least.product_b).alias("product_b"))
+        days = days.where(F.col("days") >= least.seller_days)
+        worth = (rarer > least.seller_days) | (order <= last)
+    else:
+        worth = F.lit(True)
+    top = _pairs_on_same_days(baskets, days, worth).orderBy(*best_first).limit(k)
+    total = baskets.select("seller_id", "date").distinct().agg(F.count(F.lit(1))).scalar()
+    lift = F.col("seller_days") * total / (F.col("days_a") * F.col("days_b"))
+    return top.select(F.row_number().over(Window.orderBy(*best_first)).alias("rank"),
+                      "product_a", "product_b", "seller_days", lift.alias("lift"))
+
+
+PRODUCTS_SOLD_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT seller_id, date, product_id AS p FROM product_sales
+           WHERE seller_id IS NOT NULL AND date IS NOT NULL AND product_id IS NOT NULL),
+f AS (SELECT p, count(*) AS days FROM b GROUP BY p),
+c AS (SELECT x.p AS product_a, y.p AS product_b, count(*) AS seller_days
+      FROM b x JOIN b y ON x.seller_id = y.seller_id AND x.date = y.date AND x.p < y.p GROUP BY ALL
+      ORDER BY seller_days DESC, product_a, product_b LIMIT 100)
+SELECT CAST(row_number() OVER (ORDER BY seller_days DESC, product_a, product_b) AS INTEGER) AS rank,
+       product_a, product_b, seller_days,
+       seller_days * (SELECT count(DISTINCT (seller_id, date)) FROM b) / (fa.days * fb.days) AS lift
+FROM c JOIN f fa ON fa.p = product_a JOIN f fb ON fb.p = product_b
+"""

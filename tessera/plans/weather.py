@@ -11,7 +11,7 @@ from __future__ import annotations
 import numbers
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import NUMBER_PATTERN, WS_CLASS_RE2, double_to_text, is_integer_text, split_fields, strip_ws
@@ -394,6 +394,35 @@ def yearly_departure(spark: SparkSession, data_dir: str, first: int = 1961, last
                                       F.avg("mean").alias("departure"))
 
 
+def city_level_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year in which each city's temperature level shifted most.
+
+    A city's level in a year is the mean departure of its readings from the city's monthly means.
+    Its years are cut in two so that the levels differ least from the mean of their part; of equal
+    cuts the earliest wins. Readings are summed up per city, month and year first, so each city is
+    left with one row per year.
+    """
+    readings = _city_readings(_lines(spark, data_dir)).where(
+        F.col("month").between(1, 12) & is_finite(F.col("temperature")))
+    sums = files.read_back(readings.groupBy("city", "month", "year").agg(
+        F.sum("temperature").alias("total"), F.count(F.lit(1)).alias("n")), scratch_path(spark, "city-months"))
+    normals = sums.groupBy("city", "month").agg((F.sum("total") / F.sum("n")).alias("normal"))
+    levels = sums.join(normals, ["city", "month"]).groupBy("city", "year").agg(
+        (F.sum(F.col("total") - F.col("n") * F.col("normal")) / F.sum("n")).alias("level"))
+    years = Window.partitionBy("city").orderBy("year")
+    before, after = years.rowsBetween(Window.unboundedPreceding, -1), years.rowsBetween(0, Window.unboundedFollowing)
+    cuts = levels.select("city", "year", F.avg("level").over(before).alias("level_before"),
+                         F.avg("level").over(after).alias("level_after"),
+                         F.count("level").over(before).alias("n"), F.count("level").over(after).alias("m"))
+    # The better a cut, the more of the squared differences lie between its parts.
+    between = F.col("n") * F.col("m") / (F.col("n") + F.col("m")) * F.pow(F.col("level_after") - F.col("level_before"), 2)
+    cuts = cuts.where("n > 0").withColumn("between", between)
+    best = F.max("between").over(Window.partitionBy("city"))
+    first = cuts.withColumn("best", best).where(F.col("between") >= F.col("best") - 1e-9).groupBy("city").agg(
+        F.min(F.struct(F.col("year").alias("shift_year"), "level_before", "level_after")).alias("cut"))
+    return first.select("city", "cut.*", (F.col("cut.level_after") - F.col("cut.level_before")).alias("shift"))
+
+
 def distinct_cities_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct cities reporting each year."""
     r = _city_readings(_lines(spark, data_dir)).select("year", "city")
@@ -603,3 +632,17 @@ MAX_TEMP_TSV_SQL = _with_parsed(f"""
 SELECT year, m AS max_temperature, CAST(year AS VARCHAR) || chr(9) || CAST(m AS VARCHAR) AS line
 FROM y
 """)
+
+CITY_LEVEL_SHIFT_SQL = _with_parsed(f"""
+, r AS (SELECT city, year, temperature - avg(temperature) OVER (PARTITION BY city, month) AS departure
+        FROM parsed WHERE {_CITY} AND month BETWEEN 1 AND 12 AND isfinite(temperature)),
+l AS (SELECT city, year, avg(departure) AS level FROM r GROUP BY ALL),
+c AS (SELECT a.city, a.year AS shift_year, avg(b.level) FILTER (WHERE b.year < a.year) AS level_before,
+             avg(b.level) FILTER (WHERE b.year >= a.year) AS level_after,
+             var_pop(b.level) FILTER (WHERE b.year < a.year) * count(*) FILTER (WHERE b.year < a.year)
+             + var_pop(b.level) FILTER (WHERE b.year >= a.year) * count(*) FILTER (WHERE b.year >= a.year) AS left_over
+      FROM l a JOIN l b ON a.city = b.city GROUP BY ALL HAVING level_before IS NOT NULL)
+SELECT city, shift_year, level_before, level_after, level_after - level_before AS shift FROM c
+WHERE left_over <= (SELECT min(left_over) FROM c d WHERE d.city = c.city) + 1e-9
+QUALIFY row_number() OVER (PARTITION BY city ORDER BY shift_year) = 1
+""")

@@ -1,8 +1,9 @@
 """Result folders: text and tables replaced as a whole, stream output kept by run and epoch.
 
 A plain result folder holds exactly one complete write. The next write fills a folder
-beside it and takes its place by renaming; the previous content is kept under a new
-name and never deleted.
+beside it and takes its place by renaming. The previous content stays beside it as
+``<name>.replaced-<nanoseconds>`` and is never deleted here: leave such folders to the
+retention rules of the storage, once no reader uses them.
 
 A stream writes every micro-batch to ``run=<id>/epoch=<n>``. The run id is the one that
 Spark keeps in the query's checkpoint, so a batch replayed after a failure overwrites
@@ -72,6 +73,11 @@ def write_table(df: DataFrame, target: str, partition_by: tuple[str, ...] = ())
     return _replace(df, target, lambda writer, path: writer.partitionBy(*partition_by).parquet(path))
 
 
+def read_back(df: DataFrame, target: str) -> DataFrame:
+    """``df`` stored at ``target`` and read from there, so that what follows does not compute it again."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_table(df, target))
+
+
 def run_id(spark: SparkSession, checkpoint: str) -> str:
     """The id that a streaming query keeps in its checkpoint over all restarts."""
     return json.loads(spark.read.text(posixpath.join(checkpoint, "metadata")).first().value)["id"]

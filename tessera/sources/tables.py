@@ -53,10 +53,20 @@ MESSAGE_LOG_SCHEMA = T.StructType([
     T.StructField("value", T.BinaryType()),
 ])
 
+RESULT_SENDS_SCHEMA = T.StructType([
+    T.StructField("send_id", T.LongType()),
+    T.StructField("input_partition", T.IntegerType()),
+    T.StructField("input_offset", T.LongType()),
+    T.StructField("output_partition", T.IntegerType()),
+    T.StructField("output_offset", T.LongType()),
+    T.StructField("sent_at", T.TimestampType()),
+])
+
 DECLARED_SCHEMAS: dict[str, T.StructType] = {
     **SALES_SCHEMAS,
     "weather_lines": WEATHER_LINES_SCHEMA,
     "inbound_messages": MESSAGE_LOG_SCHEMA,
+    "result_sends": RESULT_SENDS_SCHEMA,
 }
 
 # Parquet footers read at a time when a table is checked.

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.times import HOUR_MICROS, seconds_between
 from ..functions.words import WORD_COUNT_TYPE, default_key, tokenize_whitespace, with_word_runs
 from ..operators.messages import (TOP_WORDS, WHITESPACE_DEFAULT_KEY, invalid_records, to_wire,
                                   valid_records)
@@ -25,7 +26,7 @@ from ..operators.ranking import top_k_per_group
 from ..operators.weather_parse import lenient_readings, nan_aware_max
 from ..sources import files
 from ..sources import log as mlog
-from ..sources.tables import SALES_SCHEMAS, WEATHER_LINES_SCHEMA
+from ..sources.tables import RESULT_SENDS_SCHEMA, SALES_SCHEMAS, WEATHER_LINES_SCHEMA
 from .sinks import UpdateLog, read_latest, trigger_options
 
 DEFAULT_TRIGGER = "1 second"
@@ -248,6 +249,116 @@ def read_key_sessions(spark: SparkSession, result: str, gap: str = "10 minutes")
         F.sum("messages").alias("messages"), F.sum("words").alias("words")).drop("session")
 
 
+# ---------------------------------------------------------------------------
+# Answers, silence and newest messages
+
+
+_ANSWERS = "partition int, offset bigint, timestamp timestamp, answered_at timestamp, seen timestamp"
+
+
+def start_answers(spark: SparkSession, source, sends: str, result: str, checkpoint: str,
+                  trigger: str | None = DEFAULT_TRIGGER,
+                  max_per_trigger: int | None = None) -> StreamingQuery:
+    """Match input records with the published results that answer them, as both arrive.
+
+    Messages and ``sends`` (attempts to publish results) are read as one stream and folded to the
+    earliest message time and the earliest acknowledged answer of each log position. Minima do
+    not depend on the order of arrival, so a late answer or message only corrects its own row.
+    """
+    records = mlog.read_stream(spark, source, max_per_trigger=max_per_trigger).select(
+        "partition", "offset", "timestamp", F.lit(None).cast("timestamp").alias("answered_at"),
+        F.col("timestamp").alias("seen"))
+    reader = spark.readStream.schema(RESULT_SENDS_SCHEMA)
+    if max_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
+    attempts = reader.parquet(mlog.stream_glob(sends)).select(
+        F.col("input_partition").alias("partition"), F.col("input_offset").alias("offset"),
+        F.lit(None).cast("timestamp").alias("timestamp"),
+        F.when(F.col("output_offset").isNotNull(), F.col("sent_at")).alias("answered_at"),
+        F.col("sent_at").alias("seen"))
+    positions = records.unionByName(attempts).groupBy("partition", "offset").agg(
+        F.min("timestamp").alias("timestamp"), F.min("answered_at").alias("answered_at"),
+        F.max("seen").alias("seen"))
+    return _start(positions, UpdateLog(result, checkpoint), checkpoint, trigger, None)
+
+
+def read_unanswered(spark: SparkSession, result: str, patience: str = "1 hour") -> DataFrame:
+    """Input records older than ``patience`` that no result answered within it.
+
+    Can be read while the stream runs: time stands at the latest time stamp seen so far, and a
+    record leaves the report when an answer in time arrives late.
+    """
+    positions = read_latest(spark, result, ["partition", "offset"], _ANSWERS)
+    now = positions.agg(F.max("seen")).scalar()
+    due = F.col("timestamp") + F.expr(f"interval {patience}")
+    answered = F.coalesce(F.col("answered_at") <= due, F.lit(False))
+    return positions.where((due < now) & ~answered).select("partition", "offset", "timestamp")
+
+
+def start_key_times(spark: SparkSession, source, result: str, checkpoint: str,
+                    trigger: str | None = DEFAULT_TRIGGER,
+                    max_per_trigger: int | None = None) -> StreamingQuery:
+    """The distinct times at which each key sent a valid record, the state that silence is read from."""
+    records = valid_records(mlog.read_stream(spark, source, max_per_trigger=max_per_trigger))
+    times = records.groupBy(default_key(F.col("key_text"), WHITESPACE_DEFAULT_KEY).alias("key"),
+                            "timestamp").agg(F.count(F.lit(1)).alias("messages"))
+    return _start(times, UpdateLog(result, checkpoint), checkpoint, trigger, None)
+
+
+def read_silent_keys(spark: SparkSession, result: str, times_usual: float = 5.0,
+                     earlier_gaps: int = 10) -> DataFrame:
+    """Gaps of a key that last more than ``times_usual`` as long as the mean of its earlier gaps.
+
+    Can be read while the stream runs: a key still silent has a null ``resumed_at``, its silence
+    measured up to the latest record of any key. Gaps with fewer than ``earlier_gaps`` before
+    them are not judged. The mean of all earlier gaps is the time since the key's first record
+    divided by their number, so a record only needs its place in the key's history. That place is
+    counted within hours first, which splits the history of a busy key.
+    """
+    times = read_latest(spark, result, ["key", "timestamp"], "key string, timestamp timestamp, messages bigint")
+    times = times.select("key", "timestamp", F.floor(F.unix_micros("timestamp") / HOUR_MICROS).alias("hour"))
+    within = Window.partitionBy("key", "hour").orderBy("timestamp")
+    placed = times.select("*", F.row_number().over(within).alias("place"), F.lead("timestamp").over(within).alias("next"))
+    hours = times.groupBy("key", "hour").agg(F.min("timestamp").alias("first"), F.count(F.lit(1)).alias("held"))
+    by_key = Window.partitionBy("key").orderBy("hour")
+    hours = hours.select(
+        "key", "hour", F.lead("first").over(by_key).alias("next_hour"),
+        F.coalesce(F.sum("held").over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+        F.min("first").over(by_key).alias("since"))
+    now = times.agg(F.max("timestamp")).scalar()
+    resumed = F.coalesce("next", "next_hour")
+    earlier = F.col("before") + F.col("place") - 1
+    gaps = placed.join(hours, ["key", "hour"]).select(
+        "key", F.col("timestamp").alias("silent_since"), resumed.alias("resumed_at"), earlier.alias("earlier"),
+        (seconds_between(F.col("since"), F.col("timestamp")) / earlier).alias("usual_seconds"),
+        seconds_between(F.col("timestamp"), F.coalesce(resumed, now)).alias("silent_seconds"))
+    return gaps.where((F.col("earlier") >= earlier_gaps)
+                      & (F.col("silent_seconds") > times_usual * F.col("usual_seconds"))).drop("earlier")
+
+
+_NEWEST = "key binary, newest struct<timestamp: timestamp, partition: int, offset: bigint, value: binary>"
+
+
+def start_latest_per_key(spark: SparkSession, source, result: str, checkpoint: str,
+                         trigger: str | None = DEFAULT_TRIGGER,
+                         max_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the newest record of each key, by time stamp, then partition, then offset.
+
+    Keys are compared as stored bytes; records without a key are left out. A maximum is folded
+    before the shuffle, so a busy key weighs no more than another, and an older record that
+    arrives late changes nothing.
+    """
+    records = mlog.read_stream(spark, source, max_per_trigger=max_per_trigger).where(F.col("key").isNotNull())
+    newest = records.groupBy("key").agg(
+        F.max(F.struct("timestamp", "partition", "offset", "value")).alias("newest"))
+    return _start(newest, UpdateLog(result, checkpoint), checkpoint, trigger, None)
+
+
+def read_latest_per_key(spark: SparkSession, result: str) -> DataFrame:
+    return read_latest(spark, result, ["key"], _NEWEST).select(
+        "key", "newest.value", "newest.timestamp", "newest.partition", "newest.offset")
+
+
 # ---------------------------------------------------------------------------
 # Deduplication
 

@@ -94,6 +94,28 @@ def messages_dedup_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_dedup_redelivered(spark, result)
 
 
+def messages_unanswered(spark: SparkSession, data_dir: str) -> DataFrame:
+    result, ckpt = _folders(spark, "answers-stream")
+    run_until_done(jobs.start_answers(
+        spark, table_path(data_dir, "inbound_messages"), table_path(data_dir, "result_sends"),
+        result, ckpt, trigger="available_now"))
+    return jobs.read_unanswered(spark, result)
+
+
+def messages_silent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    result, ckpt = _folders(spark, "key-times-stream")
+    run_until_done(jobs.start_key_times(
+        spark, table_path(data_dir, "inbound_messages"), result, ckpt, trigger="available_now"))
+    return jobs.read_silent_keys(spark, result)
+
+
+def messages_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    result, ckpt = _folders(spark, "latest-per-key-stream")
+    run_until_done(jobs.start_latest_per_key(
+        spark, table_path(data_dir, "inbound_messages"), result, ckpt, trigger="available_now"))
+    return jobs.read_latest_per_key(spark, result)
+
+
 # The final results above in DuckDB SQL over a view ``inbound_messages``.
 
 GLOBAL_WORD_COUNTS_SQL = VALID_RECORD_WORDS_SQL + """
@@ -118,3 +140,29 @@ SELECT k AS key, min(timestamp) AS session_start, max(timestamp) AS session_end,
        CAST(sum(n) AS BIGINT) AS words
 FROM s GROUP BY k, session
 """
+
+UNANSWERED_SQL = """
+WITH m AS (SELECT partition, "offset", min(timestamp) AS timestamp FROM inbound_messages GROUP BY ALL),
+now AS (SELECT greatest((SELECT max(timestamp) FROM inbound_messages), (SELECT max(sent_at) FROM result_sends)) AS t)
+SELECT partition, "offset", timestamp FROM m, now
+WHERE timestamp + INTERVAL 1 HOUR < now.t AND NOT EXISTS (
+  SELECT 1 FROM result_sends s WHERE s.input_partition = m.partition AND s.input_offset = m."offset"
+    AND s.output_offset IS NOT NULL AND s.sent_at <= m.timestamp + INTERVAL 1 HOUR)
+"""
+
+SILENT_KEYS_SQL = VALID_RECORD_WORDS_SQL + """
+, t AS (SELECT DISTINCT k, timestamp FROM r),
+g AS (SELECT k, timestamp AS since, lead(timestamp) OVER w AS resumed,
+             coalesce(lead(timestamp) OVER w, nullif((SELECT max(timestamp) FROM t), timestamp)) AS upto FROM t
+      WINDOW w AS (PARTITION BY k ORDER BY timestamp)),
+s AS (SELECT *, epoch(upto - since) AS seconds FROM g WHERE upto IS NOT NULL),
+u AS (SELECT *, avg(seconds) OVER w AS usual, count(*) OVER w AS earlier FROM s
+      WINDOW w AS (PARTITION BY k ORDER BY since ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT k AS key, since AS silent_since, resumed AS resumed_at, usual AS usual_seconds, seconds AS silent_seconds
+FROM u WHERE earlier >= 10 AND seconds > 5 * usual
+"""
+
+LATEST_PER_KEY_SQL = """
+SELECT DISTINCT key, value, timestamp, partition, "offset" FROM inbound_messages WHERE key IS NOT NULL
+QUALIFY rank() OVER (PARTITION BY key ORDER BY timestamp DESC, partition DESC, "offset" DESC) = 1
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from tessera.session import build_session
 
-TABLES = ("weather_lines", "sellers", "products", "product_sales", "inbound_messages", "result_sends")
+TABLES = ("weather_lines", "sellers", "products", "product_sales", "inbound_messages", "result_sends", "events")
 
 
 def data_root() -> str:

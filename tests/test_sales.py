@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import numpy as np
 import pytest
@@ -32,6 +33,8 @@ CASES = [
     (S.seller_quota_contribution, S.SELLER_QUOTA_CONTRIBUTION_SQL, True),
     (S.best_worst_seller, S.BEST_WORST_SELLER_SQL, True),
     (S.seller_summary, S.SELLER_SUMMARY_SQL, False),
+    (S.revenue_cube, S.REVENUE_CUBE_SQL, False),
+    (S.products_sold_together, S.PRODUCTS_SOLD_TOGETHER_SQL, True),
 ]
 
 
@@ -211,3 +214,39 @@ def test_wide_table_files_follow_the_dates(spark, tmp_dir):
     S.wide_table(spark, source, f"{tmp_dir}/wide")
     stored = spark.read.parquet(f"{tmp_dir}/wide")
     assert len(stored.inputFiles()) <= stored.select("date").distinct().count() + 1
+
+
+def test_revenue_quantiles_of_any_range_come_from_daily_sketches(spark, tmp_dir):
+    source = data_dir("sf0.01")
+    daily = spark.read.parquet(S.write_daily_revenue_sketches(spark, source, f"{tmp_dir}/daily"))
+    assert daily.selectExpr("max(length(revenues))").first()[0] < 30_000
+    ranges = [(dt.date(2026, 5, 1), dt.date(2026, 5, 31)), (dt.date(2026, 5, 9), dt.date(2026, 5, 9)),
+              (dt.date(2026, 4, 1), dt.date(2026, 6, 30)), (dt.date(1999, 1, 1), dt.date(1999, 1, 7))]
+    asked = spark.createDataFrame(ranges, "range_start date, range_end date")
+    got = {(r.range_start, r.range_end): r for r in S.revenue_quantiles_of_ranges(daily, asked).collect()}
+    revenues = duck_for(source).execute("""
+        SELECT s.date, p.price * s.num_pieces_sold FROM product_sales s JOIN products p USING (product_id)
+        WHERE s.date IS NOT NULL AND p.price * s.num_pieces_sold IS NOT NULL""").fetchall()
+    for start, end in ranges:
+        row, values = got[start, end], np.sort([v for day, v in revenues if start <= day <= end])
+        assert row.orders == len(values)
+        if not len(values):
+            assert row.median is None and row.p99 is None
+            continue
+        for q, value in ((0.5, row.median), (0.99, row.p99)):
+            low, high = np.searchsorted(values, value, "left") + 1, np.searchsorted(values, value, "right")
+            wanted, room = math.ceil(q * len(values)), max(1, 0.01 * len(values))
+            assert low <= high and low - room <= wanted <= high + room
+
+
+def test_products_sold_together_when_many_pairs_tie(spark, tmp_dir):
+    """Every product sells on every day: the bound alone rules nothing out, the tie order does."""
+    rows = [(i, p, s, dt.date(2026, 5, day), 1, "x") for i, (p, s, day) in enumerate(
+        (p, s, day) for p in range(40) for s in (1, 2) for day in (1, 2, 3))]
+    rows += [(900, 77, None, dt.date(2026, 5, 1), 1, "x"), (901, None, 1, dt.date(2026, 5, 1), 1, "x"), rows[0]]
+    _write_sales(spark, tmp_dir, rows, [(1, "a", 1.0)], [(1, "s", 1)])
+    got = [tuple(r) for r in S.products_sold_together(spark, tmp_dir, k=45, seeds=12).collect()]
+    pairs = [(a, b) for a in range(40) for b in range(a + 1, 40)][:45]
+    assert got == [(i + 1, a, b, 6, 1.0) for i, (a, b) in enumerate(pairs)]
+    few = S.products_sold_together(spark, tmp_dir, k=1000, seeds=12)
+    assert few.count() == 40 * 39 // 2

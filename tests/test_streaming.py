@@ -247,7 +247,10 @@ def test_word_streams_match_sql(spark, which):
     d = data_dir(which)
     for fn, sql in ((reports.messages_global_word_counts, reports.GLOBAL_WORD_COUNTS_SQL),
                     (reports.messages_key_volume_hourly, reports.KEY_VOLUME_HOURLY_SQL),
-                    (reports.messages_key_sessions, reports.KEY_SESSIONS_SQL)):
+                    (reports.messages_key_sessions, reports.KEY_SESSIONS_SQL),
+                    (reports.messages_unanswered, reports.UNANSWERED_SQL),
+                    (reports.messages_silent_keys, reports.SILENT_KEYS_SQL),
+                    (reports.messages_latest_per_key, reports.LATEST_PER_KEY_SQL)):
         assert_same_rows(rows_of_spark(fn(spark, d)), rows_of_duck(duck_for(d), sql))
 
 
@@ -286,3 +289,70 @@ def test_preview_shows_ten_results_and_stop_finishes_the_batch(spark, tmp_dir, c
     assert mlog.read(spark, out).count() == load(spark, data_dir("odd"), "inbound_messages").count()
     table = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
     assert "top_words" in table[0] and len(table) == 11
+
+
+RECORD = "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary"
+
+
+def _minute(n):
+    return dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=n)
+
+
+def _land(spark, folder, rows, schema=RECORD):
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_unanswered_report_is_withdrawn_when_the_answer_arrives_late(spark, tmp_dir):
+    inbox, sends, result, ckpt = (f"{tmp_dir}/{n}" for n in ("inbox", "sends", "result", "ckpt"))
+    send = ("send_id bigint, input_partition int, input_offset bigint, output_partition int, "
+            "output_offset bigint, sent_at timestamp")
+
+    def overdue():
+        run_until_done(jobs.start_answers(spark, inbox, sends, result, ckpt, trigger="available_now"))
+        return {r.offset for r in jobs.read_unanswered(spark, result).collect()}
+
+    _land(spark, inbox, [("t", 0, n, _minute(m), None, None) for n, m in ((1, 0), (2, 0), (3, 0), (4, 95), (5, 0))])
+    _land(spark, sends, [(1, 0, 2, 0, 7, _minute(60)), (2, 0, 3, 0, 8, _minute(61)), (3, 0, 5, 0, None, _minute(1)),
+                         (4, 0, 6, 0, 9, _minute(100))], send)
+    # 2 was answered just in time, 3 too late, 5 without acknowledgement; 4 is young; 6 has not been seen yet.
+    assert overdue() == {1, 3, 5}
+    _land(spark, sends, [(5, 0, 1, 0, 10, _minute(30)), (6, 0, 4, 0, 11, _minute(300))], send)
+    _land(spark, inbox, [("t", 0, 6, _minute(2), None, None)])
+    # 1 turns out to be answered; 4 is overdue by now; 6 arrives after its late answer.
+    assert overdue() == {3, 4, 5, 6}
+
+
+def test_silence_is_reported_while_it_lasts_and_corrected_by_late_records(spark, tmp_dir):
+    inbox, result, ckpt = (f"{tmp_dir}/{n}" for n in ("inbox", "result", "ckpt"))
+
+    def silent():
+        run_until_done(jobs.start_key_times(spark, inbox, result, ckpt, trigger="available_now"))
+        return {(r.key, r.silent_since.astimezone(dt.timezone.utc), r.resumed_at and r.resumed_at.astimezone(
+            dt.timezone.utc), r.usual_seconds, r.silent_seconds) for r in jobs.read_silent_keys(spark, result).collect()}
+
+    # One key sends every minute and stops; another goes on. Repeated records change nothing.
+    steady = [("t", 0, n, _minute(n), b"steady", b"a") for n in range(11)]
+    _land(spark, inbox, [*steady, *steady, ("t", 1, 0, _minute(15), None, None)])
+    assert silent() == set()
+    _land(spark, inbox, [("t", 1, 1, _minute(90), b"other", b"b")])
+    assert silent() == {("steady", _minute(10), None, 60.0, 4800.0)}
+    _land(spark, inbox, [("t", 0, 20, _minute(80), b"steady", b"a")])
+    assert silent() == {("steady", _minute(10), _minute(80), 60.0, 4200.0)}
+    _land(spark, inbox, [("t", 0, 12 + n, _minute(15 + 5 * n), b"steady", b"a") for n in range(13)])
+    assert silent() == set()
+
+
+def test_newest_message_of_a_key_is_kept_whatever_arrives_later(spark, tmp_dir):
+    inbox, result, ckpt = (f"{tmp_dir}/{n}" for n in ("inbox", "result", "ckpt"))
+
+    def newest():
+        run_until_done(jobs.start_latest_per_key(spark, inbox, result, ckpt, trigger="available_now"))
+        return {bytes(r.key): (r.value and bytes(r.value), r.partition, r.offset)
+                for r in jobs.read_latest_per_key(spark, result).collect()}
+
+    _land(spark, inbox, [("t", 0, 5, _minute(5), b"a", b"old"), ("t", 1, 2, _minute(5), b"a", b"tie"),
+                         ("t", 0, 6, _minute(1), b"", b"empty key"), ("t", 0, 7, _minute(9), None, b"no key"),
+                         ("t", 0, 8, _minute(1), b"A", b"other case")])
+    assert newest() == {b"a": (b"tie", 1, 2), b"": (b"empty key", 0, 6), b"A": (b"other case", 0, 8)}
+    _land(spark, inbox, [("t", 2, 1, _minute(4), b"a", b"late"), ("t", 0, 9, _minute(2), b"A", None)])
+    assert newest() == {b"a": (b"tie", 1, 2), b"": (b"empty key", 0, 6), b"A": (None, 0, 9)}

@@ -31,6 +31,7 @@ CASES = [
     (W.city_extremes, W.CITY_EXTREMES_SQL),
     (W.city_trend, W.CITY_TREND_SQL),
     (W.duplicate_lines, W.DUPLICATE_LINES_SQL),
+    (W.city_level_shift, W.CITY_LEVEL_SHIFT_SQL),
 ]
 
 
