@@ -110,11 +110,12 @@ def _one_edit(index: DelimitedIndex, codes: np.ndarray, start: np.ndarray, lengt
 
 
 def _best_near(table: pa.Table) -> pa.Table:
-    """Per asked word: how many indexed words are near, and the commonest of them."""
-    table = table.sort_by("word")
+    """Per word: how many indexed words are near, and the commonest of them."""
     forward = table["forward"][0].as_py()
-    words, n = table["word"].to_pylist(), table["n"].to_numpy()
-    held = np.flatnonzero(table["held"].to_numpy(zero_copy_only=False))
+    # A word stands here once for each block of its letters, and is in the index of one of them at most.
+    table = table.group_by("word").aggregate([("n", "min"), ("held", "max")]).sort_by("word")
+    words, n = table["word"].to_pylist(), table["n_min"].to_numpy()
+    held = np.flatnonzero(table["held_max"].to_numpy(zero_copy_only=False))
     length = np.array([len(word) for word in words])
     read = words if forward else [word[::-1] for word in words]
     points = np.frombuffer("".join(read).encode("utf-32-le"), np.uint32)
