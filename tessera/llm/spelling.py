@@ -162,9 +162,10 @@ def near_words(words: DataFrame, shortest: int) -> DataFrame:
     for forward, key in ((True, F.substring("word", 1, shortest // 2)),
                          (False, F.expr(f"right(word, {shortest - shortest // 2})"))):
         keyed = words.select("word", "n", key.alias("key"))
-        blocks = keyed.groupBy("key").agg(
-            F.ceil(F.sum(F.length("word") + 1) / INDEX_LETTERS).cast("int").alias("blocks"))
-        dealt = keyed.join(blocks, "key").select(
+        # Only letters that fill more than one index are listed, one for every INDEX_LETTERS of the vocabulary at most.
+        crowded = keyed.groupBy("key").agg(
+            F.ceil(F.sum(F.length("word") + 1) / INDEX_LETTERS).cast("int").alias("blocks")).where("blocks > 1")
+        dealt = keyed.join(F.broadcast(crowded), "key", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))).select(
             "word", "n", "key", F.pmod(F.xxhash64("word"), "blocks").alias("own"),
             F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
         sides.append(dealt.select("word", "n", F.lit(forward).alias("forward"), (F.col("own") == F.col("block")).alias("held"),
