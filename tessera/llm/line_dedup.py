@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.fence import materialize
 from ..sources.tables import read_raw
 
 SKETCH_LOG_SIZE = 10
@@ -17,6 +18,8 @@ SKETCH_LOG_SIZE = 10
 ERROR = 0.1
 # Two rows are copies if they have this share of the longer one's text in common.
 COPY_SHARE = 0.8
+# Tasks that the rows of one line are dealt to.
+SALTS = 16
 
 
 def _clean(line: Column) -> Column:
@@ -29,6 +32,13 @@ def _line_key(line: Column) -> Column:
     return F.when(_clean(line) != "", F.xxhash64(_clean(line)))
 
 
+def _on_lines(lines: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
+    """``lines`` joined with ``found`` by line; the rows of a line on very many pages go to several tasks."""
+    everywhere = found.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = lines.withColumn("salt", F.pmod(F.xxhash64("doc"), F.lit(SALTS)).cast("int"))
+    return salted.join(everywhere, ["line", "salt"], how).drop("salt")
+
+
 def spread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     """``(line, first_doc)`` of the lines of ``lines(line, site, doc)`` on at least ``min_sites`` sites."""
     sketched = (lines.groupBy("line").agg(F.hll_sketch_agg("site", F.lit(SKETCH_LOG_SIZE)).alias("sites"),
@@ -37,25 +47,43 @@ def spread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
                 .filter(F.col("estimate") >= min_sites * (1 - ERROR) - 1).checkpoint())
     far = F.col("estimate") > min_sites * (1 + ERROR) + 1
     near = sketched.filter(~far)
-    exact = (lines.join(near.select("line"), "line", "left_semi").groupBy("line", "site").agg(F.lit(1).alias("one"))
+    exact = (_on_lines(lines, near.select("line"), "left_semi").groupBy("line", "site").agg(F.lit(1).alias("one"))
              .groupBy("line").agg(F.count("site").alias("exact")).filter(F.col("exact") >= min_sites))
     return (sketched.filter(far).select("line", "first_doc")
             .unionByName(near.join(exact, "line").select("line", "first_doc")))
 
 
-def _copies(suspects: DataFrame, outlines: DataFrame) -> DataFrame:
-    """The ``(doc, body)`` of ``suspects(doc, body, keeper)`` that are copies of their keeper.
+def _outline(text: Column) -> Column:
+    """The distinct lines of a text, each as its length and hash in one string."""
+    return F.array_distinct(F.transform(F.split(text, "\n"), lambda line: F.concat_ws(
+        ":", F.length(_clean(line)).cast("string"), F.xxhash64(_clean(line)).cast("string"))))
+
+
+def _chars(outline: Column) -> Column:
+    return F.aggregate(outline, F.lit(0), lambda total, line: total + F.substring_index(line, ":", 1).cast("int"))
 
-    ``outlines(doc, body, outline)`` has the hash and length of every line of a row.
+
+def _copies(suspects: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``(body, keeper)`` of ``suspects(doc, body, keeper)`` whose texts are copies of their keeper's.
+
+    ``texts(doc, body, text)`` has every row. Equal texts are compared once.
     """
-    def chars(outline: Column) -> Column:
-        return F.aggregate(outline, F.lit(0), lambda total, line: total + line.chars)
+    pairs = suspects.groupBy("body", "keeper").agg(F.min("doc").alias("doc")).join(texts, ["doc", "body"])
+    keepers = texts.select(F.col("doc").alias("keeper"), F.col("text").alias("kept"))
+    outlined = materialize(pairs.join(keepers, "keeper"), {
+        "own_lines": _outline(F.col("text")), "kept_lines": _outline(F.col("kept"))}, keep=["body", "keeper"])
+    common = _chars(F.array_intersect("own_lines", "kept_lines"))
+    longer = F.greatest(_chars(F.col("own_lines")), _chars(F.col("kept_lines")))
+    return outlined.filter(common >= COPY_SHARE * longer).select("body", "keeper").distinct()
+
+
+def _stays() -> Column:
+    """Whether each line stays, up to the last that goes, from the sorted ``places`` of those that go."""
+    def run(place: Column, number: Column) -> Column:
+        before = F.when(number == 0, -1).otherwise(F.get("places", number - 1))
+        return F.concat(F.array_repeat(F.lit(True), place - before - 1), F.array(F.lit(False)))
 
-    keepers = outlines.select(F.col("doc").alias("keeper"), F.col("outline").alias("kept"))
-    common = chars(F.array_intersect("outline", "kept"))
-    longer = F.greatest(chars(F.array_distinct("outline")), chars(F.array_distinct("kept")))
-    return (suspects.join(outlines, ["doc", "body"]).join(keepers, "keeper")
-            .filter(common >= COPY_SHARE * longer).select("doc", "body").distinct())
+    return F.flatten(F.transform("places", run))
 
 
 def remove_spread_lines(docs: DataFrame, min_sites: int = 5, key: str = "doc_id", text: str = "text",
@@ -70,28 +98,27 @@ def remove_spread_lines(docs: DataFrame, min_sites: int = 5, key: str = "doc_id"
     none. Repeated rows are treated alike. An empty table gives an empty result.
     """
     row = [F.col(key).alias("doc"), F.xxhash64(text).alias("body")]
-    lines = (docs.select(*row, F.length(text).alias("size"), F.col(site).alias("site"),
-                         F.posexplode(F.split(text, "\n")).alias("place", "content"))
+    # The text is hashed and measured first: beside the explode it would be once for every line.
+    texts = docs.select(*row, F.length(text).alias("size"), F.col(site).alias("site"), F.col(text).alias("text"))
+    lines = (texts.select("doc", "body", "size", "site", F.posexplode(F.split("text", "\n")).alias("place", "content"))
              .select("doc", "body", "size", "site", "place", F.length("content").alias("chars"),
                      _line_key(F.col("content")).alias("line"))
              .filter("line is not null and doc is not null"))
     spread = spread_lines(lines.select("line", "site", "doc"), min_sites)
-    cut = (lines.join(spread, "line").filter("doc > first_doc").groupBy("doc", "body", "size", "first_doc")
+    cut = (_on_lines(lines, spread).filter("doc > first_doc").groupBy("doc", "body", "size", "first_doc")
            .agg(F.collect_set(F.struct("place", "chars")).alias("cuts"))
            .withColumn("chars", F.aggregate("cuts.chars", F.lit(0), lambda total, n: total + n))
            .groupBy("doc", "body", "size")
-           .agg(F.flatten(F.collect_list("cuts.place")).alias("places"), F.sum("chars").alias("lost"),
+           .agg(F.sort_array(F.flatten(F.collect_list("cuts.place"))).alias("places"), F.sum("chars").alias("lost"),
                 F.max(F.struct("chars", "first_doc")).alias("most")).checkpoint())
-    outlines = docs.select(*row, F.transform(F.split(text, "\n"), lambda line: F.struct(
-        _line_key(line).alias("line"), F.length(_clean(line)).alias("chars"))).alias("outline"))
-    suspects = cut.filter("2 * lost > size").select("doc", "body", F.col("most.first_doc").alias("keeper"))
-    cut = cut.join(_copies(suspects, outlines), ["doc", "body"], "left_anti").select("doc", "body", "places")
-    packed = docs.select(F.struct(*docs.columns).alias("row"), *row)
+    cut = cut.select("doc", "body", "places", F.when(2 * F.col("lost") > F.col("size"), F.col("most.first_doc")).alias("keeper"))
+    copies = _copies(cut.filter("keeper is not null"), texts.select("doc", "body", "text"))
+    cut = cut.join(copies, ["body", "keeper"], "left_anti").select("doc", "body", _stays().alias("stays"))
+    packed = docs.select(F.struct(*docs.columns).alias("row"), *row).join(cut, ["doc", "body"], "left")
     held = F.col(f"row.{text}")
-    left = F.array_join(F.filter(F.split(held, "\n"), lambda _, place: ~F.array_contains("places", place)), "\n")
-    body = F.when(F.col("places").isNotNull(), left).otherwise(held)
-    return packed.join(cut, ["doc", "body"], "left").select(
-        *[body.alias(c) if c == text else F.col(f"row.{c}").alias(c) for c in docs.columns])
+    left = F.array_join(F.filter(F.split(held, "\n"), lambda _, place: F.coalesce(F.get("stays", place), F.lit(True))), "\n")
+    body = F.when(F.col("stays").isNotNull(), left).otherwise(held)
+    return packed.select(*[body.alias(c) if c == text else F.col(f"row.{c}").alias(c) for c in docs.columns])
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
