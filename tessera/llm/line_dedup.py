@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.fence import materialize
 from ..sources.tables import read_raw
 
 SKETCH_LOG_SIZE = 10
@@ -63,18 +62,16 @@ def _chars(outline: Column) -> Column:
     return F.aggregate(outline, F.lit(0), lambda total, line: total + F.substring_index(line, ":", 1).cast("int"))
 
 
-def _copies(suspects: DataFrame, texts: DataFrame) -> DataFrame:
+def _copies(suspects: DataFrame, outlines: DataFrame) -> DataFrame:
     """The ``(body, keeper)`` of ``suspects(doc, body, keeper)`` whose texts are copies of their keeper's.
 
-    ``texts(doc, body, text)`` has every row. Equal texts are compared once.
+    ``outlines(doc, body, outline)`` has every row. Equal texts are compared once.
     """
-    pairs = suspects.groupBy("body", "keeper").agg(F.min("doc").alias("doc")).join(texts, ["doc", "body"])
-    keepers = texts.select(F.col("doc").alias("keeper"), F.col("text").alias("kept"))
-    outlined = materialize(pairs.join(keepers, "keeper"), {
-        "own_lines": _outline(F.col("text")), "kept_lines": _outline(F.col("kept"))}, keep=["body", "keeper"])
-    common = _chars(F.array_intersect("own_lines", "kept_lines"))
-    longer = F.greatest(_chars(F.col("own_lines")), _chars(F.col("kept_lines")))
-    return outlined.filter(common >= COPY_SHARE * longer).select("body", "keeper").distinct()
+    pairs = suspects.groupBy("body", "keeper").agg(F.min("doc").alias("doc")).join(outlines, ["doc", "body"])
+    keepers = outlines.select(F.col("doc").alias("keeper"), F.col("outline").alias("kept"))
+    common = _chars(F.array_intersect("outline", "kept"))
+    longer = F.greatest(_chars(F.col("outline")), _chars(F.col("kept")))
+    return pairs.join(keepers, "keeper").filter(common >= COPY_SHARE * longer).select("body", "keeper").distinct()
 
 
 def _stays() -> Column:
@@ -112,7 +109,7 @@ def remove_spread_lines(docs: DataFrame, min_sites: int = 5, key: str = "doc_id"
            .agg(F.sort_array(F.flatten(F.collect_list("cuts.place"))).alias("places"), F.sum("chars").alias("lost"),
                 F.max(F.struct("chars", "first_doc")).alias("most")).checkpoint())
     cut = cut.select("doc", "body", "places", F.when(2 * F.col("lost") > F.col("size"), F.col("most.first_doc")).alias("keeper"))
-    copies = _copies(cut.filter("keeper is not null"), texts.select("doc", "body", "text"))
+    copies = _copies(cut.filter("keeper is not null"), texts.select("doc", "body", _outline(F.col("text")).alias("outline")))
     cut = cut.join(copies, ["body", "keeper"], "left_anti").select("doc", "body", _stays().alias("stays"))
     packed = docs.select(F.struct(*docs.columns).alias("row"), *row).join(cut, ["doc", "body"], "left")
     held = F.col(f"row.{text}")
