@@ -78,11 +78,11 @@ def votes(shares: dict[str, float]) -> str:
 def label_model(patterns: dict[str, int], rounds: int = 100) -> dict[str, float]:
     """The probability of high quality per vote pattern, by expectation-maximisation.
 
-    A text is good or has one of several faults, one fault for each labeller. How often each
-    labeller votes in each case, and spots its own fault, is estimated from where they overlap. A
-    lone low vote counts as much as others usually confirm that labeller's low votes, so high votes
-    overrule one that mostly stands alone. One fault for all would let the most frequent kind of
-    junk hide the rarer ones. No patterns give an empty result.
+    A text is good or has one of several faults, one for each labeller; one fault for all would let
+    the most frequent kind of junk hide the rarer ones. How frequent each case is, and how each
+    labeller votes in it, is estimated from the counts alone; ten imagined texts a case only say what
+    its votes look like while no text shows it. The first guess takes a lone low vote as seriously as
+    others confirm that labeller's low votes. No patterns give an empty result.
     """
     if not patterns:
         return {}
@@ -90,18 +90,17 @@ def label_model(patterns: dict[str, int], rounds: int = 100) -> dict[str, float]
     counts = np.array([patterns[name] for name in names], float)
     cast = np.array([[["01-".index(vote) == k for k in range(3)] for vote in name] for name in names], float)
     low = cast[:, :, 0]
-    confirmed = counts @ (low * (low.sum(axis=1, keepdims=True) > 1)) / np.maximum(counts @ low, 1)
-    trust = np.where(low.sum(axis=1) > 1, 0.95, np.clip(low @ confirmed, 0.05, 0.95))[:, None]
-    spotted = low.any(axis=1, keepdims=True)
-    faults = np.where(spotted, trust * low / np.maximum(low.sum(axis=1, keepdims=True), 1), 0.05 / low.shape[1])
-    share = np.column_stack((np.where(spotted, 1 - trust, 0.95), faults))  # column 0: good
-    belief = np.log(share + 1e-3)  # leaves some room for faults without a low vote
-    own = np.arange(low.shape[1])
+    several = low.sum(axis=1, keepdims=True) > 1
+    confirmed = counts @ (low * several) / np.maximum(counts @ low, 1)
+    fault = np.where(several, 1, (low @ confirmed)[:, None])
+    share = np.column_stack((1 - fault, fault * low / np.maximum(low.sum(axis=1, keepdims=True), 1)))  # column 0: good
+    imagined = np.full((low.shape[1] + 1, low.shape[1], 3), 0.5)
+    imagined[0] = 0.5, 8.5, 1
+    imagined[np.arange(1, len(imagined)), np.arange(low.shape[1])] = 9, 0.5, 0.5
     for _ in range(rounds):
-        chance = np.einsum("pc,plk->clk", counts[:, None] * share, cast) + 0.5
-        chance[own + 1, own] += 9, 0, 0  # a fault is what its labeller spots, also before any is seen
+        chance = np.einsum("pc,plk->clk", counts[:, None] * share, cast) + imagined
         chance /= chance.sum(axis=2, keepdims=True)
-        logs = belief + np.log(counts @ share + 1) + np.einsum("plk,clk->pc", cast, np.log(chance))
+        logs = np.log(counts @ share + 1) + np.einsum("plk,clk->pc", cast, np.log(chance))
         share = np.exp(logs - logs.max(axis=1, keepdims=True))
         share /= share.sum(axis=1, keepdims=True)
     return dict(zip(names, share[:, 0].tolist()))
