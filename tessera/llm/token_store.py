@@ -1,17 +1,19 @@
 """Token ids in raw binary shards with a keyed index.
 
-One file per shard, written by Spark's own file writer and committer:
+Below ``shards``, one file per shard, written by Spark's own file writer and committer:
 
 - payload: the ids of all documents in key order, little-endian unsigned integers of
   ``item`` bytes (2 if the vocabulary allows it, else 4), each document closed by the end id;
-- index: a minimal perfect hash of the shard's distinct keys (bit levels), and per slot the
-  key's fingerprint, the number of its first document and of documents with that key;
-  then the payload position of every document;
+- index: a minimal perfect hash of the shard's distinct keys, and per slot the key's
+  fingerprint, the number of its first document and of documents with that key; then the
+  payload position of every document;
 - a fixed tail that says where these parts lie, and one more end id.
 
-A key is found in constant time: hash it to its slot, compare the fingerprint, read the
-position. The fingerprint is a reversible mix of the key's 64 bits, so an absent key is
-never taken for a stored one.
+Below ``directory``, a table of the shards' lowest and highest keys and numbers of ids.
+
+A key is found in constant time: the directory names its shard, a hash its slot; compare the
+fingerprint, read the position. The fingerprint is a reversible mix of the key's 64 bits, so an
+absent key is never taken for a stored one.
 """
 
 from __future__ import annotations
@@ -20,13 +22,14 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import accumulate, chain, islice
+from typing import NamedTuple
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -53,32 +56,39 @@ def _places(prints: np.ndarray, level: int, size: int) -> np.ndarray:
     return (fingerprints(prints + np.uint64(level + 1)) % np.uint64(size)).astype(np.int64)
 
 
-def hash_levels(prints: np.ndarray) -> list[np.ndarray]:
-    """Bit levels of a minimal perfect hash: a key's slot is the rank of the first set bit it meets.
-
-    On each level a key that has its place to itself sets the bit; the others go to the next.
-    """
-    levels = []
-    while len(prints):
-        size = -(-2 * len(prints) // 8) * 8
-        places = _places(prints, len(levels), size)
-        alone = np.bincount(places, minlength=size) == 1
-        levels.append(alone)
-        prints = prints[~alone[places]]
-    return levels
-
-
-def slots(levels: list[np.ndarray], prints: np.ndarray) -> np.ndarray:
-    """The slot of every fingerprint; -1 where no level has a bit for it."""
-    found, base = np.full(len(prints), -1), 0
-    for number, level in enumerate(levels):
-        open_ = np.flatnonzero(found < 0)
-        places = _places(prints[open_], number, len(level))
-        hit = level[places]
-        ranks = np.cumsum(level) - 1
-        found[open_[hit]] = base + ranks[places[hit]]
-        base += int(ranks[-1]) + 1
-    return found
+class PerfectHash(NamedTuple):
+    """A minimal perfect hash: a key's slot is the rank of the first set bit it meets, level by level."""
+
+    sizes: np.ndarray  # places on each level, multiples of 64
+    words: np.ndarray  # the bits of all levels, 64 to a word
+    ranks: np.ndarray  # set bits before each word
+
+    @classmethod
+    def over(cls, prints: np.ndarray) -> PerfectHash:
+        """On each level a key that has its place to itself sets the bit; the others go to the next."""
+        levels = []
+        while len(prints):
+            size = -(-2 * len(prints) // 64) * 64
+            places = _places(prints, len(levels), size)
+            alone = np.bincount(places, minlength=size) == 1
+            levels.append(alone)
+            prints = prints[~alone[places]]
+        bits = np.concatenate([np.zeros(0, bool), *levels])
+        words = np.packbits(bits, bitorder="little").view("<u8")
+        counts = np.bitwise_count(words).astype(np.int64)
+        return cls(np.array([len(level) for level in levels], "<u8"), words, (np.cumsum(counts) - counts).astype("<u8"))
+
+    def slots(self, prints: np.ndarray) -> np.ndarray:
+        """The slot of every fingerprint; -1 where no level has a bit for it. Reads one word a level and key."""
+        found, open_, base = np.full(len(prints), -1), np.arange(len(prints)), 0
+        for number, size in enumerate(self.sizes.tolist()):
+            place = base + _places(prints[open_], number, size)
+            word, bit = self.words[place >> 6], np.uint64(1) << (place & 63).astype(np.uint64)
+            hit = (word & bit) > 0
+            rank = self.ranks[place >> 6].astype(np.int64) + np.bitwise_count(word & (bit - np.uint64(1)))
+            found[open_[hit]] = rank[hit]
+            open_, base = open_[~hit], base + size
+        return found
 
 
 def index_bytes(keys: list[int | None], lengths: list[int], item: int, shard: int) -> bytes:
@@ -86,12 +96,11 @@ def index_bytes(keys: list[int | None], lengths: list[int], item: int, shard: in
     unkeyed = sum(k is None for k in keys)
     distinct, first, copies = np.unique(np.array(keys[unkeyed:], np.int64), return_index=True, return_counts=True)
     prints = fingerprints(distinct)
-    levels = hash_levels(prints)
-    order = np.argsort(slots(levels, prints))
+    index = PerfectHash.over(prints)
+    order = np.argsort(index.slots(prints))
     starts = np.cumsum([0, *lengths]).astype("<u8")
-    tail = np.array([(shard, item, int(starts[-1]) * item, len(keys), unkeyed, len(distinct), len(levels), MAGIC)], TAIL)
-    parts = [np.array([len(level) for level in levels], "<u8"), *(np.packbits(level) for level in levels),
-             prints[order].astype("<u8"), (first[order] + unkeyed).astype("<u8"), copies[order].astype("<u8"), starts, tail]
+    tail = np.array([(shard, item, int(starts[-1]) * item, len(keys), unkeyed, len(distinct), len(index.sizes), MAGIC)], TAIL)
+    parts = [*index, prints[order].astype("<u8"), (first[order] + unkeyed).astype("<u8"), copies[order].astype("<u8"), starts, tail]
     return b"".join(part.tobytes() for part in parts)
 
 
@@ -113,7 +122,9 @@ class Shard:
             return part
 
         keys, docs = int(self.tail["keys"]), int(self.tail["docs"])
-        self.levels = [np.unpackbits(take(int(size) // 8, "u1")).astype(bool) for size in take(int(self.tail["levels"]))]
+        sizes = take(int(self.tail["levels"]))
+        words = int(sizes.sum()) // 64
+        self.index = PerfectHash(sizes, take(words), take(words))
         self.prints, self.first, self.copies = take(keys), take(keys).astype(np.int64), take(keys).astype(np.int64)
         self.starts = take(docs + 1).astype(np.int64)
 
@@ -125,7 +136,7 @@ class Shard:
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each distinct key asked for, the documents it has here: positions in ``keys``, document numbers."""
         prints = fingerprints(keys)
-        slot = slots(self.levels, prints)
+        slot = self.index.slots(prints)
         known = np.flatnonzero(slot >= 0)
         known = known[self.prints[slot[known]] == prints[known]]
         copies = self.copies[slot[known]]
@@ -232,23 +243,27 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: s
                     for row in encoder.encode([t or "" for t in texts.slice(at, 500).to_pylist()])]
             keys += batch.column("key").to_pylist()
             lengths += [len(row) // item + 1 for row in rows]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], names=["value"])
-        index = index_bytes(keys, lengths, item, TaskContext.get().partitionId())
-        yield pa.RecordBatch.from_arrays([pa.array([index], pa.binary())], names=["value"])
-
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), pa.nulls(len(rows), entry)],
+                                             names=["value", "entry"])
+        shard = TaskContext.get().partitionId()
+        known = [k for k in keys if k is not None]
+        about = {"shard": shard, "tokens": sum(lengths), "low": min(known, default=None), "high": max(known, default=None)}
+        yield pa.RecordBatch.from_arrays([pa.array([index_bytes(keys, lengths, item, shard)], pa.binary()),
+                                          pa.array([about], entry)], names=["value", "entry"])
+
+    entry = pa.struct([(name, pa.int64()) for name in ("shard", "tokens", "low", "high")])
+    written = Observation()
     # The writer closes each row with the line separator, which here is the end id.
-    (spread.sortWithinPartitions("key").mapInArrow(encode, "value binary")
-     .select(F.col("value").cast("string")).write.option("lineSep", end.decode("ascii")).text(path))
-
-
-def _shard_rows(spark: SparkSession, path: str, rows, schema: str) -> DataFrame:
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch.column("content"):
-                yield from rows(Shard(content.as_buffer()))
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
-    return files.mapInArrow(read, schema)
+    (spread.sortWithinPartitions("key")
+     .mapInArrow(encode, "value binary, entry struct<shard: bigint, tokens: bigint, low: bigint, high: bigint>")
+     .observe(written, F.to_json(F.collect_list("entry")).alias("entries"))
+     .select(F.col("value").cast("string")).write.option("lineSep", end.decode("ascii")).text(f"{path}/shards"))
+    # One entry a shard; a task that ran twice reports twice.
+    entries = sorted({tuple(map(one.get, entry.names)) for one in json.loads(written.get["entries"])})
+    starts = accumulate((tokens for _, tokens, _, _ in entries), initial=0)
+    rows = [(shard, start, low, high) for (shard, _, low, high), start in zip(entries, starts)]
+    (docs.sparkSession.createDataFrame(rows, "shard bigint, base bigint, low bigint, high bigint")
+     .coalesce(1).write.parquet(f"{path}/directory"))
 
 
 def read_shards(spark: SparkSession, path: str, wanted: list[int] | None = None) -> DataFrame:
@@ -256,31 +271,37 @@ def read_shards(spark: SparkSession, path: str, wanted: list[int] | None = None)
 
     ``start`` counts the ids of all documents before it over all shards; ``ids`` holds its ids,
     end id included, as little-endian unsigned 32-bit integers. Each document is found through
-    the index by its key.
+    the index by its key. Only shards whose range of keys holds a wanted one are opened; Spark
+    loads such a file as a whole, so many small shards suit lookups best.
     """
-    def documents(shard: Shard) -> Iterator[pa.RecordBatch]:
-        keys = shard.keys() if wanted is None else np.unique(np.array(wanted, np.int64))
-        asked, number = shard.find(keys)
-        unkeyed = int(shard.tail["unkeyed"]) if wanted is None else 0
-        number = np.concatenate((np.arange(unkeyed), number))
-        key = pa.concat_arrays([pa.nulls(unkeyed, pa.int64()), pa.array(keys[asked])])
-        for at in range(0, len(number), 2000):
-            part = number[at:at + 2000]
-            start, size = shard.starts[part], shard.starts[part + 1] - shard.starts[part]
-            ids = [shard.ids[a:a + n].astype("<u4").tobytes() for a, n in zip(start.tolist(), size.tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(part), int(shard.tail["shard"]))), key[at:at + 2000], pa.array(start),
-                 pa.array(size), pa.array(ids, pa.binary())], names=["shard", "key", "place", "n_tokens", "ids"])
-
-    def totals(shard: Shard) -> Iterator[pa.RecordBatch]:
-        yield pa.RecordBatch.from_arrays([pa.array([int(shard.tail["shard"])]), pa.array([int(shard.starts[-1])])],
-                                         names=["shard", "tokens"])
-
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    bases = (_shard_rows(spark, path, totals, "shard bigint, tokens bigint")
-             .select("shard", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("base")))
-    stored = _shard_rows(spark, path, documents, "shard bigint, key bigint, place bigint, n_tokens bigint, ids binary")
-    return stored.join(F.broadcast(bases), "shard").select(
+    directory = spark.read.parquet(f"{path}/directory")
+    files = "part-*"
+    if wanted is not None:
+        asked_for = np.unique(np.array(wanted, np.int64))
+        ranges = directory.filter("low IS NOT NULL").collect()
+        holds = [r.shard for r in ranges
+                 if np.searchsorted(asked_for, r.low) < np.searchsorted(asked_for, r.high, side="right")]
+        files = "part-{%s}-*" % ",".join(f"{shard:05d}" for shard in holds) if holds else "none"
+
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for content in chain.from_iterable(batch.column("content") for batch in batches):
+            shard = Shard(content.as_buffer())
+            keys = shard.keys() if wanted is None else asked_for
+            asked, number = shard.find(keys)
+            unkeyed = int(shard.tail["unkeyed"]) if wanted is None else 0
+            number = np.concatenate((np.arange(unkeyed), number))
+            key = pa.concat_arrays([pa.nulls(unkeyed, pa.int64()), pa.array(keys[asked])])
+            for at in range(0, len(number), 2000):
+                part = number[at:at + 2000]
+                start, size = shard.starts[part], shard.starts[part + 1] - shard.starts[part]
+                ids = [shard.ids[a:a + n].astype("<u4").tobytes() for a, n in zip(start.tolist(), size.tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(part), int(shard.tail["shard"]))), key[at:at + 2000], pa.array(start),
+                     pa.array(size), pa.array(ids, pa.binary())], names=["shard", "key", "place", "n_tokens", "ids"])
+
+    stored = (spark.read.format("binaryFile").option("pathGlobFilter", files).load(f"{path}/shards").select("content")
+              .mapInArrow(documents, "shard bigint, key bigint, place bigint, n_tokens bigint, ids binary"))
+    return stored.join(F.broadcast(directory), "shard").select(
         "key", (F.col("base") + F.col("place")).alias("start"), "n_tokens", "ids")
 
 

@@ -205,8 +205,31 @@ def test_token_shards_round_trip(spark, docs, tmp_dir):
 def test_perfect_hash_gives_every_key_its_own_slot():
     keys = np.random.default_rng(1).integers(-2**63, 2**63 - 1, 50_000)
     prints = token_store.fingerprints(np.unique(keys))
-    levels = token_store.hash_levels(prints)
-    assert sorted(token_store.slots(levels, prints).tolist()) == list(range(len(prints)))
+    index = token_store.PerfectHash.over(prints)
+    assert sorted(index.slots(prints).tolist()) == list(range(len(prints)))
+
+
+def test_lookups_open_only_shards_that_may_hold_the_key(spark, docs, tmp_dir):
+    rules = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    token_store.write_shards(docs, f"{tmp_dir}/shards", rules, end_id=1, shards=5)
+    ranges = spark.read.parquet(f"{tmp_dir}/shards/directory").orderBy("shard").collect()
+    assert len(ranges) == 5 and all(a.high < b.low for a, b in zip(ranges, ranges[1:]))
+    # With the other shards broken on purpose, a key of the second one is still found.
+    for name in os.listdir(f"{tmp_dir}/shards/shards"):
+        if name.startswith("part-") and not name.startswith("part-00001"):
+            with open(f"{tmp_dir}/shards/shards/{name}", "r+b") as f:
+                f.truncate(3)
+            os.remove(f"{tmp_dir}/shards/shards/.{name}.crc")
+    found = token_store.read_shards(spark, f"{tmp_dir}/shards", wanted=[ranges[1].low, ranges[1].high])
+    assert {r.key for r in found.collect()} == {ranges[1].low, ranges[1].high}
+    assert token_store.read_shards(spark, f"{tmp_dir}/shards", wanted=[ranges[0].low - 1]).count() == 0
+
+
+def test_token_shards_of_an_empty_table(spark, docs, tmp_dir):
+    rules = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    token_store.write_shards(docs.limit(0), f"{tmp_dir}/shards", rules, end_id=1)
+    assert token_store.read_shards(spark, f"{tmp_dir}/shards").count() == 0
+    assert token_store.read_shards(spark, f"{tmp_dir}/shards", wanted=[1]).count() == 0
 
 
 def test_languages_of_unseen_texts(spark, docs):
