@@ -1,7 +1,8 @@
 """Toxicity categories by a classifier chain.
 
-The categories are predicted one after the other by linear models on hashed words and word
-beginnings. Each model also sees the probabilities of the categories before it. In training
+The finer categories are found in the data: texts marked as toxic are grouped by the telling words
+they hold. The categories are then predicted one after the other, toxicity itself last, by linear
+models on hashed words and word beginnings. Each model also sees the probabilities of the categories before it. In training
 these come from models that have not seen the row (out-of-fold), as they will in use.
 """
 
@@ -20,11 +21,7 @@ from .linear import LinearScorer, fit, hashed
 
 FOLDS = 3
 SAMPLE_ROWS = 8000
-# English words by which a text marked as toxic is put into a finer category.
-CATEGORY_WORDS = {
-    "insult": ("clown", "idiot", "loser", "moron", "stupid"),
-    "contempt": ("disgusting", "pathetic", "scum", "trash", "worthless"),
-}
+KINDS = 4
 _REMEMBERED = 150_000
 
 
@@ -37,6 +34,33 @@ def text_slots(text: str | None) -> np.ndarray:
     return np.array(sorted({slot for word in set(words_of((text or "").lower())) for slot in word_slots(word)}), np.int64)
 
 
+def toxic_kinds(rows: list[np.ndarray], marks: np.ndarray, kinds: int = KINDS, telling: int = 400,
+                rounds: int = 50) -> np.ndarray:
+    """One column per kind of toxic text: 1 where a marked row belongs to it, else 0.
+
+    Marked rows are grouped by k-means on those slots that a linear scorer finds most telling of the
+    mark, so that neither topic nor length decides. Larger kinds come first. With fewer different
+    marked rows than ``kinds``, the last kinds are empty.
+    """
+    groups = np.zeros((len(rows), kinds))
+    marked = np.flatnonzero(marks)
+    weights = fit(rows, marks.astype(float)).weights
+    slots = np.array(sorted((slot for slot in weights if weights[slot] > 0), key=lambda slot: (-weights[slot], slot))[:telling])
+    if not len(slots) or not len(marked):
+        return groups
+    points = np.array([np.isin(slots, rows[k]) for k in marked], float)
+    points /= np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1)
+    centres = points[:1]
+    while len(centres) < kinds:  # the row least like all centres so far starts the next kind
+        centres = np.vstack((centres, points[np.argmin((points @ centres.T).max(axis=1))]))
+    for _ in range(rounds):
+        nearest = np.argmin((centres ** 2).sum(axis=1) - 2 * points @ centres.T, axis=1)
+        centres = np.array([points[nearest == k].mean(axis=0) if (nearest == k).any() else centres[k] for k in range(kinds)])
+    order = np.argsort(-np.bincount(nearest, minlength=kinds), kind="stable")
+    groups[marked] = nearest[:, None] == order
+    return groups
+
+
 def fit_chain(rows: list[np.ndarray], labels: np.ndarray, folds: int = FOLDS) -> list[LinearScorer]:
     """One scorer per column of ``labels`` (0 or 1), in that order."""
     fold = np.arange(len(rows)) % folds
@@ -84,13 +108,11 @@ def category_scores(text: Column, chain: list[LinearScorer]) -> Column:
     return score(text)
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, categories: dict[str, tuple[str, ...]],
-                   key: str = "doc_id", text: str = "text", label: str = "toxic",
-                   sample_rows: int = SAMPLE_ROWS) -> list[LinearScorer]:
-    """A chain over ``categories`` and, last, ``label`` itself.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, kinds: int = KINDS, key: str = "doc_id",
+                   text: str = "text", label: str = "toxic", sample_rows: int = SAMPLE_ROWS) -> list[LinearScorer]:
+    """A chain over ``kinds`` categories found among the rows marked 1 and, last, ``label`` itself.
 
-    ``labels`` holds 0 or 1 in ``label`` for some keys. A category applies to a row marked 1 whose
-    text holds one of the category's words. The chain is fitted on about ``sample_rows`` labelled
+    ``labels`` holds 0 or 1 in ``label`` for some keys. The chain is fitted on about ``sample_rows`` labelled
     rows chosen by a hash of the key, half of them marked 1 if there are as many. Null labels and
     keys are passed over; no labelled rows give a chain that finds nothing toxic.
     """
@@ -107,16 +129,14 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, categories: dict[str, tup
     sample = (docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
               .select("id", "mark", slots(F.col("text")).alias("slots")).orderBy("id").select("mark", "slots").toArrow())
     found = [one.values.to_numpy() for one in sample["slots"]]
-    holds = [[mark and np.isin([hashed(word.encode()) for word in words], row).any() for words in categories.values()]
-             + [mark] for mark, row in zip(sample["mark"].to_pylist(), found)]
-    return fit_chain(found, np.array(holds, float).reshape(len(found), len(categories) + 1))
+    marks = sample["mark"].to_numpy().astype(bool)
+    return fit_chain(found, np.column_stack((toxic_kinds(found, marks, kinds), marks)))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probability of each toxicity category for every document, and whether it is toxic."""
+    """The probability of each kind of toxicity and of any for every document, and whether it is toxic."""
     docs = read_raw(spark, data_dir, "documents")
-    chain = learn_toxicity(docs, read_raw(spark, data_dir, "labels"), CATEGORY_WORDS)
+    chain = learn_toxicity(docs, read_raw(spark, data_dir, "labels"))
     scored = docs.select("doc_id", category_scores(F.col("text"), chain).alias("scores"))
-    names = [*CATEGORY_WORDS, "toxicity"]
-    return scored.select("doc_id", *[F.col("scores")[k].alias(name) for k, name in enumerate(names)],
-                         (F.col("scores")[len(names) - 1] >= 0.5).alias("toxic"))
+    return scored.select("doc_id", *[F.col("scores")[k].alias(f"kind_{k + 1}") for k in range(KINDS)],
+                         F.col("scores")[KINDS].alias("toxicity"), (F.col("scores")[KINDS] >= 0.5).alias("toxic"))

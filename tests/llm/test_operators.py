@@ -322,20 +322,32 @@ def test_byte_bpe_equals_the_reference_encoder(docs):
 
 
 def test_toxicity_on_unseen_documents(spark, docs):
-    # Made-up abusive and clean texts.
-    bad = ["idiot", "scum", "vilewort", "vileling"]
-    rows = [(k, f"{sentence(k, 30)} {bad[k % 4]} {sentence(k + 1, 5)}" if k % 5 == 0 else sentence(k, 36), int(k % 5 == 0))
-            for k in range(600)]
+    # Made-up abusive and clean texts; abuse comes in two kinds, each with words of its own.
+    kinds = [["idiot", "moron", "dunce"], ["vilewort", "grubkin", "scum"]]
+    rows = []
+    for k in range(900):
+        words = kinds[k % 3 == 0]
+        bad = f"{words[k % 3 - 1]} {words[k % 2]} {words[2]}"
+        rows.append((k, f"{sentence(k, 30)} {bad} {sentence(k + 1, 5)}" if k % 5 == 0 else sentence(k, 36), int(k % 5 == 0)))
     frame = spark.createDataFrame(rows, "doc_id bigint, text string, mark int")
-    marks = frame.filter("doc_id < 400").select("doc_id", F.col("mark").alias("toxic"))
-    marks = marks.unionByName(spark.createDataFrame([(None, 1), (500, None)], "doc_id bigint, toxic int"))
-    chain = toxicity.learn_toxicity(frame, marks, toxicity.CATEGORY_WORDS)
-    scored = frame.filter("doc_id >= 400").select("text", "mark", toxicity.category_scores(F.col("text"), chain).alias("s"))
+    marks = frame.filter("doc_id < 600").select("doc_id", F.col("mark").alias("toxic"))
+    marks = marks.unionByName(spark.createDataFrame([(None, 1), (700, None)], "doc_id bigint, toxic int"))
+    # A repeated row and a repeated mark change nothing.
+    chain = toxicity.learn_toxicity(frame.unionByName(frame.limit(1)), marks.unionByName(marks.limit(1)), kinds=2)
+    scored = frame.filter("doc_id >= 600").select("text", "mark", toxicity.category_scores(F.col("text"), chain).alias("s"))
     for r in scored.collect():
         assert (r.s[2] >= 0.5) == bool(r.mark)
-        assert (r.s[0] >= 0.5) == ("idiot" in r.text) and (r.s[1] >= 0.5) == ("scum" in r.text)
-    none = toxicity.learn_toxicity(docs, marks.limit(0), toxicity.CATEGORY_WORDS)
-    assert all(r.s[2] < 0.5 for r in docs.select(toxicity.category_scores(F.col("text"), none).alias("s")).collect())
+        assert (r.s[0] >= 0.5) == ("dunce" in r.text) and (r.s[1] >= 0.5) == ("scum" in r.text)
+    none = toxicity.learn_toxicity(docs, marks.limit(0))
+    assert all(r.s[-1] < 0.5 for r in docs.select(toxicity.category_scores(F.col("text"), none).alias("s")).collect())
+
+
+def test_kinds_of_few_or_equal_toxic_texts():
+    rows = [np.array([slot, 9]) for slot in (1, 1, 2, 3)]
+    assert toxicity.toxic_kinds(rows, np.zeros(4, bool)).sum() == 0
+    assert toxicity.toxic_kinds([], np.zeros(0, bool)).shape == (0, toxicity.KINDS)
+    same = toxicity.toxic_kinds(rows, np.array([True, True, False, False]))
+    assert same.tolist() == [[1, 0, 0, 0], [1, 0, 0, 0], [0, 0, 0, 0], [0, 0, 0, 0]]
 
 
 def test_digests_follow_the_texts(spark, tmp_dir, docs):
