@@ -22,7 +22,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain, islice
+from itertools import accumulate, chain
 from typing import NamedTuple
 from unicodedata import is_normalized
 
@@ -157,8 +157,9 @@ class Shard:
 class WordEncoder:
     """Ids of texts, word by word (a word has no spaces or line feeds), as ``item``-byte integers.
 
-    The first words met, mostly the frequent ones, are remembered. The others are encoded
-    together, many in one text, and told apart by the vocabulary entries that end a word part.
+    The first words met, mostly the frequent ones, are remembered. The letters and signs of the
+    others are encoded together, many in one text, and told apart by the vocabulary entries that
+    end a word part.
     """
 
     def __init__(self, rules: str, item: int):
@@ -174,36 +175,34 @@ class WordEncoder:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
 
     @staticmethod
-    def _parts(word: str) -> int:
-        """In how many parts, letters and then signs, the tokenizer splits a plain word; 0 if unsure."""
+    def _parts(word: str) -> list[str]:
+        """The letters of a plain word and the signs after them, which the tokenizer splits; none if unsure."""
         letters = word.rstrip(_SIGNS)
-        plain = not letters or letters.lower().isalpha() and is_normalized("NFC", letters)
-        return (letters != "") + (letters != word) if plain else 0
-
-    def _encode_together(self, words: list[str]) -> dict[str, bytes]:
-        parts = [self._parts(word) for word in words]
-        plain = [word for word, count in zip(words, parts) if count]
-        ids = self._ids(" ".join(plain))
-        closing = np.flatnonzero(self.closes[ids])
-        counts = np.cumsum([count for count in parts if count])
-        if len(plain) and len(closing) == counts[-1]:
-            ends = ((closing[counts - 1] + 1) * self.item).tolist()
-            raw = ids.tobytes()
-            found = {word: raw[a:b] for word, a, b in zip(plain, [0, *ends], ends)}
-        else:
-            found = {}
-        return found | {word: self._ids(word).tobytes() for word in words if word not in found}
+        if letters.isascii():
+            letters = letters.lower()
+        if letters and not (letters.lower().isalpha() and is_normalized("NFC", letters)):
+            return []
+        return [part for part in (letters, word[len(letters):]) if part]
+
+    def _encode_together(self, parts: list[str]) -> dict[str, bytes]:
+        ids = self._ids(" ".join(parts))
+        ends = np.flatnonzero(self.closes[ids]) + 1
+        if len(ends) != len(parts):
+            return {part: self._ids(part).tobytes() for part in parts}
+        raw, places = ids.tobytes(), [0, *(ends * self.item).tolist()]
+        return {part: raw[a:b] for part, a, b in zip(parts, places, places[1:])}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = [word for word in dict.fromkeys(chain.from_iterable(split)) if word not in self.known]
-        found = {}
-        for at in range(0, len(new), 1000):
-            found |= self._encode_together(new[at:at + 1000])
-        self.known |= found
+        new = {word: self._parts(word) for word in dict.fromkeys(chain.from_iterable(split)) if word not in self.known}
+        parts = [part for part in dict.fromkeys(chain.from_iterable(new.values())) if part not in self.known]
+        for at in range(0, len(parts), 200):
+            self.known |= self._encode_together(parts[at:at + 200])
+        for word, own in new.items():
+            self.known[word] = b"".join([self.known[part] for part in own]) if own else self._ids(word).tobytes()
         rows = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        for word in islice(reversed(new), max(len(self.known) - _REMEMBERED, 0)):
-            del self.known[word]
+        while len(self.known) > _REMEMBERED:
+            self.known.popitem()
         return rows
 
 
