@@ -89,13 +89,18 @@ def encode(text: Column, pieces: list[bytes]) -> Column:
     return ids_of_texts(text)
 
 
+def spell(ids: pa.Array, pieces: list[bytes]) -> bytes:
+    """The bytes of one list of ids."""
+    # Through numpy: Arrow's own to_pylist makes an object of its own for every id, about ten times the work.
+    return b"".join(map(pieces.__getitem__, ids.to_numpy().tolist()))
+
+
 def decode(ids: Column, pieces: list[bytes]) -> Column:
     """The bytes that ``ids`` stand for; a null list gives null, an id outside the vocabulary fails."""
     @F.arrow_udf("binary")
     def bytes_of_ids(lists: pa.Array) -> pa.Array:
         # One list at a time: a batch's ids as Python numbers would take several times its size.
-        return pa.array([b"".join(map(pieces.__getitem__, one.values.to_pylist())) if one.is_valid else None
-                         for one in lists], pa.binary())
+        return pa.array([spell(one.values, pieces) if one.is_valid else None for one in lists], pa.binary())
 
     return bytes_of_ids(ids)
 

@@ -6,10 +6,12 @@ import base64
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -321,6 +323,23 @@ def test_byte_bpe_equals_the_reference_encoder(docs):
         assert bytes(r.back) == (r.text or "").encode()
 
 
+def test_decoding_is_cheaper_than_an_object_per_id():
+    pieces = byte_bpe.read_ranks(os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken"))
+    ids = pa.array(np.random.default_rng(4).integers(0, 500, 200_000, np.int32))
+
+    def least_seconds(work) -> float:
+        spent = []
+        for _ in range(7):
+            start = time.process_time()
+            work()
+            spent.append(time.process_time() - start)
+        return min(spent)
+
+    assert least_seconds(lambda: byte_bpe.spell(ids, pieces)) < least_seconds(ids.to_pylist) / 1.5
+    assert byte_bpe.spell(ids, pieces) == b"".join(pieces[k] for k in ids.to_pylist())
+    assert byte_bpe.spell(ids[:0], pieces) == b""
+
+
 def test_toxicity_on_unseen_documents(spark, docs):
     # Made-up abusive and clean texts; abuse comes in two kinds, each with words of its own.
     kinds = [["idiot", "moron", "dunce"], ["vilewort", "grubkin", "scum"]]
